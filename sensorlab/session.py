@@ -8,7 +8,6 @@ session's checkpoint folder), which is what tests and laptops need.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -36,8 +35,8 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def new_location(spark: SparkSession, kind: str, name: str) -> str:
-    """A fresh, unused path ``<checkpoint>/sensorlab/<kind>/<name>-<id>`` for one run."""
-    path = f"{checkpoint_root(spark)}/sensorlab/{kind}/{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file://"):
-        os.makedirs(path.replace("file://", ""), exist_ok=True)
-    return path
+    """A fresh, unused path ``<checkpoint>/sensorlab/<kind>/<name>-<id>`` for one run.
+
+    Nothing is created; the writer that uses the path creates it.
+    """
+    return f"{checkpoint_root(spark)}/sensorlab/{kind}/{name}-{uuid.uuid4().hex[:12]}"

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Options shared by writer and reader so that a round trip keeps every value:
@@ -19,19 +20,31 @@ CSV_OPTIONS = {
 }
 
 
+# The reader maps both an unquoted empty field and a quoted "" to its null value.
+# Quoted empty strings are read as this marker first and turned back into "".
+_EMPTY_MARK = "\u0000empty\u0000"
+
+
 def scan_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read CSV files that start with a header line, typed by ``schema``.
 
     Column names are checked against the header (``enforceSchema=false``), so a file
     whose columns moved is rejected rather than mis-typed. The header line itself is
-    never returned as data.
+    never returned as data. An empty field is NULL; a quoted empty field is "".
     """
-    return (
+    raw = (
         spark.read.options(**CSV_OPTIONS)
         .option("enforceSchema", "false")
+        .option("emptyValue", _EMPTY_MARK)
         .schema(schema)
         .csv(path)
     )
+    fixes = {
+        f.name: F.when(F.col(f.name) == F.lit(_EMPTY_MARK), F.lit("")).otherwise(F.col(f.name))
+        for f in schema.fields
+        if isinstance(f.dataType, T.StringType)
+    }
+    return raw.withColumns(fixes) if fixes else raw
 
 
 def write_csv(df: DataFrame, path: str) -> None:
