@@ -229,3 +229,105 @@ def activity_balanced_forest(spark: SparkSession, base_dir: str, seed: int = 42,
     balanced = points(balanced_samples(spark, base_dir, seed))
     est = classifier("forest", seed=seed, num_trees=trees, max_depth=5)
     return _score_classes(spark, balanced, est, seed + 1)
+
+
+# -- reference SQL (DuckDB, over a view named accel_samples) --------------------
+
+POINTS_SQL = "SELECT * FROM accel_samples WHERE x IS NOT NULL AND y IS NOT NULL AND z IS NOT NULL"
+
+CLASS_BALANCE_SQL = """
+WITH c AS (SELECT class, count(*) AS n FROM accel_samples GROUP BY class)
+SELECT count(*)::BIGINT AS n_classes,
+       min(n)::BIGINT AS min_count,
+       max(n)::BIGINT AS max_count,
+       avg(n)::DOUBLE AS mean_count,
+       stddev_samp(n)::DOUBLE AS stddev_count,
+       max(n)::DOUBLE / min(n)::DOUBLE AS minmaxratio
+FROM c
+"""
+
+CLASS_COUNTS_SQL = """
+SELECT class, n_rows, (row_number() OVER (ORDER BY n_rows, class))::INT AS rank
+FROM (SELECT class, count(*)::BIGINT AS n_rows FROM accel_samples GROUP BY class)
+ORDER BY rank
+"""
+
+DISTINCT_CLASSES_SQL = "SELECT DISTINCT class FROM accel_samples"
+
+LABEL_INDEX_SQL = f"""
+SELECT class, n_rows, (row_number() OVER (ORDER BY n_rows DESC, class) - 1)::DOUBLE AS class_index
+FROM (SELECT class, count(*)::BIGINT AS n_rows FROM ({POINTS_SQL}) GROUP BY class)
+"""
+
+OPEN_RANGE_SQL = """
+SELECT count(*)::BIGINT AS n_rows, coalesce(sum(x), 0)::BIGINT AS sum_x
+FROM accel_samples WHERE x > 50 AND x < 75
+"""
+
+ROWS_FOR_CLASS_SQL = "SELECT * FROM accel_samples WHERE class = 'wave_hand'"
+
+PREDICATE_FILTER_SQL = "SELECT * FROM accel_samples WHERE x > 50"
+
+
+def correlation_sql(relation: str, cols: list[str]) -> str:
+    """Long-form Pearson matrix; NULL off the diagonal for a constant column."""
+    parts = []
+    for a in cols:
+        for b in cols:
+            if a == b:
+                parts.append(f"SELECT '{a}' AS col_a, '{b}' AS col_b, 1.0::DOUBLE AS corr")
+            else:
+                value = f"CASE WHEN var_pop({a}) > 0 AND var_pop({b}) > 0 THEN corr({a}, {b}) END"
+                parts.append(f"SELECT '{a}' AS col_a, '{b}' AS col_b, {value} AS corr FROM ({relation})")
+    return "\nUNION ALL\n".join(parts)
+
+
+AXIS_CORRELATION_SQL = correlation_sql(POINTS_SQL, AXES)
+
+MIN_MAX_SCALE_SQL = f"""
+WITH p AS ({POINTS_SQL}),
+e AS (SELECT min(x)::DOUBLE AS lx, max(x)::DOUBLE AS hx, min(y)::DOUBLE AS ly, max(y)::DOUBLE AS hy,
+             min(z)::DOUBLE AS lz, max(z)::DOUBLE AS hz FROM p)
+SELECT p.*, [CASE WHEN hx = lx THEN 0.5 ELSE (x - lx) / (hx - lx) END,
+             CASE WHEN hy = ly THEN 0.5 ELSE (y - ly) / (hy - ly) END,
+             CASE WHEN hz = lz THEN 0.5 ELSE (z - lz) / (hz - lz) END] AS features_minmax
+FROM p, e
+"""
+
+FEATURE_ETL_SQL = f"""
+WITH p AS ({POINTS_SQL}),
+idx AS (SELECT class, (row_number() OVER (ORDER BY n DESC, class) - 1)::DOUBLE AS ci
+        FROM (SELECT class, count(*) AS n FROM p GROUP BY class)),
+m AS (SELECT count(*) AS m FROM idx)
+SELECT p.*, idx.ci AS classIndex,
+       list_transform(range(m.m - 1), lambda i: CASE WHEN i = idx.ci THEN 1.0 ELSE 0.0 END::DOUBLE) AS categoryVec,
+       [x::DOUBLE, y::DOUBLE, z::DOUBLE] AS features,
+       CASE WHEN abs(x) + abs(y) + abs(z) > 0
+            THEN [x / (abs(x) + abs(y) + abs(z))::DOUBLE, y / (abs(x) + abs(y) + abs(z))::DOUBLE,
+                  z / (abs(x) + abs(y) + abs(z))::DOUBLE]
+            ELSE [0.0::DOUBLE, 0.0::DOUBLE, 0.0::DOUBLE] END AS features_norm
+FROM p JOIN idx USING (class), m
+"""
+
+# Silhouette from per-class counts, vector sums and squared-norm sums: the mean
+# squared distance from x to class C is |x|^2 + S_C/N_C - 2 x.Y_C/N_C.
+CLASS_SILHOUETTE_SQL = f"""
+WITH p AS (SELECT row_number() OVER () AS pid, class, x::DOUBLE AS x, y::DOUBLE AS y, z::DOUBLE AS z
+           FROM ({POINTS_SQL})),
+s AS (SELECT class, count(*) AS n, sum(x) AS sx, sum(y) AS sy, sum(z) AS sz,
+             sum(x * x + y * y + z * z) AS ss FROM p GROUP BY class),
+d AS (SELECT pid, p.class = s.class AS own, s.n AS n,
+             (x * x + y * y + z * z) + s.ss / s.n - 2 * (x * s.sx + y * s.sy + z * s.sz) / s.n AS dist
+      FROM p CROSS JOIN s),
+per AS (SELECT pid,
+               max(CASE WHEN own THEN n END) AS n_own,
+               max(CASE WHEN own AND n > 1 THEN dist * n / (n - 1) END) AS a,
+               min(CASE WHEN NOT own THEN dist END) AS b
+        FROM d GROUP BY pid),
+sc AS (SELECT CASE WHEN n_own = 1 OR greatest(a, b) = 0 THEN 0.0 ELSE (b - a) / greatest(a, b) END AS s
+       FROM per)
+SELECT (SELECT count(*) FROM p)::BIGINT AS n_points,
+       (SELECT count(*) FROM s)::BIGINT AS n_classes,
+       CASE WHEN (SELECT count(*) FROM s) < 2 THEN NULL ELSE avg(s) END::DOUBLE AS silhouette
+FROM sc
+"""

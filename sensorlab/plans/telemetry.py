@@ -170,3 +170,97 @@ def pca_scatter_sample(spark: SparkSession, base_dir: str, fraction: float = 0.8
         F.col("pc2").alias("dimension2"),
         F.col("pc3").alias("dimension3"),
     )
+
+
+# -- reference SQL (DuckDB, over a view named washer_telemetry) -----------------
+
+CURRENT_READINGS_SQL = """
+SELECT * EXCLUDE (_rn) FROM (
+  SELECT *, row_number() OVER (
+      PARTITION BY doc_id
+      ORDER BY TRY_CAST(split_part(rev, '-', 1) AS BIGINT) DESC NULLS LAST, rev DESC) AS _rn
+  FROM washer_telemetry)
+WHERE _rn = 1
+"""
+
+TIME_EXTENT_SQL = """
+SELECT min(ts) AS min_ts, max(ts) AS max_ts, count(*)::BIGINT AS n_rows FROM washer_telemetry
+"""
+
+SORTED_BY_TIME_SQL = f"SELECT * FROM ({CURRENT_READINGS_SQL}) ORDER BY ts, doc_id"
+
+EARLIEST_READINGS_SQL = f"SELECT * FROM ({CURRENT_READINGS_SQL}) ORDER BY ts, doc_id LIMIT 20"
+
+ZOOM_WINDOW_SQL = f"""
+WITH cur AS ({CURRENT_READINGS_SQL}), s AS (SELECT min(ts) AS t0 FROM cur)
+SELECT device_id, doc_id, ts, voltage FROM cur, s
+WHERE voltage IS NOT NULL AND ts > t0 AND ts <= t0 + 3600000
+ORDER BY ts, doc_id
+"""
+
+BOX_STATS_SQL = f"""
+WITH v AS (SELECT voltage::DOUBLE AS v FROM ({CURRENT_READINGS_SQL}) WHERE voltage IS NOT NULL),
+q AS (SELECT count(*)::BIGINT AS n, avg(v) AS mean, quantile_cont(v, 0.25) AS q1,
+             quantile_cont(v, 0.5) AS median, quantile_cont(v, 0.75) AS q3 FROM v),
+f AS (SELECT *, q3 - q1 AS iqr, q1 - 1.5::DOUBLE * (q3 - q1) AS lower_fence,
+             q3 + 1.5::DOUBLE * (q3 - q1) AS upper_fence FROM q)
+SELECT n, mean, q1, median, q3, iqr, lower_fence, upper_fence,
+       (SELECT min(v) FROM v WHERE v >= lower_fence) AS whisker_low,
+       (SELECT max(v) FROM v WHERE v <= upper_fence) AS whisker_high,
+       (SELECT count(*) FROM v WHERE v < lower_fence OR v > upper_fence)::BIGINT AS n_outliers
+FROM f
+"""
+
+BOX_OUTLIERS_SQL = f"""
+WITH cur AS ({CURRENT_READINGS_SQL}),
+v AS (SELECT voltage::DOUBLE AS v FROM cur WHERE voltage IS NOT NULL),
+q AS (SELECT quantile_cont(v, 0.25) AS q1, quantile_cont(v, 0.75) AS q3 FROM v),
+f AS (SELECT q1 - 1.5::DOUBLE * (q3 - q1) AS lo, q3 + 1.5::DOUBLE * (q3 - q1) AS hi FROM q)
+SELECT device_id, doc_id, ts, voltage, CASE WHEN voltage < lo THEN 'low' ELSE 'high' END AS side
+FROM cur, f WHERE voltage < lo OR voltage > hi
+"""
+
+HARDNESS_HISTOGRAM_SQL = f"""
+WITH v AS (SELECT hardness::DOUBLE AS v FROM ({CURRENT_READINGS_SQL}) WHERE hardness IS NOT NULL),
+e0 AS (SELECT min(v) AS lo, max(v) AS hi, count(*) AS n FROM v),
+e AS (SELECT CASE WHEN lo = hi THEN lo - 0.5 ELSE lo END AS lo,
+             CASE WHEN lo = hi THEN hi + 0.5 ELSE hi END AS hi, n FROM e0),
+w AS (SELECT lo, (hi - lo) / 10.0::DOUBLE AS width, n FROM e),
+c AS (SELECT least(floor((v - lo) / width)::INT, 9) AS bin, count(*) AS n FROM v, w GROUP BY 1),
+b AS (SELECT range::INT AS bin FROM range(10))
+SELECT b.bin, lo + b.bin * width AS lower, lo + (b.bin + 1) * width AS upper, coalesce(c.n, 0)::BIGINT AS n
+FROM b CROSS JOIN w LEFT JOIN c ON b.bin = c.bin
+WHERE w.n > 0
+"""
+
+
+def rolling_sql(keyed: bool, complete_only: bool) -> str:
+    """Forward 11-reading min/max per channel as a plain SQL window."""
+    if keyed:
+        frame = "PARTITION BY device_id ORDER BY ts, doc_id"
+    else:
+        frame = "ORDER BY ts, device_id, doc_id"
+    feats = ",\n       ".join(
+        f"{kind}({c}) OVER w AS {kind}_{c}" for c in CHANNELS for kind in ("min", "max")
+    )
+    sql = f"""
+SELECT device_id, doc_id, ts,
+       {feats}
+FROM ({CURRENT_READINGS_SQL})
+WINDOW w AS ({frame} ROWS BETWEEN CURRENT ROW AND 10 FOLLOWING)
+"""
+    if complete_only:
+        cond = " AND ".join(f"{f} IS NOT NULL" for f in FEATURES)
+        sql = f"SELECT * FROM ({sql}) WHERE {cond}"
+    return sql
+
+
+ROLLING_MIN_MAX_SQL = rolling_sql(keyed=True, complete_only=False)
+WINDOW_FEATURES_SQL = rolling_sql(keyed=True, complete_only=True)
+WINDOW_FEATURES_UNKEYED_SQL = rolling_sql(keyed=False, complete_only=True)
+
+ROWS_DROPPED_SQL = f"""
+SELECT i.n AS rows_in, o.n AS rows_out, (i.n - o.n)::BIGINT AS rows_dropped
+FROM (SELECT count(*)::BIGINT AS n FROM ({CURRENT_READINGS_SQL})) i,
+     (SELECT count(*)::BIGINT AS n FROM ({WINDOW_FEATURES_SQL})) o
+"""
