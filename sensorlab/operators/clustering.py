@@ -1,30 +1,48 @@
 """Clustering and its evaluation: k-means, k sweeps, Gaussian mixtures, silhouettes.
 
 Fits are ``pyspark.ml`` estimators: each iteration is one distributed pass that
-aggregates per-cluster sums, and only k centres travel to the driver. The
-silhouette is Spark's ``ClusteringEvaluator`` under squared Euclidean distance,
-which needs per-cluster counts, vector sums and squared-norm sums rather than
-all pairs of points, so it costs O(n·k) instead of O(n²).
+aggregates per-cluster sums, and only k centres travel to the driver.
+
+Sensor readings repeat: accelerometer axes are small integer counts, so a large
+table holds far fewer distinct points than rows. :func:`point_weights` collapses
+identical points into one row weighted by its multiplicity (a map-side combined
+aggregation). Weighted k-means and mixture fits on those rows optimise exactly
+the same objective as on the raw rows, at a cost bounded by the number of
+distinct points instead of the table size. Scoring every row afterwards is a
+projection with no shuffle.
+
+The silhouette under squared Euclidean distance needs, per cluster, only the
+point count N, the vector sum Y and the squared-norm sum S: the mean squared
+distance from x to cluster C is ``|x|^2 + S/N - 2 x.Y/N``. Those k rows of
+statistics are the only thing collected; each point then scores with plain
+column arithmetic, O(n * k) work and no pairs of points.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark import StorageLevel
-from pyspark.ml.clustering import GaussianMixture, KMeans, KMeansModel
-from pyspark.ml.evaluation import ClusteringEvaluator
+from pyspark.ml.clustering import GaussianMixture, GaussianMixtureModel, KMeans, KMeansModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+WEIGHT = "_weight"
+
 
 def assemble(df: DataFrame, cols: Sequence[str], output: str = "features") -> DataFrame:
     """Add a dense vector column of the given numeric columns, in order."""
     return VectorAssembler(inputCols=list(cols), outputCol=output, handleInvalid="error").transform(df)
 
 
+def point_weights(df: DataFrame, cols: Sequence[str], extra: Sequence[str] = ()) -> DataFrame:
+    """Identical rows of ``cols`` (and ``extra``) collapsed, with their multiplicity as ``_weight``."""
+    return df.groupBy(*cols, *extra).agg(F.count(F.lit(1)).cast("double").alias(WEIGHT))
+
+
 def kmeans_fit(
     df: DataFrame,
     features: str = "features",
@@ -32,42 +50,77 @@ def kmeans_fit(
     seed: int = 1,
     max_iter: int = 20,
     tol: float = 1e-4,
+    weight: str | None = None,
 ) -> KMeansModel:
-    """Fit k-means (k-means|| start) under Euclidean distance."""
-    return KMeans(
-        k=k, seed=seed, maxIter=max_iter, tol=tol, featuresCol=features, predictionCol="cluster"
-    ).fit(df)
+    """Fit k-means (k-means|| start) under Euclidean distance, optionally weighted."""
+    km = KMeans(k=k, seed=seed, maxIter=max_iter, tol=tol, featuresCol=features, predictionCol="cluster")
+    if weight:
+        km = km.setWeightCol(weight)
+    return km.fit(df)
+
+
+def _weight(weight: str | None) -> Column:
+    return F.col(weight).cast("double") if weight else F.lit(1.0)
 
 
-def silhouette(df: DataFrame, features: str = "features", prediction: str = "cluster") -> float | None:
+def silhouette(
+    df: DataFrame, cols: Sequence[str], prediction: str = "cluster", weight: str | None = None
+) -> float | None:
     """Mean silhouette under squared Euclidean distance; None with fewer than two clusters.
 
-    A point alone in its cluster scores 0, as does a point whose own and nearest
-    other cluster are equally far.
+    Each row stands for ``weight`` identical points (1 without a weight column).
+    For a point of cluster A, ``a`` is its mean distance to the other points of A
+    (its own copies count, at distance 0) and ``b`` the least mean distance to
+    another cluster. A point alone in its cluster scores 0, as does one with
+    ``a = b = 0``.
     """
-    n_clusters = df.select(prediction).distinct().limit(2).count()
-    if n_clusters < 2:
-        return None
-    evaluator = ClusteringEvaluator(
-        featuresCol=features,
-        predictionCol=prediction,
-        metricName="silhouette",
-        distanceMeasure="squaredEuclidean",
+    w = _weight(weight)
+    x = [F.col(c).cast("double") for c in cols]
+    sq = reduce(lambda p, q: p + q, [v * v for v in x])
+    stats = (
+        df.groupBy(prediction)
+        .agg(
+            F.sum(w).alias("n"),
+            F.sum(w * sq).alias("s"),
+            *[F.sum(w * v).alias(f"y{i}") for i, v in enumerate(x)],
+        )
+        .collect()
     )
-    return float(evaluator.evaluate(df))
-
-
-def clustering_cost(df: DataFrame, cols: Sequence[str], prediction: str = "cluster") -> DataFrame:
+    if len(stats) < 2:
+        return None
+    pred = F.col(prediction)
+    own_n, a, others = None, None, []
+    for r in stats:
+        n = float(r["n"])
+        dot = reduce(lambda p, q: p + q, [v * F.lit(float(r[f"y{i}"]) / n) for i, v in enumerate(x)])
+        dist = sq + F.lit(float(r["s"]) / n) - F.lit(2.0) * dot
+        mine = pred.eqNullSafe(F.lit(r[prediction]))
+        # Within the own cluster the point itself (distance 0) is not one of "the others".
+        within = dist * F.lit(n / max(n - 1.0, 1.0))
+        own_n = F.when(mine, F.lit(n)) if own_n is None else own_n.when(mine, F.lit(n))
+        a = F.when(mine, within) if a is None else a.when(mine, within)
+        others.append(F.when(~mine, dist))
+    b = F.least(*others)
+    top = F.greatest(a, b)
+    score = F.when((own_n <= 1.0) | (top <= 0.0), F.lit(0.0)).otherwise((b - a) / top)
+    row = df.agg((F.sum(w * score) / F.sum(w)).alias("s")).first()
+    return None if row["s"] is None else float(row["s"])
+
+
+def clustering_cost(
+    df: DataFrame, cols: Sequence[str], prediction: str = "cluster", weight: str | None = None
+) -> DataFrame:
     """One row: sum over points of squared distance to the mean of their own cluster.
 
-    Per cluster, the cost is ``Σ|x|² − |Σx|² / n``; only one row per cluster is
+    Per cluster, the cost is ``S - |Y|^2 / N``; only one row per cluster is
     aggregated after the first pass.
     """
+    w = _weight(weight)
     sq = sum((F.col(c).cast("double") * F.col(c).cast("double") for c in cols), F.lit(0.0))
     per = df.groupBy(prediction).agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.sum(sq).alias("_s"),
-        *[F.sum(F.col(c).cast("double")).alias(f"_y{i}") for i, c in enumerate(cols)],
+        F.sum(w).alias("_n"),
+        F.sum(w * sq).alias("_s"),
+        *[F.sum(w * F.col(c).cast("double")).alias(f"_y{i}") for i, c in enumerate(cols)],
     )
     ysq = sum((F.col(f"_y{i}") * F.col(f"_y{i}") for i in range(len(cols))), F.lit(0.0))
     return per.agg(F.sum(F.col("_s") - ysq / F.col("_n")).alias("cost"))
@@ -76,10 +129,14 @@ def clustering_cost(df: DataFrame, cols: Sequence[str], prediction: str = "clust
 def kmeans_assign(
     df: DataFrame, cols: Sequence[str], k: int = 14, seed: int = 1, max_iter: int = 20, tol: float = 1e-4
 ) -> tuple[DataFrame, KMeansModel]:
-    """Fit k-means on the columns and add ``cluster`` (int) to the same rows."""
-    data = assemble(df, cols)
-    model = kmeans_fit(data, "features", k, seed, max_iter, tol)
-    return model.transform(data).drop("features"), model
+    """Fit weighted k-means on the distinct points of ``cols``; add ``cluster`` (int) to every row."""
+    distinct = assemble(point_weights(df, cols), cols).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        model = kmeans_fit(distinct, "features", k, seed, max_iter, tol, WEIGHT)
+    finally:
+        distinct.unpersist()
+    scored = model.transform(assemble(df, cols)).drop("features")
+    return scored.withColumn("cluster", F.col("cluster").cast("int")), model
 
 
 def kmeans_sweep(
@@ -90,20 +147,41 @@ def kmeans_sweep(
     max_iter: int = 20,
     tol: float = 1e-4,
 ) -> list[tuple[int, float, float | None]]:
-    """Fit k-means for each k over one cached copy of the points; (k, cost, silhouette) per k."""
-    data = assemble(df.select(*cols), cols).persist(StorageLevel.MEMORY_AND_DISK)
+    """(k, cost, silhouette) for each k, all fitted on one cached copy of the weighted points."""
+    data = assemble(point_weights(df, cols), cols).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         rows = []
         for k in ks:
-            model = kmeans_fit(data, "features", k, seed, max_iter, tol)
+            model = kmeans_fit(data, "features", k, seed, max_iter, tol, WEIGHT)
             scored = model.transform(data)
-            cost = clustering_cost(scored, cols).first()["cost"]
-            rows.append((int(k), float(cost), silhouette(scored, "features", "cluster")))
+            cost = clustering_cost(scored, cols, "cluster", WEIGHT).first()["cost"]
+            rows.append((int(k), float(cost), silhouette(scored, cols, "cluster", WEIGHT)))
         return rows
     finally:
         data.unpersist()
 
 
+def gaussian_mixture_fit(
+    df: DataFrame, cols: Sequence[str], k: int = 14, seed: int = 1, max_iter: int = 100, tol: float = 0.01
+) -> GaussianMixtureModel:
+    """Fit a full-covariance Gaussian mixture on the weighted distinct points of ``cols``."""
+    distinct = assemble(point_weights(df, cols), cols).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        gm = GaussianMixture(
+            k=k,
+            seed=seed,
+            maxIter=max_iter,
+            tol=tol,
+            featuresCol="features",
+            predictionCol="cluster",
+            probabilityCol="_prob",
+            weightCol=WEIGHT,
+        )
+        return gm.fit(distinct)
+    finally:
+        distinct.unpersist()
+
+
 def gaussian_mixture(
     df: DataFrame,
     cols: Sequence[str],
@@ -112,20 +190,11 @@ def gaussian_mixture(
     max_iter: int = 100,
     tol: float = 0.01,
 ) -> DataFrame:
-    """Fit a full-covariance Gaussian mixture; add ``cluster`` and ``probability`` (array<double>)."""
-    data = assemble(df, cols)
-    gm = GaussianMixture(
-        k=k,
-        seed=seed,
-        maxIter=max_iter,
-        tol=tol,
-        featuresCol="features",
-        predictionCol="cluster",
-        probabilityCol="_prob",
-    )
-    model = gm.fit(data)
+    """Fit a Gaussian mixture; add ``cluster`` and ``probability`` (array<double>) to every row."""
+    model = gaussian_mixture_fit(df, cols, k, seed, max_iter, tol)
     return (
-        model.transform(data)
+        model.transform(assemble(df, cols))
         .withColumn("probability", vector_to_array(F.col("_prob"), "float64"))
+        .withColumn("cluster", F.col("cluster").cast("int"))
         .drop("_prob", "features")
     )

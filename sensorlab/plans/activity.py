@@ -137,12 +137,18 @@ def activity_feature_etl(
 def activity_class_silhouette(spark: SparkSession, base_dir: str) -> DataFrame:
     """How well the classes separate in raw space: mean silhouette with classes as clusters."""
     pts = points(accel_samples(spark, base_dir))
-    indexed = features.label_indexer("class", "_cls").fit(pts).transform(pts)
-    data = clustering.assemble(indexed, AXES)
-    counts = pts.agg(F.count(F.lit(1)).alias("n"), F.count_distinct("class").alias("k")).first()
-    score = clustering.silhouette(data, "features", "_cls")
+    weighted = clustering.point_weights(pts, AXES, ["class"]).persist()
+    try:
+        counts = weighted.agg(
+            F.sum(clustering.WEIGHT).cast("long").alias("n"), F.count_distinct("class").alias("k")
+        ).first()
+        score = clustering.silhouette(weighted, AXES, "class", clustering.WEIGHT)
+    finally:
+        weighted.unpersist()
     return one_row(
-        spark, "n_points bigint, n_classes bigint, silhouette double", (counts["n"], counts["k"], score)
+        spark,
+        "n_points bigint, n_classes bigint, silhouette double",
+        (counts["n"] or 0, counts["k"], score),
     )
 
 
@@ -165,14 +171,10 @@ def activity_kmeans_normalized(spark: SparkSession, base_dir: str, k: int = 14,
     pts = points(accel_samples(spark, base_dir)).select("source", "seq", *AXES)
     norm = pts.select("*", *[c.alias(f"n{a}") for c, a in zip(features.l1_normalized(AXES), AXES)])
     scored, _ = clustering.kmeans_assign(norm, ["nx", "ny", "nz"], k, seed)
-    scored = scored.persist()
-    try:
-        raw = clustering.assemble(scored, AXES)
-        score = clustering.silhouette(raw, "features", "cluster")
-        out = scored.select("source", "seq", "nx", "ny", "nz", F.col("cluster").cast("int"))
-        return land_table(out.withColumn("silhouette_raw", F.lit(score).cast("double")), "activity_kmeans_normalized")
-    finally:
-        scored.unpersist()
+    raw = clustering.point_weights(scored, AXES, ["cluster"])
+    score = clustering.silhouette(raw, AXES, "cluster", clustering.WEIGHT)
+    out = scored.select("source", "seq", "nx", "ny", "nz", "cluster")
+    return out.withColumn("silhouette_raw", F.lit(score).cast("double"))
 
 
 def activity_kmeans_rescaled(
@@ -189,7 +191,7 @@ def activity_gaussian_mixture(spark: SparkSession, base_dir: str, k: int = 14, s
     """Soft clustering of raw points: the most likely component and all membership probabilities."""
     pts = points(accel_samples(spark, base_dir)).select("source", "seq", *AXES)
     out = clustering.gaussian_mixture(pts, AXES, k, seed)
-    return out.select("source", "seq", F.col("cluster").cast("int"), "probability")
+    return out.select("source", "seq", "cluster", "probability")
 
 
 # -- classification ----------------------------------------------------------
@@ -200,7 +202,7 @@ def _score_classes(spark: SparkSession, pts: DataFrame, estimator, seed: int) ->
     train = marked.where(F.col("_part") == "train")
     test = marked.where(F.col("_part") == "test")
     n_rows = pts.count()
-    score, _ = fit_and_score_classifier(train, test, AXES, estimator, "class", index_labels=True)
+    score, _ = fit_and_score_classifier(train, test, AXES, estimator, "class", index_labels=True, compress=True)
     return one_row(spark, SCORE_SCHEMA, (n_rows, score.n_train, score.n_test, score.accuracy, score.majority_rate))
 
 

@@ -22,7 +22,7 @@ def _blobs(spark, n=300, seed=2):
 
 
 def test_kmeans_recovers_blobs_and_assigns_nearest(spark):
-    df = _blobs(spark)
+    df = _blobs(spark).unionByName(_blobs(spark))  # every point twice: weighted fit on distinct points
     scored, model = clustering.kmeans_assign(df, ["x", "y", "z"], k=3, seed=1)
     pairs = scored.groupBy("label").agg(F.count_distinct("cluster").alias("k")).collect()
     assert all(r["k"] == 1 for r in pairs)
@@ -51,13 +51,25 @@ def _brute_silhouette(points, labels):
 
 def test_silhouette_matches_brute_force(spark):
     rows = [(0.0, 0.0, 0.0, 0.0), (1.0, 0.0, 0.0, 0.0), (0.0, 1.0, 0.0, 0.0), (5.0, 5.0, 0.0, 1.0),
-            (6.0, 5.0, 0.0, 1.0), (9.0, 9.0, 9.0, 2.0)]  # cluster 2 is a singleton
+            (6.0, 5.0, 0.0, 1.0), (9.0, 9.0, 9.0, 2.0), (1.0, 0.0, 0.0, 0.0)]  # a copy; cluster 2 is a singleton
     df = spark.createDataFrame(rows, "x double, y double, z double, c double")
-    got = clustering.silhouette(clustering.assemble(df, ["x", "y", "z"]), "features", "c")
+    got = clustering.silhouette(df, ["x", "y", "z"], "c")
     want = _brute_silhouette([r[:3] for r in rows], [r[3] for r in rows])
     assert got == pytest.approx(want, rel=1e-9)
+    weighted = clustering.point_weights(df, ["x", "y", "z"], ["c"])
+    assert weighted.count() == 6
+    assert clustering.silhouette(weighted, ["x", "y", "z"], "c", clustering.WEIGHT) == pytest.approx(want, rel=1e-9)
     one = spark.createDataFrame([(0.0, 0.0, 0.0, 0.0), (1.0, 1.0, 1.0, 0.0)], "x double, y double, z double, c double")
-    assert clustering.silhouette(clustering.assemble(one, ["x", "y", "z"]), "features", "c") is None
+    assert clustering.silhouette(one, ["x", "y", "z"], "c") is None
+
+
+def test_silhouette_agrees_with_spark_evaluator(spark):
+    from pyspark.ml.evaluation import ClusteringEvaluator
+
+    df = _blobs(spark, 200).withColumn("c", F.substring("label", 2, 1).cast("double"))
+    evaluator = ClusteringEvaluator(featuresCol="features", predictionCol="c", distanceMeasure="squaredEuclidean")
+    want = evaluator.evaluate(clustering.assemble(df, ["x", "y", "z"]))
+    assert clustering.silhouette(df, ["x", "y", "z"], "c") == pytest.approx(want, rel=1e-9)
 
 
 def test_clustering_cost_formula(spark):
