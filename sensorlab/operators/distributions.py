@@ -2,12 +2,12 @@
 
 Chart libraries summarise a collected sample on one machine. Here the numbers
 come from aggregations over the whole column, and the chart receives a handful
-of rows. Second passes (whiskers, outliers, bin counts) read the first pass's
-one-row result through scalar subqueries, so Spark evaluates it once and uses it
-as a constant: no join, no broadcast of data.
+of rows. The column is first reduced to a table of distinct values and their
+counts (:func:`value_counts`), which is small for sensor readings; quantiles,
+whiskers, outlier counts and bins are computed from it, and the one-row results
+reach later steps as scalar subqueries (constants, no join).
 
-Exact quartiles use ``percentile``, whose buffer holds one entry per distinct
-value: right for sensor readings with few distinct values. For high-cardinality
+Exact quartiles need every distinct value; for continuous high-cardinality
 columns use :func:`box_stats_approx`, whose sketch has a fixed size.
 """
 
@@ -16,36 +16,48 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sensorlab.session import checkpoint_root
 
-def box_stats(df: DataFrame, col: str, whis: float = 1.5) -> DataFrame:
-    """One row of box-plot statistics over the non-NULL values of ``col``.
 
-    Quantiles are linearly interpolated at position ``p * (n - 1)``. Whiskers are
-    the furthest values inside the fences; ``n_outliers`` counts values strictly
-    outside them. Over no values, everything but ``n`` is NULL and
-    ``n_outliers`` is 0.
+def value_counts(df: DataFrame, col: str) -> DataFrame:
+    """``(v, w)``: each distinct non-NULL value of ``col`` as a double with its count.
+
+    One map-side combined aggregation; the result has one row per distinct value
+    (a few hundred for sensor readings however large the table) and is written
+    once as a reliable checkpoint, so every statistic after it reads that small
+    table instead of the input.
     """
-    v = F.col(col).cast("double")
-    vals = df.where(F.col(col).isNotNull())
-    quart = vals.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.avg(v).alias("mean"),
-        F.percentile(v, F.lit(0.25)).alias("q1"),
-        F.percentile(v, F.lit(0.5)).alias("median"),
-        F.percentile(v, F.lit(0.75)).alias("q3"),
+    checkpoint_root(df.sparkSession)
+    return (
+        df.where(F.col(col).isNotNull())
+        .groupBy(F.col(col).cast("double").alias("v"))
+        .agg(F.count(F.lit(1)).alias("w"))
+        .checkpoint(eager=True)
+    )
+
+
+def box_stats_from_counts(counts: DataFrame, whis: float = 1.5) -> DataFrame:
+    """Box-plot statistics from a ``(v, w)`` value-count table (see :func:`value_counts`)."""
+    v, w = F.col("v"), F.col("w")
+    quart = counts.agg(
+        F.coalesce(F.sum(w), F.lit(0)).cast("bigint").alias("n"),
+        (F.sum(v * w) / F.sum(w)).alias("mean"),
+        F.percentile(v, F.lit(0.25), w).alias("q1"),
+        F.percentile(v, F.lit(0.5), w).alias("median"),
+        F.percentile(v, F.lit(0.75), w).alias("q3"),
     )
     fenced = (
         quart.withColumn("iqr", F.col("q3") - F.col("q1"))
         .withColumn("lower_fence", F.col("q1") - F.lit(whis) * F.col("iqr"))
         .withColumn("upper_fence", F.col("q3") + F.lit(whis) * F.col("iqr"))
     )
-    lo = fenced.select("lower_fence").scalar()
-    hi = fenced.select("upper_fence").scalar()
-    tails = vals.agg(
+    fences = fenced.select(F.struct("lower_fence", "upper_fence").alias("f")).scalar()
+    lo, hi = fences["lower_fence"], fences["upper_fence"]
+    tails = counts.agg(
         F.min(F.when(v >= lo, v)).alias("whisker_low"),
         F.max(F.when(v <= hi, v)).alias("whisker_high"),
-        F.count(F.when((v < lo) | (v > hi), F.lit(1))).alias("n_outliers"),
-    )
+        F.coalesce(F.sum(F.when((v < lo) | (v > hi), w)), F.lit(0)).cast("bigint").alias("n_outliers"),
+    ).select(F.struct("*").alias("t")).scalar()
     return fenced.select(
         "n",
         "mean",
@@ -55,17 +67,28 @@ def box_stats(df: DataFrame, col: str, whis: float = 1.5) -> DataFrame:
         "iqr",
         "lower_fence",
         "upper_fence",
-        tails.select("whisker_low").scalar().alias("whisker_low"),
-        tails.select("whisker_high").scalar().alias("whisker_high"),
-        tails.select("n_outliers").scalar().alias("n_outliers"),
+        tails["whisker_low"].alias("whisker_low"),
+        tails["whisker_high"].alias("whisker_high"),
+        tails["n_outliers"].alias("n_outliers"),
     )
 
 
+def box_stats(df: DataFrame, col: str, whis: float = 1.5) -> DataFrame:
+    """One row of box-plot statistics over the non-NULL values of ``col``.
+
+    Quantiles are linearly interpolated at position ``p * (n - 1)``. Whiskers are
+    the furthest values inside the fences; ``n_outliers`` counts values strictly
+    outside them. Over no values, everything but ``n`` is NULL and
+    ``n_outliers`` is 0. The input is read once, into :func:`value_counts`.
+    """
+    return box_stats_from_counts(value_counts(df, col), whis)
+
+
 def box_outliers(df: DataFrame, col: str, whis: float = 1.5, stats: DataFrame | None = None) -> DataFrame:
     """Rows whose ``col`` lies strictly outside the box-plot fences, with ``side`` low/high."""
     stats = stats if stats is not None else box_stats(df, col, whis)
-    lo = stats.select("lower_fence").scalar()
-    hi = stats.select("upper_fence").scalar()
+    fences = stats.select(F.struct("lower_fence", "upper_fence").alias("f")).scalar()
+    lo, hi = fences["lower_fence"], fences["upper_fence"]
     v = F.col(col).cast("double")
     return df.where((v < lo) | (v > hi)).withColumn(
         "side", F.when(v < lo, F.lit("low")).otherwise(F.lit("high"))
@@ -100,27 +123,26 @@ def histogram(df: DataFrame, col: str, bins: int = 10) -> DataFrame:
 
     Bins are left-closed; the last also holds the maximum. A constant column is
     widened by 0.5 on each side. Empty bins appear with ``n = 0``; with no values
-    there are no rows.
+    there are no rows. The input is read once, into :func:`value_counts`.
     """
     spark = df.sparkSession
-    v = F.col(col).cast("double")
-    vals = df.where(F.col(col).isNotNull())
-    ext = vals.agg(F.min(v).alias("lo"), F.max(v).alias("hi"), F.count(F.lit(1)).alias("n"))
-    ext = ext.select(
-        F.when(F.col("lo") == F.col("hi"), F.col("lo") - 0.5).otherwise(F.col("lo")).alias("lo"),
-        F.when(F.col("lo") == F.col("hi"), F.col("hi") + 0.5).otherwise(F.col("hi")).alias("hi"),
-        "n",
-    )
-    lo = ext.select("lo").scalar()
-    hi = ext.select("hi").scalar()
-    n = ext.select("n").scalar()
+    counts = value_counts(df, col)
+    v = F.col("v")
+    ext = counts.agg(F.min(v).alias("lo"), F.max(v).alias("hi"), F.sum("w").alias("n")).select(
+        F.struct(
+            F.when(F.col("lo") == F.col("hi"), F.col("lo") - 0.5).otherwise(F.col("lo")).alias("lo"),
+            F.when(F.col("lo") == F.col("hi"), F.col("hi") + 0.5).otherwise(F.col("hi")).alias("hi"),
+            F.coalesce(F.col("n"), F.lit(0)).alias("n"),
+        ).alias("e")
+    ).scalar()
+    lo, hi, n = ext["lo"], ext["hi"], ext["n"]
     width = (hi - lo) / F.lit(float(bins))
     b = F.least(F.floor((v - lo) / width).cast("int"), F.lit(bins - 1))
-    counts = vals.groupBy(b.alias("bin")).agg(F.count(F.lit(1)).alias("n"))
+    per_bin = counts.groupBy(b.alias("bin")).agg(F.sum("w").alias("n"))
     # The bin frame has exactly ``bins`` rows, fixed by the caller.
     frame = spark.range(bins).select(F.col("id").cast("int").alias("bin")).where(n > 0)
     return (
-        frame.join(F.broadcast(counts), "bin", "left")
+        frame.join(F.broadcast(per_bin), "bin", "left")
         .select(
             "bin",
             (lo + F.col("bin") * width).alias("lower"),

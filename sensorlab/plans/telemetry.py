@@ -20,9 +20,18 @@ FEATURES = [f"{kind}_{c}" for c in CHANNELS for kind in ("min", "max")]
 HOUR_MS = 3_600_000
 
 
-def current_readings(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The latest revision of every telemetry document."""
-    return latest_revision(washer_telemetry(spark, base_dir), "doc_id", "rev")
+def current_readings(spark: SparkSession, base_dir: str, cols: list[str] | None = None) -> DataFrame:
+    """The latest revision of every telemetry document, optionally only some columns.
+
+    Versions tied on the revision number are identical copies, so reducing a
+    projection gives the projection of the reduction; projecting first lets the
+    Parquet scan read only ``doc_id``, ``rev`` and the requested columns.
+    """
+    raw = washer_telemetry(spark, base_dir)
+    if cols is not None:
+        keep = ["doc_id", "rev"] + [c for c in cols if c not in ("doc_id", "rev")]
+        raw = raw.select(*keep)
+    return latest_revision(raw, "doc_id", "rev")
 
 
 def telemetry_current_revisions(spark: SparkSession, base_dir: str, path: str | None = None) -> DataFrame:
@@ -49,7 +58,7 @@ def voltage_zoom_window(
     spark: SparkSession, base_dir: str, start: int | None = None, end: int | None = None
 ) -> DataFrame:
     """Voltage readings with ``start < ts <= end`` in time order (default: the first hour)."""
-    cur = current_readings(spark, base_dir)
+    cur = current_readings(spark, base_dir, ["device_id", "ts", "voltage"])
     lo = F.lit(start) if start is not None else cur.agg(F.min("ts")).scalar()
     hi = F.lit(end) if end is not None else lo + F.lit(HOUR_MS)
     return (
@@ -63,37 +72,37 @@ def voltage_run_series_sample(
     spark: SparkSession, base_dir: str, fraction: float = 0.1, seed: int = 42
 ) -> DataFrame:
     """A repeatable random share of the voltage readings, time-ordered, for a run chart."""
-    cur = relational.filter_not_null(current_readings(spark, base_dir), ["voltage"])
+    cur = relational.filter_not_null(current_readings(spark, base_dir, ["ts", "voltage"]), ["voltage"])
     kept = sampling.bernoulli_sample(cur, fraction, seed, ["doc_id"])
     return kept.select("ts", "doc_id", "voltage").orderBy("ts", "doc_id")
 
 
 def voltage_box_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     """Box-plot statistics of voltage over the current readings."""
-    return distributions.box_stats(current_readings(spark, base_dir), "voltage")
+    return distributions.box_stats(current_readings(spark, base_dir, ["voltage"]), "voltage")
 
 
 def voltage_box_outliers(spark: SparkSession, base_dir: str) -> DataFrame:
     """Current readings outside the voltage box-plot fences, marked low or high."""
-    cur = current_readings(spark, base_dir)
+    cur = current_readings(spark, base_dir, ["device_id", "ts", "voltage"])
     out = distributions.box_outliers(cur, "voltage")
     return out.select("device_id", "doc_id", "ts", "voltage", "side")
 
 
 def voltage_box_stats_approx(spark: SparkSession, base_dir: str) -> DataFrame:
     """Approximate voltage quartiles and fences from a fixed-size sketch."""
-    return distributions.box_stats_approx(current_readings(spark, base_dir), "voltage")
+    return distributions.box_stats_approx(current_readings(spark, base_dir, ["voltage"]), "voltage")
 
 
 def hardness_histogram(spark: SparkSession, base_dir: str, bins: int = 10) -> DataFrame:
     """Equal-width bins of water hardness, empty bins included."""
-    return distributions.histogram(current_readings(spark, base_dir), "hardness", bins)
+    return distributions.histogram(current_readings(spark, base_dir, ["hardness"]), "hardness", bins)
 
 
 def fluid_scatter_sample(spark: SparkSession, base_dir: str, fraction: float = 0.1, seed: int = 42) -> DataFrame:
     """A repeatable random share of complete (hardness, temperature, flowrate) triples."""
     axes = ["hardness", "temperature", "flowrate"]
-    cur = relational.filter_not_null(current_readings(spark, base_dir), axes)
+    cur = relational.filter_not_null(current_readings(spark, base_dir, axes), axes)
     return sampling.bernoulli_sample(cur, fraction, seed, ["doc_id"]).select("doc_id", *axes)
 
 
@@ -122,12 +131,13 @@ def complete_features(rolled: DataFrame) -> DataFrame:
 
 def telemetry_rolling_min_max(spark: SparkSession, base_dir: str, path: str | None = None) -> DataFrame:
     """Write and return the per-machine rolling min/max table for every current reading."""
-    return land_table(rolling_features(current_readings(spark, base_dir)), "telemetry_rolling", path)
+    cur = current_readings(spark, base_dir, ["device_id", "ts", *CHANNELS])
+    return land_table(rolling_features(cur), "telemetry_rolling", path)
 
 
 def window_feature_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """The complete per-machine window features, not yet written."""
-    return complete_features(rolling_features(current_readings(spark, base_dir)))
+    return complete_features(rolling_features(current_readings(spark, base_dir, ["device_id", "ts", *CHANNELS])))
 
 
 def telemetry_window_features(spark: SparkSession, base_dir: str, path: str | None = None) -> DataFrame:
@@ -137,12 +147,13 @@ def telemetry_window_features(spark: SparkSession, base_dir: str, path: str | No
 
 def telemetry_window_features_unkeyed(spark: SparkSession, base_dir: str) -> DataFrame:
     """The window features with the whole table as one series, ignoring machines."""
-    return complete_features(rolling_features(current_readings(spark, base_dir), keyed=False))
+    cur = current_readings(spark, base_dir, ["device_id", "ts", *CHANNELS])
+    return complete_features(rolling_features(cur, keyed=False))
 
 
 def window_rows_dropped(spark: SparkSession, base_dir: str) -> DataFrame:
     """Current readings in, complete feature rows out, and the difference."""
-    rolled = rolling_features(current_readings(spark, base_dir))
+    rolled = rolling_features(current_readings(spark, base_dir, ["device_id", "ts", *CHANNELS]))
     complete = F.when(relational.all_not_null(FEATURES), 1).otherwise(0)
     return rolled.agg(
         F.count(F.lit(1)).alias("rows_in"), F.sum(complete).cast("bigint").alias("rows_out")
