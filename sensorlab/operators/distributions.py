@@ -13,9 +13,12 @@ columns use :func:`box_stats_approx`, whose sketch has a fixed size.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sensorlab.functions.randomness import uniform
 from sensorlab.session import checkpoint_root
 
 
@@ -150,3 +153,18 @@ def histogram(df: DataFrame, col: str, bins: int = 10) -> DataFrame:
             F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n"),
         )
     )
+
+
+def run_series(df: DataFrame, ts: str, value: str, key: Sequence[str], seed: int, fraction: float = 0.1) -> DataFrame:
+    """A repeatable random share of the non-NULL ``(ts, value)`` points, in time order."""
+    kept = df.where(F.col(value).isNotNull()).where(uniform(seed, key) < F.lit(float(fraction)))
+    return kept.select(ts, *[k for k in key if k != ts], value).orderBy(ts, *[k for k in key if k != ts])
+
+
+def scatter_points(df: DataFrame, cols: Sequence[str], key: Sequence[str], seed: int, fraction: float = 0.1) -> DataFrame:
+    """A repeatable random share of the rows whose ``cols`` are all present; all axes in one row."""
+    complete = df
+    for c in cols:
+        complete = complete.where(F.col(c).isNotNull())
+    kept = complete.where(uniform(seed, key) < F.lit(float(fraction)))
+    return kept.select(*key, *cols)

@@ -59,6 +59,18 @@ def feature_table(df: DataFrame, label: str, cols: Sequence[str]) -> tuple[DataF
     return vectors_to_arrays(out, ["categoryVec", "features", "features_norm"]), model
 
 
+def vector_elements(df: DataFrame, col: str, names: Sequence[str]) -> DataFrame:
+    """Add one double column per leading element of an ML vector column, by zero-based index."""
+    arr = vector_to_array(F.col(col), "float64")
+    return df.withColumns({name: arr[i] for i, name in enumerate(names)})
+
+
+def rescale_column(df: DataFrame, col: str, factor: float = 10, name: str | None = None) -> DataFrame:
+    """Replace ``col`` by ``col * factor``; the rescaled column moves to the end."""
+    others = [c for c in df.columns if c != col]
+    return df.select(*others, (F.col(col) * F.lit(factor)).alias(name or col))
+
+
 def l1_normalized(cols: Sequence[str]) -> list[Column]:
     """Each column divided by the row's L1 norm; a zero row stays zero."""
     norm = sum((F.abs(F.col(c).cast("double")) for c in cols), F.lit(0.0))

@@ -41,6 +41,26 @@ def filter_not_null(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return df.where(all_not_null(cols))
 
 
+def filter_expression(df: DataFrame, predicate: str) -> DataFrame:
+    """Rows satisfying a SQL predicate text such as ``"a <> 0 AND b IS NOT NULL"``."""
+    return df.where(F.expr(predicate))
+
+
+def filter_time_range(df: DataFrame, ts: str, start: Any, end: Any, value: str | None = None) -> DataFrame:
+    """Rows with ``start < ts <= end`` (and a non-NULL ``value``), in time order.
+
+    ``start`` and ``end`` are compared with the raw column, so the range reaches
+    the Parquet scan; they may be literals of the column's type or columns (such
+    as scalar subqueries).
+    """
+    lo = start if isinstance(start, Column) else F.lit(start)
+    hi = end if isinstance(end, Column) else F.lit(end)
+    out = df.where((F.col(ts) > lo) & (F.col(ts) <= hi))
+    if value is not None:
+        out = out.where(F.col(value).isNotNull())
+    return out.orderBy(ts)
+
+
 def count_and_sum(df: DataFrame, col: str, count_name: str = "n_rows", sum_name: str | None = None) -> DataFrame:
     """One row: the row count and the sum of ``col`` (0, not NULL, over no rows)."""
     sum_name = sum_name or f"sum_{col}"
@@ -50,6 +70,21 @@ def count_and_sum(df: DataFrame, col: str, count_name: str = "n_rows", sum_name:
     )
 
 
+def sum_values(df: DataFrame, col: str, where: str | Column | None = None) -> DataFrame:
+    """One row: the sum of ``col`` over all rows or those matching ``where`` (0 over none)."""
+    kept = df if where is None else df.where(where)
+    return kept.agg(F.coalesce(F.sum(col), F.lit(0)).alias(f"sum_{col}"))
+
+
+def dropped_rows(before: DataFrame, after: DataFrame) -> DataFrame:
+    """One row with the row counts before and after a step and how many it removed."""
+    b = before.agg(F.count(F.lit(1))).scalar()
+    a = after.agg(F.count(F.lit(1))).scalar()
+    return before.sparkSession.range(1).select(
+        b.alias("rows_in"), a.alias("rows_out"), (b - a).alias("rows_dropped")
+    )
+
+
 def time_extent(df: DataFrame, ts: str = "ts") -> DataFrame:
     """One row: earliest and latest ``ts`` and the row count."""
     return df.agg(
@@ -73,6 +108,21 @@ def first_rows(df: DataFrame, n: int, order_by: Sequence[str]) -> DataFrame:
     return df.orderBy(*[F.col(c).asc() for c in order_by]).limit(int(n))
 
 
+def map_callable(df: DataFrame, fn: Callable[..., Any], cols: Sequence[str], schema: str) -> DataFrame:
+    """Map each row's ``cols`` through a Python function returning a value or a tuple.
+
+    ``schema`` is the DDL of the result (``"a double"`` or ``"a double, b string"``);
+    a tuple result becomes one column per field. The function runs in
+    Arrow-batched Python workers.
+    """
+    fields = [f.strip() for f in schema.split(",")]
+    if len(fields) == 1:
+        mapper = F.udf(fn, fields[0].split()[1], useArrow=True)
+        return df.select(mapper(*[F.col(c) for c in cols]).alias(fields[0].split()[0]))
+    mapper = F.udf(lambda *v: tuple(fn(*v)), f"struct<{','.join(f.replace(' ', ':', 1) for f in fields)}>", useArrow=True)
+    return df.select(mapper(*[F.col(c) for c in cols]).alias("_m")).select("_m.*")
+
+
 def filter_callable(df: DataFrame, fn: Callable[[Any], bool], col: str) -> DataFrame:
     """Keep rows for which the Python predicate ``fn(value)`` is true.
 

@@ -182,7 +182,7 @@ def activity_kmeans_rescaled(
 ) -> DataFrame:
     """k-means after multiplying x by ``factor``; x10 moves to the end of the feature vector."""
     pts = points(accel_samples(spark, base_dir))
-    rescaled = pts.select("source", "seq", "y", "z", (F.col("x") * F.lit(factor)).alias("x10"))
+    rescaled = features.rescale_column(pts.select("source", "seq", *AXES), "x", factor, "x10")
     scored, _ = clustering.kmeans_assign(rescaled, ["y", "z", "x10"], k, seed)
     return scored.select("source", "seq", "y", "z", "x10", F.col("cluster").cast("int"))
 

@@ -61,20 +61,16 @@ def voltage_zoom_window(
     cur = current_readings(spark, base_dir, ["device_id", "ts", "voltage"])
     lo = F.lit(start) if start is not None else cur.agg(F.min("ts")).scalar()
     hi = F.lit(end) if end is not None else lo + F.lit(HOUR_MS)
-    return (
-        cur.where(F.col("voltage").isNotNull() & (F.col("ts") > lo) & (F.col("ts") <= hi))
-        .select("device_id", "doc_id", "ts", "voltage")
-        .orderBy("ts", "doc_id")
-    )
+    window = relational.filter_time_range(cur, "ts", lo, hi, "voltage")
+    return window.select("device_id", "doc_id", "ts", "voltage").orderBy("ts", "doc_id")
 
 
 def voltage_run_series_sample(
     spark: SparkSession, base_dir: str, fraction: float = 0.1, seed: int = 42
 ) -> DataFrame:
     """A repeatable random share of the voltage readings, time-ordered, for a run chart."""
-    cur = relational.filter_not_null(current_readings(spark, base_dir, ["ts", "voltage"]), ["voltage"])
-    kept = sampling.bernoulli_sample(cur, fraction, seed, ["doc_id"])
-    return kept.select("ts", "doc_id", "voltage").orderBy("ts", "doc_id")
+    cur = current_readings(spark, base_dir, ["ts", "voltage"])
+    return distributions.run_series(cur, "ts", "voltage", ["doc_id"], seed, fraction)
 
 
 def voltage_box_stats(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -102,8 +98,7 @@ def hardness_histogram(spark: SparkSession, base_dir: str, bins: int = 10) -> Da
 def fluid_scatter_sample(spark: SparkSession, base_dir: str, fraction: float = 0.1, seed: int = 42) -> DataFrame:
     """A repeatable random share of complete (hardness, temperature, flowrate) triples."""
     axes = ["hardness", "temperature", "flowrate"]
-    cur = relational.filter_not_null(current_readings(spark, base_dir, axes), axes)
-    return sampling.bernoulli_sample(cur, fraction, seed, ["doc_id"]).select("doc_id", *axes)
+    return distributions.scatter_points(current_readings(spark, base_dir, axes), axes, ["doc_id"], seed, fraction)
 
 
 # -- sliding windows -----------------------------------------------------------
