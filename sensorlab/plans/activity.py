@@ -55,6 +55,39 @@ def activity_label_index(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def activity_recording_quality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Data quality per recording file: size, repeated ingestion and sensor dropouts.
+
+    One row per ``source``: its class (and how many classes it carries), rows,
+    distinct sample indexes, rows that repeat an earlier ``(source, seq)``, rows
+    that lost all three axes and rows that lost only some. Distinct sample
+    indexes are counted by a first aggregation keyed by ``(source, seq)``, so a
+    long recording is spread over many tasks before its per-file totals.
+    """
+    accel = accel_samples(spark, base_dir)
+    missing = sum((F.col(a).isNull().cast("int") for a in AXES), F.lit(0))
+    per_sample = accel.groupBy("source", "seq").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.max("class").alias("_class"),
+        F.count_distinct("class").alias("_k"),
+        F.sum(F.when(missing == 3, 1).otherwise(0)).alias("_drop"),
+        F.sum(F.when((missing > 0) & (missing < 3), 1).otherwise(0)).alias("_part"),
+    )
+    classes = accel.groupBy("source").agg(
+        F.max("class").alias("class"), F.count_distinct("class").cast("bigint").alias("n_classes")
+    )
+    per_file = per_sample.groupBy("source").agg(
+        F.sum("_n").cast("bigint").alias("n_rows"),
+        F.count(F.lit(1)).cast("bigint").alias("n_samples"),
+        F.sum(F.col("_n") - 1).cast("bigint").alias("n_repeated"),
+        F.sum("_drop").cast("bigint").alias("n_dropout"),
+        F.sum("_part").cast("bigint").alias("n_partial"),
+    )
+    return per_file.join(classes, "source").select(
+        "source", "class", "n_classes", "n_rows", "n_samples", "n_repeated", "n_dropout", "n_partial"
+    )
+
+
 # -- filters -----------------------------------------------------------------
 
 
@@ -333,3 +366,13 @@ SELECT (SELECT count(*) FROM p)::BIGINT AS n_points,
        CASE WHEN (SELECT count(*) FROM s) < 2 THEN NULL ELSE avg(s) END::DOUBLE AS silhouette
 FROM sc
 """
+
+RECORDING_QUALITY_SQL = """
+SELECT source, max(class) AS class, count(DISTINCT class)::BIGINT AS n_classes,
+       count(*)::BIGINT AS n_rows, count(DISTINCT seq)::BIGINT AS n_samples,
+       (count(*) - count(DISTINCT seq))::BIGINT AS n_repeated,
+       sum(CASE WHEN x IS NULL AND y IS NULL AND z IS NULL THEN 1 ELSE 0 END)::BIGINT AS n_dropout,
+       sum(CASE WHEN (x IS NULL OR y IS NULL OR z IS NULL) AND NOT (x IS NULL AND y IS NULL AND z IS NULL)
+                THEN 1 ELSE 0 END)::BIGINT AS n_partial
+FROM accel_samples GROUP BY source
+"""

@@ -95,6 +95,35 @@ def hardness_histogram(spark: SparkSession, base_dir: str, bins: int = 10) -> Da
     return distributions.histogram(current_readings(spark, base_dir, ["hardness"]), "hardness", bins)
 
 
+DAY_MS = 86_400_000
+
+
+def telemetry_daily_voltage_profile(spark: SparkSession, base_dir: str, limit: int = 250) -> DataFrame:
+    """Per machine and UTC day of ``ts``: voltage quartiles, mean and readings above ``limit``.
+
+    Exact quartiles per group with ``percentile`` (its buffer holds one entry per
+    distinct voltage, merged map-side), so a busy machine-day costs no more than
+    its distinct values.
+    """
+    cur = current_readings(spark, base_dir, ["device_id", "ts", "voltage"]).where(F.col("voltage").isNotNull())
+    day = (F.floor(F.col("ts") / F.lit(DAY_MS)) * F.lit(DAY_MS)).cast("long").alias("day_start")
+    v = F.col("voltage").cast("double")
+    return (
+        cur.groupBy("device_id", day)
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            F.avg(v).alias("mean"),
+            F.percentile(v, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("_q"),
+            F.count(F.when(F.col("voltage") > F.lit(limit), F.lit(1))).alias("n_high"),
+        )
+        .select(
+            "device_id", "day_start", "n", "mean",
+            F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3"),
+            "n_high",
+        )
+    )
+
+
 def fluid_scatter_sample(spark: SparkSession, base_dir: str, fraction: float = 0.1, seed: int = 42) -> DataFrame:
     """A repeatable random share of complete (hardness, temperature, flowrate) triples."""
     axes = ["hardness", "temperature", "flowrate"]
@@ -270,3 +299,14 @@ SELECT i.n AS rows_in, o.n AS rows_out, (i.n - o.n)::BIGINT AS rows_dropped
 FROM (SELECT count(*)::BIGINT AS n FROM ({CURRENT_READINGS_SQL})) i,
      (SELECT count(*)::BIGINT AS n FROM ({WINDOW_FEATURES_SQL})) o
 """
+
+DAILY_VOLTAGE_PROFILE_SQL = f"""
+SELECT device_id, (floor(ts / 86400000) * 86400000)::BIGINT AS day_start, count(*)::BIGINT AS n,
+       avg(voltage::DOUBLE) AS mean,
+       quantile_cont(voltage::DOUBLE, 0.25) AS q1, quantile_cont(voltage::DOUBLE, 0.5) AS median,
+       quantile_cont(voltage::DOUBLE, 0.75) AS q3,
+       count(*) FILTER (WHERE voltage > 250)::BIGINT AS n_high
+FROM ({CURRENT_READINGS_SQL})
+WHERE voltage IS NOT NULL
+GROUP BY 1, 2
+"""
