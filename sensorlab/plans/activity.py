@@ -159,7 +159,7 @@ def activity_feature_etl(
     included) next to it for scoring new samples.
     """
     table, model = features.feature_table(points(accel_samples(spark, base_dir)), "class", AXES)
-    model.write().overwrite().save(model_path or new_location(spark, "models", "activity_features"))
+    model.write().save(model_path or new_location(spark, "models", "activity_features"))
     out = table.select(*accel_samples(spark, base_dir).columns, "classIndex", "categoryVec", "features", "features_norm")
     return land_table(out, "activity_features", path)
 

@@ -14,11 +14,11 @@ def land_table(df: DataFrame, name: str, path: str | None = None) -> DataFrame:
     Reading back cuts the lineage: later steps start from the written files, and
     a lost executor costs a re-read instead of a recomputation. Without an
     explicit ``path`` the table goes to a fresh folder under the session's
-    checkpoint folder.
+    checkpoint folder. An existing ``path`` is never replaced: the write fails.
     """
     spark = df.sparkSession
     target = path or new_location(spark, "tables", name)
-    df.write.mode("overwrite").parquet(target)
+    df.write.mode("errorifexists").parquet(target)
     return spark.read.schema(df.schema).parquet(target)
 
 

@@ -1,51 +1,73 @@
 """Idempotent keyed tables for streaming sinks: a log of batches, merged on read.
 
-Each micro-batch writes its rows to its own folder ``<table>/batch_id=<n>``,
-replacing that folder if the batch runs again after a failure. Structured
-Streaming replays an unfinished batch with the same id and the same input, so a
-restart rewrites exactly the folder it left incomplete and never adds rows
-twice. Readers merge the log: the row of the highest batch wins per key.
-
-Writing only the batch (not the whole table) keeps every micro-batch O(batch)
-on any table size; :func:`compact` folds the log into one snapshot when it grows.
+Each micro-batch writes its rows to a fresh folder
+``<table>/batch_id=<n>/attempt=<id>`` and then appends one commit record
+``(batch_id, attempt)`` to ``<table>/_commits``. Readers use only committed
+attempts, so a batch that failed half-way leaves nothing visible. Structured
+Streaming replays an unfinished batch with the same id and the same input after
+a restart; if that batch had already committed, the replay is skipped, so rows
+are never added twice. Nothing is ever overwritten or deleted.
+
+Readers merge the committed batches: per key, the row of the highest batch wins
+(or the highest value of a version column). Writing only the batch keeps every
+micro-batch O(batch) on any table size.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 BATCH_COL = "batch_id"
+_COMMIT_SCHEMA = "batch_id long, attempt string"
 
 
-def batch_path(table: str, batch_id: int) -> str:
-    return f"{table.rstrip('/')}/{BATCH_COL}={int(batch_id)}"
+def _commits_path(table: str) -> str:
+    return f"{table.rstrip('/')}/_commits"
 
 
-def write_batch(df: DataFrame, table: str, batch_id: int) -> None:
-    """Write (or rewrite) one batch's rows into the log."""
-    df.write.mode("overwrite").parquet(batch_path(table, batch_id))
+def committed(spark: SparkSession, table: str) -> dict[int, str]:
+    """Committed attempt per batch id (the first committed one if a batch raced itself)."""
+    try:
+        rows = spark.read.schema(_COMMIT_SCHEMA).json(_commits_path(table)).collect()
+    except AnalysisException:
+        return {}
+    out: dict[int, str] = {}
+    for r in sorted(rows, key=lambda r: (r["batch_id"], r["attempt"])):
+        out.setdefault(int(r["batch_id"]), r["attempt"])
+    return out
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(conf).exists(p)
+def write_batch(df: DataFrame, table: str, batch_id: int) -> None:
+    """Write one batch's rows and commit them, unless this batch already committed."""
+    spark = df.sparkSession
+    if int(batch_id) in committed(spark, table):
+        return
+    attempt = uuid.uuid4().hex
+    df.write.mode("errorifexists").parquet(f"{table.rstrip('/')}/{BATCH_COL}={int(batch_id)}/attempt={attempt}")
+    record = spark.createDataFrame([(int(batch_id), attempt)], _COMMIT_SCHEMA)
+    record.coalesce(1).write.mode("append").json(_commits_path(table))
 
 
 def read_log(spark: SparkSession, table: str, schema: T.StructType, before: int | None = None) -> DataFrame:
-    """All logged rows with their ``batch_id``; only batches below ``before`` if given."""
+    """All committed rows with their ``batch_id``; only batches below ``before`` if given."""
     full = T.StructType(list(schema.fields) + [T.StructField(BATCH_COL, T.LongType())])
-    if not _exists(spark, table):
+    done = committed(spark, table)
+    paths = [
+        f"{table.rstrip('/')}/{BATCH_COL}={b}/attempt={a}"
+        for b, a in sorted(done.items())
+        if before is None or b < int(before)
+    ]
+    if not paths:
         return spark.createDataFrame([], full)
-    log = spark.read.schema(full).option("basePath", table).parquet(table)
-    if before is not None:
-        log = log.where(F.col(BATCH_COL) < F.lit(int(before)))
-    return log
+    read_schema = T.StructType(list(full.fields) + [T.StructField("attempt", T.StringType())])
+    log = spark.read.schema(read_schema).option("basePath", table).parquet(*paths)
+    return log.drop("attempt")
 
 
 def latest_per_key(log: DataFrame, keys: Sequence[str], order: Sequence[str] = (BATCH_COL,)) -> DataFrame:
@@ -64,7 +86,7 @@ def read_latest(spark: SparkSession, table: str, schema: T.StructType, keys: Seq
 
 
 def compact(spark: SparkSession, table: str, schema: T.StructType, keys: Sequence[str], snapshot: str) -> DataFrame:
-    """Write the merged table as one snapshot folder and return it."""
+    """Write the merged table as one snapshot folder (which must not exist) and return it."""
     merged = read_latest(spark, table, schema, keys)
     merged.write.mode("errorifexists").parquet(snapshot)
     return spark.read.schema(schema).parquet(snapshot)
@@ -74,4 +96,3 @@ def share_of_total(df: DataFrame, count_col: str, name: str = "share") -> DataFr
     """Add ``count / sum(count)`` over the whole (small, aggregated) table."""
     total = df.agg(F.sum(count_col)).scalar()
     return df.withColumn(name, F.col(count_col).cast("double") / total)
-

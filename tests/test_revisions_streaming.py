@@ -105,3 +105,23 @@ def test_stream_class_counts_counts_each_row_once(spark, odd):
 def test_stream_clean_append_equals_batch(spark, odd):
     got = _run(spark, weather_hourly(spark, odd), "date", ingest.stream_clean_weather)
     assert _same(got, cleaned_reports(spark, odd))
+
+
+def test_batch_log_replay_and_uncommitted_attempts(spark):
+    from sensorlab.streaming import upsert_log
+
+    d = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    table = f"{d}/log"
+    schema = "k string, v long"
+    upsert_log.write_batch(spark.createDataFrame([("a", 1), ("b", 1)], schema), table, 0)
+    # A replay of a committed batch adds nothing.
+    upsert_log.write_batch(spark.createDataFrame([("a", 1), ("b", 1)], schema), table, 0)
+    # An attempt that crashed before committing is invisible.
+    spark.createDataFrame([("z", 9)], schema).write.parquet(f"{table}/batch_id=1/attempt=crashed")
+    upsert_log.write_batch(spark.createDataFrame([("a", 2)], schema), table, 1)
+    struct = spark.createDataFrame([], schema).schema
+    log = upsert_log.read_log(spark, table, struct)
+    assert log.count() == 3
+    merged = {r["k"]: r["v"] for r in upsert_log.read_latest(spark, table, struct, ["k"]).collect()}
+    assert merged == {"a": 2, "b": 1}
+    assert upsert_log.read_log(spark, table, struct, before=1).count() == 2
