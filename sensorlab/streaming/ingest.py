@@ -4,7 +4,8 @@ Weather reports use Spark's own exactly-once file sink: the sink records the
 files of every committed batch in its metadata log, so a batch interrupted and
 replayed after a restart appends its rows once. Class counts are a streaming
 aggregation whose running totals live in the checkpointed state store; each
-batch logs the classes it updated (see :mod:`sensorlab.streaming.upsert_log`).
+batch logs and commits the classes it updated, once
+(see :mod:`sensorlab.streaming.upsert_log`).
 """
 
 from __future__ import annotations
@@ -51,7 +52,12 @@ COUNT_SCHEMA = T.StructType([T.StructField("class", T.StringType()), T.StructFie
 
 
 def stream_class_counts(
-    spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str, files_per_batch: int | None = None
+    spark: SparkSession,
+    source_dir: str,
+    out_dir: str,
+    checkpoint: str,
+    files_per_batch: int | None = None,
+    compact_every: int | None = 50,
 ) -> DataFrame:
     """Maintain rows per activity class as sample files arrive; returns counts and shares."""
     reader = spark.readStream.schema(ACCEL_SAMPLES)
@@ -61,6 +67,8 @@ def stream_class_counts(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         log.write_batch(batch, f"{out_dir}/counts", batch_id)
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            log.compact(spark, f"{out_dir}/counts", COUNT_SCHEMA, batch_id, keys=["class"])
 
     query = (
         counts.writeStream.outputMode("update")

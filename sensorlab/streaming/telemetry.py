@@ -9,8 +9,10 @@ micro-batch into keyed tables built on :mod:`sensorlab.streaming.upsert_log`:
   (highest revision per document wins, whatever the arrival order);
 * an output log per job, whose merge is the job's result.
 
-A batch only writes the keys it changed, and replays of a batch rewrite their
-own folder, so restarts neither lose nor repeat anything.
+A batch only writes the keys it changed and commits them once; a batch replayed
+after a restart finds its commit and adds nothing, so restarts neither lose nor
+repeat anything. Every ``compact_every`` batches the logs are snapshotted, which
+keeps reads bounded on a long-running stream.
 """
 
 from __future__ import annotations
@@ -38,6 +40,14 @@ def telemetry_stream(spark: SparkSession, source_dir: str, files_per_batch: int
     return reader.parquet(source_dir)
 
 
+def compact_if_due(
+    spark: SparkSession, table: str, schema: T.StructType, batch_id: int, every: int | None, merge=None, keys=()
+) -> None:
+    """Snapshot ``table`` after every ``every``-th micro-batch (never when ``every`` is falsy)."""
+    if every and (int(batch_id) + 1) % int(every) == 0:
+        log.compact(spark, table, schema, batch_id, merge, keys)
+
+
 def run_until_caught_up(stream: DataFrame, handler, checkpoint: str) -> StreamingQuery:
     """Process everything available now through ``handler(batch_df, batch_id)``, then stop."""
     query = (
@@ -57,10 +67,11 @@ def _state_path(out_dir: str) -> str:
     return f"{out_dir.rstrip('/')}/state"
 
 
-def merge_state(batch: DataFrame, out_dir: str, batch_id: int) -> DataFrame:
+def merge_state(batch: DataFrame, out_dir: str, batch_id: int, compact_every: int | None = None) -> DataFrame:
     """Log the batch's newest version of each document; returns those versions."""
     newest = latest_revision(batch.select(*WASHER_TELEMETRY.fieldNames()))
     log.write_batch(newest, _state_path(out_dir), batch_id)
+    compact_if_due(batch.sparkSession, _state_path(out_dir), WASHER_TELEMETRY, batch_id, compact_every, latest_revision)
     return newest
 
 
@@ -74,12 +85,17 @@ def current_state(spark: SparkSession, out_dir: str, before: int | None = None)
 
 
 def stream_current_state(
-    spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str, files_per_batch: int | None = None
+    spark: SparkSession,
+    source_dir: str,
+    out_dir: str,
+    checkpoint: str,
+    files_per_batch: int | None = None,
+    compact_every: int | None = 50,
 ) -> DataFrame:
     """Keep the current-state table of ``out_dir`` up to date with the files in ``source_dir``."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        merge_state(batch, out_dir, batch_id)
+        merge_state(batch, out_dir, batch_id, compact_every)
 
     run_until_caught_up(telemetry_stream(spark, source_dir, files_per_batch), handle, checkpoint)
     return current_state(spark, out_dir)
@@ -109,12 +125,12 @@ def _current_of_docs(spark: SparkSession, out_dir: str, docs: DataFrame, before:
     return latest_revision(versions)
 
 
-def hourly_voltage_batch(batch: DataFrame, out_dir: str, batch_id: int) -> None:
+def hourly_voltage_batch(batch: DataFrame, out_dir: str, batch_id: int, compact_every: int | None = None) -> None:
     """Merge a batch and recompute the (machine, hour) groups it touched."""
     spark = batch.sparkSession
     docs = batch.select("doc_id").distinct()
     before = _current_of_docs(spark, out_dir, docs, before=batch_id)
-    newest = merge_state(batch, out_dir, batch_id)
+    newest = merge_state(batch, out_dir, batch_id, compact_every)
     touched = (
         newest.select("device_id", _hour().alias("hour_start"))
         .unionByName(before.select("device_id", _hour().alias("hour_start")))
@@ -144,6 +160,7 @@ def hourly_voltage_batch(batch: DataFrame, out_dir: str, batch_id: int) -> None:
         "avg_voltage",
     )
     log.write_batch(out, f"{out_dir}/hourly", batch_id)
+    compact_if_due(spark, f"{out_dir}/hourly", HOURLY_SCHEMA, batch_id, compact_every, keys=["device_id", "hour_start"])
 
 
 def hourly_voltage(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -153,12 +170,17 @@ def hourly_voltage(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def stream_hourly_voltage(
-    spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str, files_per_batch: int | None = None
+    spark: SparkSession,
+    source_dir: str,
+    out_dir: str,
+    checkpoint: str,
+    files_per_batch: int | None = None,
+    compact_every: int | None = 50,
 ) -> DataFrame:
     """Hourly voltage per machine over event time; late rows and revisions update their hour."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        hourly_voltage_batch(batch, out_dir, batch_id)
+        hourly_voltage_batch(batch, out_dir, batch_id, compact_every)
 
     run_until_caught_up(telemetry_stream(spark, source_dir, files_per_batch), handle, checkpoint)
     return hourly_voltage(spark, out_dir)
@@ -178,7 +200,13 @@ ALERT_SCHEMA = T.StructType(
 )
 
 
-def voltage_alert_batch(batch: DataFrame, out_dir: str, batch_id: int, limit: int = 250) -> None:
+def _latest_version(versions: DataFrame) -> DataFrame:
+    return log.latest_per_key(versions, ["doc_id"], ["rev_n", log.BATCH_COL])
+
+
+def voltage_alert_batch(
+    batch: DataFrame, out_dir: str, batch_id: int, limit: int = 250, compact_every: int | None = None
+) -> None:
     """Log each document's newest version in the batch with its alert state."""
     newest = latest_revision(batch.select(*WASHER_TELEMETRY.fieldNames()))
     out = newest.select(
@@ -190,12 +218,12 @@ def voltage_alert_batch(batch: DataFrame, out_dir: str, batch_id: int, limit: in
         F.coalesce(F.col("voltage") > F.lit(limit), F.lit(False)).alias("alert"),
     )
     log.write_batch(out, f"{out_dir}/alerts", batch_id)
+    compact_if_due(batch.sparkSession, f"{out_dir}/alerts", ALERT_SCHEMA, batch_id, compact_every, _latest_version)
 
 
 def voltage_alerts(spark: SparkSession, out_dir: str) -> DataFrame:
     """Documents whose current version is above the limit."""
-    versions = log.read_log(spark, f"{out_dir}/alerts", ALERT_SCHEMA)
-    current = log.latest_per_key(versions, ["doc_id"], ["rev_n", log.BATCH_COL])
+    current = _latest_version(log.read_log(spark, f"{out_dir}/alerts", ALERT_SCHEMA))
     return current.where(F.col("alert")).select("device_id", "doc_id", "ts", "voltage")
 
 
@@ -206,11 +234,12 @@ def stream_voltage_alerts(
     checkpoint: str,
     limit: int = 250,
     files_per_batch: int | None = None,
+    compact_every: int | None = 50,
 ) -> DataFrame:
     """Alert on documents whose current voltage exceeds ``limit``; corrections clear alerts."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        voltage_alert_batch(batch, out_dir, batch_id, limit)
+        voltage_alert_batch(batch, out_dir, batch_id, limit, compact_every)
 
     run_until_caught_up(telemetry_stream(spark, source_dir, files_per_batch), handle, checkpoint)
     return voltage_alerts(spark, out_dir)
@@ -229,7 +258,9 @@ FEATURE_SCHEMA = T.StructType(
 )
 
 
-def window_feature_batch(batch: DataFrame, out_dir: str, batch_id: int, following: int = 10) -> None:
+def window_feature_batch(
+    batch: DataFrame, out_dir: str, batch_id: int, following: int = 10, compact_every: int | None = None
+) -> None:
     """Merge a batch and recompute the frames it can have changed.
 
     For each machine in the batch, the earliest touched time is the least ``ts``
@@ -241,7 +272,7 @@ def window_feature_batch(batch: DataFrame, out_dir: str, batch_id: int, followin
     spark = batch.sparkSession
     docs = batch.select("doc_id").distinct()
     before = _current_of_docs(spark, out_dir, docs, before=batch_id)
-    newest = merge_state(batch, out_dir, batch_id)
+    newest = merge_state(batch, out_dir, batch_id, compact_every)
     start = (
         newest.select("device_id", "ts")
         .unionByName(before.select("device_id", "ts"))
@@ -274,6 +305,7 @@ def window_feature_batch(batch: DataFrame, out_dir: str, batch_id: int, followin
         complete = complete & F.col(f).isNotNull()
     out = rolled.select("device_id", "doc_id", "ts", *FEATURES, complete.alias("complete"))
     log.write_batch(out, f"{out_dir}/features", batch_id)
+    compact_if_due(spark, f"{out_dir}/features", FEATURE_SCHEMA, batch_id, compact_every, keys=["doc_id"])
 
 
 def window_features(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -283,12 +315,17 @@ def window_features(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def stream_window_features(
-    spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str, files_per_batch: int | None = None
+    spark: SparkSession,
+    source_dir: str,
+    out_dir: str,
+    checkpoint: str,
+    files_per_batch: int | None = None,
+    compact_every: int | None = 50,
 ) -> DataFrame:
     """Per-machine window features kept current as documents (late or revised) stream in."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        window_feature_batch(batch, out_dir, batch_id)
+        window_feature_batch(batch, out_dir, batch_id, compact_every=compact_every)
 
     run_until_caught_up(telemetry_stream(spark, source_dir, files_per_batch), handle, checkpoint)
     return window_features(spark, out_dir)

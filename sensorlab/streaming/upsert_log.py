@@ -10,13 +10,16 @@ are never added twice. Nothing is ever overwritten or deleted.
 
 Readers merge the committed batches: per key, the row of the highest batch wins
 (or the highest value of a version column). Writing only the batch keeps every
-micro-batch O(batch) on any table size.
+micro-batch O(batch) on any table size. :func:`compact` writes the merged rows
+up to a batch as a snapshot (``<table>/snapshot=<n>/attempt=<id>``) and commits
+it; readers then start from the latest snapshot and add only later batches, so
+reads stay bounded however long the stream runs.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -24,14 +27,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 BATCH_COL = "batch_id"
-_COMMIT_SCHEMA = "batch_id long, attempt string"
+_COMMIT_SCHEMA = "batch_id long, attempt string, kind string"
+DELTA, SNAPSHOT = "delta", "snapshot"
 
 
 def _commits_path(table: str) -> str:
     return f"{table.rstrip('/')}/_commits"
 
 
-def committed(spark: SparkSession, table: str) -> dict[int, str]:
+def committed(spark: SparkSession, table: str, kind: str = DELTA) -> dict[int, str]:
     """Committed attempt per batch id (the first committed one if a batch raced itself)."""
     try:
         rows = spark.read.schema(_COMMIT_SCHEMA).json(_commits_path(table)).collect()
@@ -39,10 +43,16 @@ def committed(spark: SparkSession, table: str) -> dict[int, str]:
         return {}
     out: dict[int, str] = {}
     for r in sorted(rows, key=lambda r: (r["batch_id"], r["attempt"])):
-        out.setdefault(int(r["batch_id"]), r["attempt"])
+        if (r["kind"] or DELTA) == kind:
+            out.setdefault(int(r["batch_id"]), r["attempt"])
     return out
 
 
+def _commit(spark: SparkSession, table: str, batch_id: int, attempt: str, kind: str) -> None:
+    record = spark.createDataFrame([(int(batch_id), attempt, kind)], _COMMIT_SCHEMA)
+    record.coalesce(1).write.mode("append").json(_commits_path(table))
+
+
 def write_batch(df: DataFrame, table: str, batch_id: int) -> None:
     """Write one batch's rows and commit them, unless this batch already committed."""
     spark = df.sparkSession
@@ -50,24 +60,36 @@ def write_batch(df: DataFrame, table: str, batch_id: int) -> None:
         return
     attempt = uuid.uuid4().hex
     df.write.mode("errorifexists").parquet(f"{table.rstrip('/')}/{BATCH_COL}={int(batch_id)}/attempt={attempt}")
-    record = spark.createDataFrame([(int(batch_id), attempt)], _COMMIT_SCHEMA)
-    record.coalesce(1).write.mode("append").json(_commits_path(table))
+    _commit(spark, table, batch_id, attempt, DELTA)
 
 
 def read_log(spark: SparkSession, table: str, schema: T.StructType, before: int | None = None) -> DataFrame:
-    """All committed rows with their ``batch_id``; only batches below ``before`` if given."""
+    """Committed rows with their ``batch_id``, from the latest snapshot on; only batches below ``before``.
+
+    A snapshot taken at batch ``s`` stands for every batch up to ``s``; its rows
+    keep the ``batch_id`` they were first written with.
+    """
     full = T.StructType(list(schema.fields) + [T.StructField(BATCH_COL, T.LongType())])
-    done = committed(spark, table)
+    root = table.rstrip("/")
+    snaps = {b: a for b, a in committed(spark, table, SNAPSHOT).items() if before is None or b < int(before)}
+    start = max(snaps) if snaps else -1
+    parts = []
+    if snaps:
+        parts.append(spark.read.schema(full).parquet(f"{root}/snapshot={start}/attempt={snaps[start]}"))
     paths = [
-        f"{table.rstrip('/')}/{BATCH_COL}={b}/attempt={a}"
-        for b, a in sorted(done.items())
-        if before is None or b < int(before)
+        f"{root}/{BATCH_COL}={b}/attempt={a}"
+        for b, a in sorted(committed(spark, table).items())
+        if b > start and (before is None or b < int(before))
     ]
-    if not paths:
+    if paths:
+        read_schema = T.StructType(list(full.fields) + [T.StructField("attempt", T.StringType())])
+        parts.append(spark.read.schema(read_schema).option("basePath", root).parquet(*paths).drop("attempt"))
+    if not parts:
         return spark.createDataFrame([], full)
-    read_schema = T.StructType(list(full.fields) + [T.StructField("attempt", T.StringType())])
-    log = spark.read.schema(read_schema).option("basePath", table).parquet(*paths)
-    return log.drop("attempt")
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
 
 
 def latest_per_key(log: DataFrame, keys: Sequence[str], order: Sequence[str] = (BATCH_COL,)) -> DataFrame:
@@ -85,11 +107,29 @@ def read_latest(spark: SparkSession, table: str, schema: T.StructType, keys: Seq
     return latest_per_key(read_log(spark, table, schema), keys).select(*schema.fieldNames())
 
 
-def compact(spark: SparkSession, table: str, schema: T.StructType, keys: Sequence[str], snapshot: str) -> DataFrame:
-    """Write the merged table as one snapshot folder (which must not exist) and return it."""
-    merged = read_latest(spark, table, schema, keys)
-    merged.write.mode("errorifexists").parquet(snapshot)
-    return spark.read.schema(schema).parquet(snapshot)
+def compact(
+    spark: SparkSession,
+    table: str,
+    schema: T.StructType,
+    upto: int,
+    merge: Callable[[DataFrame], DataFrame] | None = None,
+    keys: Sequence[str] = (),
+) -> None:
+    """Snapshot the merged log up to batch ``upto`` so that readers start there.
+
+    ``merge`` reduces the log (rows with ``batch_id``) to the rows that still
+    matter, keeping ``batch_id``; by default the latest batch per ``keys``. A
+    snapshot already committed for ``upto`` is kept as it is.
+    """
+    if int(upto) in committed(spark, table, SNAPSHOT):
+        return
+    log = read_log(spark, table, schema, before=int(upto) + 1)
+    merged = merge(log) if merge is not None else latest_per_key(log, keys)
+    attempt = uuid.uuid4().hex
+    merged.select(*schema.fieldNames(), BATCH_COL).write.mode("errorifexists").parquet(
+        f"{table.rstrip('/')}/snapshot={int(upto)}/attempt={attempt}"
+    )
+    _commit(spark, table, upto, attempt, SNAPSHOT)
 
 
 def share_of_total(df: DataFrame, count_col: str, name: str = "share") -> DataFrame:

@@ -46,12 +46,12 @@ def _deliver_twice(df, order_col, source):
     yield
 
 
-def _run(spark, df, order_col, job):
+def _run(spark, df, order_col, job, **kw):
     d = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     source, out, ckpt = f"{d}/in", f"{d}/out", f"{d}/ckpt"
     result = None
     for _ in _deliver_twice(df, order_col, source):
-        result = job(spark, source, out, ckpt, 1)
+        result = job(spark, source, out, ckpt, 1, **kw)
     return result
 
 
@@ -62,17 +62,17 @@ def _same(a, b):
 
 
 def test_stream_current_state_equals_batch(spark, odd):
-    got = _run(spark, washer_telemetry(spark, odd), "received_at", telemetry.stream_current_state)
+    got = _run(spark, washer_telemetry(spark, odd), "received_at", telemetry.stream_current_state, compact_every=2)
     assert _same(got, batch.current_readings(spark, odd))
 
 
 def test_stream_window_features_equals_batch(spark, odd):
-    got = _run(spark, washer_telemetry(spark, odd), "received_at", telemetry.stream_window_features)
+    got = _run(spark, washer_telemetry(spark, odd), "received_at", telemetry.stream_window_features, compact_every=4)
     assert _same(got, batch.window_feature_rows(spark, odd))
 
 
 def test_stream_hourly_voltage_equals_batch(spark, odd):
-    got = _run(spark, washer_telemetry(spark, odd), "received_at", telemetry.stream_hourly_voltage)
+    got = _run(spark, washer_telemetry(spark, odd), "received_at", telemetry.stream_hourly_voltage, compact_every=3)
     cur = batch.current_readings(spark, odd).where("voltage IS NOT NULL")
     hour = (F.floor(F.col("ts") / 3600000) * 3600000).cast("long").alias("hour_start")
     want = cur.groupBy("device_id", hour).agg(
@@ -96,7 +96,7 @@ def test_stream_alerts_follow_corrections(spark):
 
 
 def test_stream_class_counts_counts_each_row_once(spark, odd):
-    got = _run(spark, accel_samples(spark, odd), "seq", ingest.stream_class_counts)
+    got = _run(spark, accel_samples(spark, odd), "seq", ingest.stream_class_counts, compact_every=2)
     want = accel_samples(spark, odd).groupBy("class").agg(F.count(F.lit(1)).alias("n_rows"))
     assert _same(got.select("class", "n_rows"), want)
     assert abs(sum(r["share"] for r in got.collect()) - 1.0) < 1e-9
