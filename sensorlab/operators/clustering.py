@@ -43,6 +43,28 @@ def point_weights(df: DataFrame, cols: Sequence[str], extra: Sequence[str] = ())
     return df.groupBy(*cols, *extra).agg(F.count(F.lit(1)).cast("double").alias(WEIGHT))
 
 
+ROWS_PER_PARTITION = 10_000
+
+
+def fit_input(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Weighted distinct points, assembled and persisted, in partitions sized to their number.
+
+    Iterative fits run one small job per iteration; with a few hundred thousand
+    distinct points, many near-empty partitions cost more in task overhead than
+    the arithmetic. The partition count follows the row count (about
+    ``ROWS_PER_PARTITION`` rows each, at most twice the cluster's parallelism).
+    """
+    weighted = point_weights(df, cols).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        cap = 2 * df.sparkSession.sparkContext.defaultParallelism
+        parts = max(1, min(cap, -(-weighted.count() // ROWS_PER_PARTITION)))
+        data = assemble(weighted.repartition(parts), cols).persist(StorageLevel.MEMORY_AND_DISK)
+        data.count()
+    finally:
+        weighted.unpersist()
+    return data
+
+
 def kmeans_fit(
     df: DataFrame,
     features: str = "features",
@@ -89,21 +111,24 @@ def silhouette(
     if len(stats) < 2:
         return None
     pred = F.col(prediction)
-    own_n, a, others = None, None, []
-    for r in stats:
+    dists, own_n, a, others = [], None, None, []
+    for i, r in enumerate(stats):
         n = float(r["n"])
-        dot = reduce(lambda p, q: p + q, [v * F.lit(float(r[f"y{i}"]) / n) for i, v in enumerate(x)])
-        dist = sq + F.lit(float(r["s"]) / n) - F.lit(2.0) * dot
+        dot = reduce(lambda p, q: p + q, [v * F.lit(float(r[f"y{j}"]) / n) for j, v in enumerate(x)])
+        dists.append((sq + F.lit(float(r["s"]) / n) - F.lit(2.0) * dot).alias(f"_d{i}"))
         mine = pred.eqNullSafe(F.lit(r[prediction]))
         # Within the own cluster the point itself (distance 0) is not one of "the others".
-        within = dist * F.lit(n / max(n - 1.0, 1.0))
+        within = F.col(f"_d{i}") * F.lit(n / max(n - 1.0, 1.0))
         own_n = F.when(mine, F.lit(n)) if own_n is None else own_n.when(mine, F.lit(n))
         a = F.when(mine, within) if a is None else a.when(mine, within)
-        others.append(F.when(~mine, dist))
-    b = F.least(*others)
-    top = F.greatest(a, b)
-    score = F.when((own_n <= 1.0) | (top <= 0.0), F.lit(0.0)).otherwise((b - a) / top)
-    row = df.agg((F.sum(w * score) / F.sum(w)).alias("s")).first()
+        others.append(F.when(~mine, F.col(f"_d{i}")))
+    # Distances to every cluster are computed once per row, then combined.
+    per_row = df.select(w.alias("_w"), pred.alias(prediction), *dists).select(
+        "_w", own_n.alias("_own"), a.alias("_a"), F.least(*others).alias("_b")
+    )
+    top = F.greatest("_a", "_b")
+    score = F.when((F.col("_own") <= 1.0) | (top <= 0.0), F.lit(0.0)).otherwise((F.col("_b") - F.col("_a")) / top)
+    row = per_row.agg((F.sum(F.col("_w") * score) / F.sum("_w")).alias("s")).first()
     return None if row["s"] is None else float(row["s"])
 
 
@@ -130,7 +155,7 @@ def kmeans_assign(
     df: DataFrame, cols: Sequence[str], k: int = 14, seed: int = 1, max_iter: int = 20, tol: float = 1e-4
 ) -> tuple[DataFrame, KMeansModel]:
     """Fit weighted k-means on the distinct points of ``cols``; add ``cluster`` (int) to every row."""
-    distinct = assemble(point_weights(df, cols), cols).persist(StorageLevel.MEMORY_AND_DISK)
+    distinct = fit_input(df, cols)
     try:
         model = kmeans_fit(distinct, "features", k, seed, max_iter, tol, WEIGHT)
     finally:
@@ -148,7 +173,7 @@ def kmeans_sweep(
     tol: float = 1e-4,
 ) -> list[tuple[int, float, float | None]]:
     """(k, cost, silhouette) for each k, all fitted on one cached copy of the weighted points."""
-    data = assemble(point_weights(df, cols), cols).persist(StorageLevel.MEMORY_AND_DISK)
+    data = fit_input(df, cols)
     try:
         rows = []
         for k in ks:
@@ -165,7 +190,7 @@ def gaussian_mixture_fit(
     df: DataFrame, cols: Sequence[str], k: int = 14, seed: int = 1, max_iter: int = 100, tol: float = 0.01
 ) -> GaussianMixtureModel:
     """Fit a full-covariance Gaussian mixture on the weighted distinct points of ``cols``."""
-    distinct = assemble(point_weights(df, cols), cols).persist(StorageLevel.MEMORY_AND_DISK)
+    distinct = fit_input(df, cols)
     try:
         gm = GaussianMixture(
             k=k,
