@@ -83,16 +83,17 @@ def l1_normalized(cols: Sequence[str]) -> list[Column]:
 def min_max_scale(df: DataFrame, cols: Sequence[str], output: str = "features_minmax") -> DataFrame:
     """Scale each column to [0, 1] by its least and greatest value; a constant column gives 0.5.
 
-    The extremes come from one aggregation read through scalar subqueries.
+    All extremes come from one aggregation, read as a single scalar subquery.
     """
     ext = df.agg(
-        *[F.min(F.col(c).cast("double")).alias(f"lo_{c}") for c in cols],
-        *[F.max(F.col(c).cast("double")).alias(f"hi_{c}") for c in cols],
-    )
+        F.struct(
+            *[F.min(F.col(c).cast("double")).alias(f"lo_{c}") for c in cols],
+            *[F.max(F.col(c).cast("double")).alias(f"hi_{c}") for c in cols],
+        ).alias("e")
+    ).scalar()
     scaled = []
     for c in cols:
-        lo = ext.select(f"lo_{c}").scalar()
-        hi = ext.select(f"hi_{c}").scalar()
+        lo, hi = ext[f"lo_{c}"], ext[f"hi_{c}"]
         v = F.col(c).cast("double")
         scaled.append(F.when(hi == lo, F.lit(0.5)).otherwise((v - lo) / (hi - lo)))
     return df.withColumn(output, F.array(*scaled))
