@@ -35,19 +35,23 @@ def _commits_path(table: str) -> str:
     return f"{table.rstrip('/')}/_commits"
 
 
-def committed(spark: SparkSession, table: str, kind: str = DELTA) -> dict[int, str]:
-    """Committed attempt per batch id (the first committed one if a batch raced itself)."""
+def commit_records(spark: SparkSession, table: str) -> dict[str, dict[int, str]]:
+    """Committed attempts by kind and batch id (the first committed one if a batch raced itself)."""
     try:
         rows = spark.read.schema(_COMMIT_SCHEMA).json(_commits_path(table)).collect()
     except AnalysisException:
-        return {}
-    out: dict[int, str] = {}
+        rows = []
+    out: dict[str, dict[int, str]] = {DELTA: {}, SNAPSHOT: {}}
     for r in sorted(rows, key=lambda r: (r["batch_id"], r["attempt"])):
-        if (r["kind"] or DELTA) == kind:
-            out.setdefault(int(r["batch_id"]), r["attempt"])
+        out.setdefault(r["kind"] or DELTA, {}).setdefault(int(r["batch_id"]), r["attempt"])
     return out
 
 
+def committed(spark: SparkSession, table: str, kind: str = DELTA) -> dict[int, str]:
+    """Committed attempt per batch id for one kind of record."""
+    return commit_records(spark, table)[kind]
+
+
 def _commit(spark: SparkSession, table: str, batch_id: int, attempt: str, kind: str) -> None:
     record = spark.createDataFrame([(int(batch_id), attempt, kind)], _COMMIT_SCHEMA)
     record.coalesce(1).write.mode("append").json(_commits_path(table))
@@ -71,14 +75,15 @@ def read_log(spark: SparkSession, table: str, schema: T.StructType, before: int
     """
     full = T.StructType(list(schema.fields) + [T.StructField(BATCH_COL, T.LongType())])
     root = table.rstrip("/")
-    snaps = {b: a for b, a in committed(spark, table, SNAPSHOT).items() if before is None or b < int(before)}
+    records = commit_records(spark, table)
+    snaps = {b: a for b, a in records[SNAPSHOT].items() if before is None or b < int(before)}
     start = max(snaps) if snaps else -1
     parts = []
     if snaps:
         parts.append(spark.read.schema(full).parquet(f"{root}/snapshot={start}/attempt={snaps[start]}"))
     paths = [
         f"{root}/{BATCH_COL}={b}/attempt={a}"
-        for b, a in sorted(committed(spark, table).items())
+        for b, a in sorted(records[DELTA].items())
         if b > start and (before is None or b < int(before))
     ]
     if paths:
