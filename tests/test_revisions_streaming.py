@@ -14,6 +14,7 @@ from sensorlab.streaming import ingest, telemetry
 
 
 def _doc(doc, rev, volt, ts=1):
+    # A made-up telemetry document for the tests.
     return (doc, rev, "wm-1", ts, None, volt, None, None, None, None, None, None)
 
 
