@@ -2,7 +2,7 @@
 
 Each micro-batch writes its rows to a fresh folder
 ``<table>/batch_id=<n>/attempt=<id>`` and then appends one commit record
-``(batch_id, attempt)`` to ``<table>/_commits``. Readers use only committed
+``(batch_id, attempt)`` to ``<table>/_commits/epoch=<n div 1000>``. Readers use only committed
 attempts, so a batch that failed half-way leaves nothing visible. Structured
 Streaming replays an unfinished batch with the same id and the same input after
 a restart; if that batch had already committed, the replay is skipped, so rows
@@ -12,8 +12,9 @@ Readers merge the committed batches: per key, the row of the highest batch wins
 (or the highest value of a version column). Writing only the batch keeps every
 micro-batch O(batch) on any table size. :func:`compact` writes the merged rows
 up to a batch as a snapshot (``<table>/snapshot=<n>/attempt=<id>``) and commits
-it; readers then start from the latest snapshot and add only later batches, so
-reads stay bounded however long the stream runs.
+it in ``<table>/_snapshots``; readers then start from the latest snapshot and
+add only later batches (reading only the commit epochs after it), so reads stay
+bounded however long the stream runs.
 """
 
 from __future__ import annotations
@@ -27,44 +28,62 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 BATCH_COL = "batch_id"
-_COMMIT_SCHEMA = "batch_id long, attempt string, kind string"
-DELTA, SNAPSHOT = "delta", "snapshot"
+_COMMIT_SCHEMA = "batch_id long, attempt string"
+EPOCH = 1000
 
 
 def _commits_path(table: str) -> str:
     return f"{table.rstrip('/')}/_commits"
 
 
-def commit_records(spark: SparkSession, table: str) -> dict[str, dict[int, str]]:
-    """Committed attempts by kind and batch id (the first committed one if a batch raced itself)."""
-    try:
-        rows = spark.read.schema(_COMMIT_SCHEMA).json(_commits_path(table)).collect()
-    except AnalysisException:
-        rows = []
-    out: dict[str, dict[int, str]] = {DELTA: {}, SNAPSHOT: {}}
+def _snapshots_path(table: str) -> str:
+    return f"{table.rstrip('/')}/_snapshots"
+
+
+def _first_attempts(rows) -> dict[int, str]:
+    out: dict[int, str] = {}
     for r in sorted(rows, key=lambda r: (r["batch_id"], r["attempt"])):
-        out.setdefault(r["kind"] or DELTA, {}).setdefault(int(r["batch_id"]), r["attempt"])
+        out.setdefault(int(r["batch_id"]), r["attempt"])
     return out
 
 
-def committed(spark: SparkSession, table: str, kind: str = DELTA) -> dict[int, str]:
-    """Committed attempt per batch id for one kind of record."""
-    return commit_records(spark, table)[kind]
+def committed(spark: SparkSession, table: str, since: int = 0) -> dict[int, str]:
+    """Committed attempt per batch id from batch ``since`` on (first commit wins if a batch raced itself).
+
+    Only the commit epochs that can hold those batches are read.
+    """
+    try:
+        records = spark.read.schema(_COMMIT_SCHEMA).option("basePath", _commits_path(table)).json(_commits_path(table))
+        rows = records.where(
+            (F.col("epoch") >= F.lit(int(since) // EPOCH)) & (F.col("batch_id") >= F.lit(int(since)))
+        ).collect()
+    except AnalysisException:
+        return {}
+    return _first_attempts(rows)
+
+
+def snapshots(spark: SparkSession, table: str) -> dict[int, str]:
+    """Committed snapshot attempt per batch id."""
+    try:
+        rows = spark.read.schema(_COMMIT_SCHEMA).json(_snapshots_path(table)).collect()
+    except AnalysisException:
+        return {}
+    return _first_attempts(rows)
 
 
-def _commit(spark: SparkSession, table: str, batch_id: int, attempt: str, kind: str) -> None:
-    record = spark.createDataFrame([(int(batch_id), attempt, kind)], _COMMIT_SCHEMA)
-    record.coalesce(1).write.mode("append").json(_commits_path(table))
+def _commit(spark: SparkSession, path: str, batch_id: int, attempt: str) -> None:
+    record = spark.createDataFrame([(int(batch_id), attempt)], _COMMIT_SCHEMA)
+    record.coalesce(1).write.mode("append").json(path)
 
 
 def write_batch(df: DataFrame, table: str, batch_id: int) -> None:
     """Write one batch's rows and commit them, unless this batch already committed."""
     spark = df.sparkSession
-    if int(batch_id) in committed(spark, table):
+    if int(batch_id) in committed(spark, table, since=int(batch_id)):
         return
     attempt = uuid.uuid4().hex
     df.write.mode("errorifexists").parquet(f"{table.rstrip('/')}/{BATCH_COL}={int(batch_id)}/attempt={attempt}")
-    _commit(spark, table, batch_id, attempt, DELTA)
+    _commit(spark, f"{_commits_path(table)}/epoch={int(batch_id) // EPOCH}", batch_id, attempt)
 
 
 def read_log(spark: SparkSession, table: str, schema: T.StructType, before: int | None = None) -> DataFrame:
@@ -75,15 +94,14 @@ def read_log(spark: SparkSession, table: str, schema: T.StructType, before: int
     """
     full = T.StructType(list(schema.fields) + [T.StructField(BATCH_COL, T.LongType())])
     root = table.rstrip("/")
-    records = commit_records(spark, table)
-    snaps = {b: a for b, a in records[SNAPSHOT].items() if before is None or b < int(before)}
+    snaps = {b: a for b, a in snapshots(spark, table).items() if before is None or b < int(before)}
     start = max(snaps) if snaps else -1
     parts = []
     if snaps:
         parts.append(spark.read.schema(full).parquet(f"{root}/snapshot={start}/attempt={snaps[start]}"))
     paths = [
         f"{root}/{BATCH_COL}={b}/attempt={a}"
-        for b, a in sorted(records[DELTA].items())
+        for b, a in sorted(committed(spark, table, since=start + 1).items())
         if b > start and (before is None or b < int(before))
     ]
     if paths:
@@ -126,7 +144,7 @@ def compact(
     matter, keeping ``batch_id``; by default the latest batch per ``keys``. A
     snapshot already committed for ``upto`` is kept as it is.
     """
-    if int(upto) in committed(spark, table, SNAPSHOT):
+    if int(upto) in snapshots(spark, table):
         return
     log = read_log(spark, table, schema, before=int(upto) + 1)
     merged = merge(log) if merge is not None else latest_per_key(log, keys)
@@ -134,7 +152,7 @@ def compact(
     merged.select(*schema.fieldNames(), BATCH_COL).write.mode("errorifexists").parquet(
         f"{table.rstrip('/')}/snapshot={int(upto)}/attempt={attempt}"
     )
-    _commit(spark, table, upto, attempt, SNAPSHOT)
+    _commit(spark, _snapshots_path(table), upto, attempt)
 
 
 def share_of_total(df: DataFrame, count_col: str, name: str = "share") -> DataFrame:

@@ -126,3 +126,25 @@ def test_batch_log_replay_and_uncommitted_attempts(spark):
     merged = {r["k"]: r["v"] for r in upsert_log.read_latest(spark, table, struct, ["k"]).collect()}
     assert merged == {"a": 2, "b": 1}
     assert upsert_log.read_log(spark, table, struct, before=1).count() == 2
+
+
+def test_batch_log_across_epochs_and_snapshots(spark):
+    from sensorlab.streaming import upsert_log
+
+    d = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    table = f"{d}/log"
+    schema = "k string, v long"
+    struct = spark.createDataFrame([], schema).schema
+    for b, rows in [(998, [("a", 1), ("b", 1)]), (999, [("a", 2)]), (1000, [("c", 3)]), (1001, [("b", 4)])]:
+        upsert_log.write_batch(spark.createDataFrame(rows, schema), table, b)
+        if b == 999:
+            upsert_log.compact(spark, table, struct, b, keys=["k"])
+    assert sorted(upsert_log.committed(spark, table, since=1000)) == [1000, 1001]
+    assert sorted(upsert_log.snapshots(spark, table)) == [999]
+    merged = {r["k"]: r["v"] for r in upsert_log.read_latest(spark, table, struct, ["k"]).collect()}
+    assert merged == {"a": 2, "b": 4, "c": 3}
+    # Reading as of before the snapshot ignores it and uses the batches.
+    early = upsert_log.read_log(spark, table, struct, before=999)
+    assert sorted((r["k"], r["v"]) for r in early.collect()) == [("a", 1), ("b", 1)]
+    # After the snapshot only the snapshot rows and later batches are read.
+    assert upsert_log.read_log(spark, table, struct).count() == 2 + 2
