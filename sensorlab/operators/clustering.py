@@ -46,18 +46,24 @@ def point_weights(df: DataFrame, cols: Sequence[str], extra: Sequence[str] = ())
 ROWS_PER_PARTITION = 10_000
 
 
-def fit_input(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+SINGLE_TASK_ROWS = 1_000_000
+
+
+def fit_input(df: DataFrame, cols: Sequence[str], single_task_rows: int = SINGLE_TASK_ROWS) -> DataFrame:
     """Weighted distinct points, assembled and persisted, in partitions sized to their number.
 
-    Iterative fits run one small job per iteration; with a few hundred thousand
-    distinct points, many near-empty partitions cost more in task overhead than
-    the arithmetic. The partition count follows the row count (about
-    ``ROWS_PER_PARTITION`` rows each, at most twice the cluster's parallelism).
+    Up to ``single_task_rows`` distinct points go into one partition: an
+    iteration over them is milliseconds of arithmetic, and the k-means|| start
+    (which samples per partition) then no longer depends on how the cluster split
+    the input, so a seeded fit gives the same model on any layout. Larger inputs
+    get about ``ROWS_PER_PARTITION`` rows per partition, at most twice the
+    cluster's parallelism.
     """
     weighted = point_weights(df, cols).persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        n = weighted.count()
         cap = 2 * df.sparkSession.sparkContext.defaultParallelism
-        parts = max(1, min(cap, -(-weighted.count() // ROWS_PER_PARTITION)))
+        parts = 1 if n <= single_task_rows else max(1, min(cap, -(-n // ROWS_PER_PARTITION)))
         data = assemble(weighted.repartition(parts), cols).persist(StorageLevel.MEMORY_AND_DISK)
         data.count()
     finally:
@@ -172,8 +178,11 @@ def kmeans_sweep(
     max_iter: int = 20,
     tol: float = 1e-4,
 ) -> list[tuple[int, float, float | None]]:
-    """(k, cost, silhouette) for each k, all fitted on one cached copy of the weighted points."""
-    data = fit_input(df, cols)
+    """(k, cost, silhouette) for each k, all fitted on one cached copy of the weighted points.
+
+    Many fits in a row: the points are spread over several partitions for speed.
+    """
+    data = fit_input(df, cols, single_task_rows=0)
     try:
         rows = []
         for k in ks:
