@@ -31,15 +31,10 @@ def test_clean_number_cases(spark):
         ("VRB", "", None),
     ]
     df = spark.createDataFrame([(c[0], c[1]) for c in cases], "v string, flags string")
-    got = [
-        df.where(F.col("flags") == f).select(clean_number("v", f).alias("n")).collect()
-        for f in sorted({c[1] for c in cases})
-    ]
     flat = {}
     for f in sorted({c[1] for c in cases}):
         for r in df.where(F.col("flags") == f).select("v", clean_number("v", f).alias("n")).collect():
             flat[(r["v"], f)] = r["n"]
-    assert got
     for v, f, want in cases:
         assert flat[(v, f)] == want, (v, f, flat[(v, f)])
 
