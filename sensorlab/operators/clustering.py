@@ -91,6 +91,18 @@ def _weight(weight: str | None) -> Column:
     return F.col(weight).cast("double") if weight else F.lit(1.0)
 
 
+def _cluster_stats(df: DataFrame, cols: Sequence[str], prediction: str, weight: str | None) -> list:
+    """Per cluster: weighted count ``n``, squared-norm sum ``s`` and vector sums ``y<i>`` (k rows)."""
+    w = _weight(weight)
+    x = [F.col(c).cast("double") for c in cols]
+    sq = reduce(lambda p, q: p + q, [v * v for v in x])
+    return (
+        df.groupBy(prediction)
+        .agg(F.sum(w).alias("n"), F.sum(w * sq).alias("s"), *[F.sum(w * v).alias(f"y{i}") for i, v in enumerate(x)])
+        .collect()
+    )
+
+
 def silhouette(
     df: DataFrame, cols: Sequence[str], prediction: str = "cluster", weight: str | None = None
 ) -> float | None:
@@ -102,20 +114,25 @@ def silhouette(
     another cluster. A point alone in its cluster scores 0, as does one with
     ``a = b = 0``.
     """
+    return silhouette_and_cost(df, cols, prediction, weight)[0]
+
+
+def silhouette_and_cost(
+    df: DataFrame, cols: Sequence[str], prediction: str = "cluster", weight: str | None = None
+) -> tuple[float | None, float]:
+    """The mean silhouette (as :func:`silhouette`) and the clustering cost, from one set of cluster sums.
+
+    The cost is the sum over points of the squared distance to their own
+    cluster's mean, ``S - |Y|^2 / N`` per cluster.
+    """
+    stats = _cluster_stats(df, cols, prediction, weight)
+    dims = range(len(cols))
+    cost = float(sum(r["s"] - sum(r[f"y{i}"] ** 2 for i in dims) / r["n"] for r in stats if r["n"]))
+    if len(stats) < 2:
+        return None, cost
     w = _weight(weight)
     x = [F.col(c).cast("double") for c in cols]
     sq = reduce(lambda p, q: p + q, [v * v for v in x])
-    stats = (
-        df.groupBy(prediction)
-        .agg(
-            F.sum(w).alias("n"),
-            F.sum(w * sq).alias("s"),
-            *[F.sum(w * v).alias(f"y{i}") for i, v in enumerate(x)],
-        )
-        .collect()
-    )
-    if len(stats) < 2:
-        return None
     pred = F.col(prediction)
     dists, own_n, a, others = [], None, None, []
     for i, r in enumerate(stats):
@@ -135,7 +152,7 @@ def silhouette(
     top = F.greatest("_a", "_b")
     score = F.when((F.col("_own") <= 1.0) | (top <= 0.0), F.lit(0.0)).otherwise((F.col("_b") - F.col("_a")) / top)
     row = per_row.agg((F.sum(F.col("_w") * score) / F.sum("_w")).alias("s")).first()
-    return None if row["s"] is None else float(row["s"])
+    return (None if row["s"] is None else float(row["s"])), cost
 
 
 def clustering_cost(
@@ -187,9 +204,8 @@ def kmeans_sweep(
         rows = []
         for k in ks:
             model = kmeans_fit(data, "features", k, seed, max_iter, tol, WEIGHT)
-            scored = model.transform(data)
-            cost = clustering_cost(scored, cols, "cluster", WEIGHT).first()["cost"]
-            rows.append((int(k), float(cost), silhouette(scored, cols, "cluster", WEIGHT)))
+            score, cost = silhouette_and_cost(model.transform(data), cols, "cluster", WEIGHT)
+            rows.append((int(k), cost, score))
         return rows
     finally:
         data.unpersist()

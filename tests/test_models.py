@@ -75,6 +75,8 @@ def test_silhouette_agrees_with_spark_evaluator(spark):
 def test_clustering_cost_formula(spark):
     df = spark.createDataFrame([(0.0, 0.0, 0), (2.0, 0.0, 0), (10.0, 10.0, 1)], "x double, y double, cluster int")
     assert clustering.clustering_cost(df, ["x", "y"]).first()["cost"] == pytest.approx(2.0)
+    score, cost = clustering.silhouette_and_cost(df, ["x", "y"])
+    assert cost == pytest.approx(2.0) and score == pytest.approx(clustering.silhouette(df, ["x", "y"]))
 
 
 def test_gaussian_mixture_probabilities(spark):
