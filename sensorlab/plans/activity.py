@@ -60,32 +60,28 @@ def activity_recording_quality(spark: SparkSession, base_dir: str) -> DataFrame:
 
     One row per ``source``: its class (and how many classes it carries), rows,
     distinct sample indexes, rows that repeat an earlier ``(source, seq)``, rows
-    that lost all three axes and rows that lost only some. Distinct sample
-    indexes are counted by a first aggregation keyed by ``(source, seq)``, so a
-    long recording is spread over many tasks before its per-file totals.
+    that lost all three axes and rows that lost only some. One scan: a first
+    aggregation keyed by ``(source, seq)`` spreads a long recording over many
+    tasks, and the per-file totals add up its one row per sample.
     """
     accel = accel_samples(spark, base_dir)
     missing = sum((F.col(a).isNull().cast("int") for a in AXES), F.lit(0))
+    # Rows equal in (source, seq) are copies, so each sample carries one class.
     per_sample = accel.groupBy("source", "seq").agg(
         F.count(F.lit(1)).alias("_n"),
         F.max("class").alias("_class"),
-        F.count_distinct("class").alias("_k"),
         F.sum(F.when(missing == 3, 1).otherwise(0)).alias("_drop"),
         F.sum(F.when((missing > 0) & (missing < 3), 1).otherwise(0)).alias("_part"),
     )
-    classes = accel.groupBy("source").agg(
-        F.max("class").alias("class"), F.count_distinct("class").cast("bigint").alias("n_classes")
-    )
-    per_file = per_sample.groupBy("source").agg(
+    return per_sample.groupBy("source").agg(
+        F.max("_class").alias("class"),
+        F.count_distinct("_class").cast("bigint").alias("n_classes"),
         F.sum("_n").cast("bigint").alias("n_rows"),
         F.count(F.lit(1)).cast("bigint").alias("n_samples"),
         F.sum(F.col("_n") - 1).cast("bigint").alias("n_repeated"),
         F.sum("_drop").cast("bigint").alias("n_dropout"),
         F.sum("_part").cast("bigint").alias("n_partial"),
     )
-    return per_file.join(classes, "source").select(
-        "source", "class", "n_classes", "n_rows", "n_samples", "n_repeated", "n_dropout", "n_partial"
-    )
 
 
 # -- filters -----------------------------------------------------------------
