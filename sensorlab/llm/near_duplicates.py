@@ -49,7 +49,8 @@ _SIGNATURE = "id long, n_shingles long, set_a long, set_b long, signature binary
 def _signature(shingles: np.ndarray) -> bytes:
     """16 bits of the smallest value of each hash function over the set."""
     low = shingles.astype(np.uint32)
-    least = np.fromiter(((low * a).min() for a in _FACTORS), np.uint32, HASHES)
+    parts = range(0, len(low), 4096)  # all hash functions at once, over a part of the set that fits a CPU cache
+    least = np.min([np.multiply.outer(_FACTORS, low[k : k + 4096]).min(axis=1) for k in parts], axis=0)
     return (least * np.uint32(0x9E3779B1) >> np.uint32(16)).astype(">u2").tobytes()
 
 
