@@ -14,6 +14,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def filter_equals(df: DataFrame, col: str, value: Any) -> DataFrame:
@@ -115,11 +116,11 @@ def map_callable(df: DataFrame, fn: Callable[..., Any], cols: Sequence[str], sch
     a tuple result becomes one column per field. The function runs in
     Arrow-batched Python workers.
     """
-    fields = [f.strip() for f in schema.split(",")]
+    fields = T.StructType.fromDDL(schema)
     if len(fields) == 1:
-        mapper = F.udf(fn, fields[0].split()[1], useArrow=True)
-        return df.select(mapper(*[F.col(c) for c in cols]).alias(fields[0].split()[0]))
-    mapper = F.udf(lambda *v: tuple(fn(*v)), f"struct<{','.join(f.replace(' ', ':', 1) for f in fields)}>", useArrow=True)
+        mapper = F.udf(fn, fields[0].dataType, useArrow=True)
+        return df.select(mapper(*[F.col(c) for c in cols]).alias(fields[0].name))
+    mapper = F.udf(lambda *v: tuple(fn(*v)), fields, useArrow=True)
     return df.select(mapper(*[F.col(c) for c in cols]).alias("_m")).select("_m.*")
 
 

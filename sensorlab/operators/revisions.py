@@ -3,9 +3,8 @@
 A replicated document store delivers every version of a document, sometimes
 twice, sometimes out of order. Revision ids look like ``<n>-<hash>``; the version
 with the greatest integer ``n`` is current. Reducing to current documents is a
-single aggregation keyed by document id: each task keeps the best version it has
-seen (map-side), so the shuffle carries at most one row per document per task,
-and arrival order never matters. The same reduction merges new batches into an
+single aggregation keyed by document id, with one shuffle and one sort, and
+arrival order never matters. The same reduction merges new batches into an
 existing state table, which makes the merge idempotent.
 """
 
@@ -26,12 +25,14 @@ def latest_revision(df: DataFrame, key: str = "doc_id", rev: str = "rev") -> Dat
 
     Rows tied on the revision number are identical copies, so which copy wins does
     not matter; ties on the number alone fall back to the full revision id and
-    then to the other columns, keeping the choice deterministic.
+    then to the other columns, keeping the choice deterministic. Rows are dealt by
+    key first: few documents repeat, so combining before the shuffle would sort
+    the whole table once more for little.
     """
     cols = df.columns
     others = [c for c in cols if c != key]
     best = F.max(F.struct(revision_number(rev).alias("_rn"), *[F.col(c) for c in others]))
-    return df.groupBy(key).agg(best.alias("_best")).select(
+    return df.repartition(key).groupBy(key).agg(best.alias("_best")).select(
         key, *[F.col(f"_best.{c}").alias(c) for c in others]
     ).select(*cols)
 

@@ -226,12 +226,12 @@ def activity_gaussian_mixture(spark: SparkSession, base_dir: str, k: int = 14, s
 # -- classification ----------------------------------------------------------
 
 
-def _score_classes(spark: SparkSession, pts: DataFrame, estimator, seed: int) -> DataFrame:
+def _score_classes(spark: SparkSession, pts: DataFrame, estimator, seed: int, compress: bool = True) -> DataFrame:
     marked = sampling.split_column(pts, seed, SAMPLE_KEY, (0.8, 0.2), ("train", "test"), "_part")
     train = marked.where(F.col("_part") == "train")
     test = marked.where(F.col("_part") == "test")
     n_rows = pts.count()
-    score, _ = fit_and_score_classifier(train, test, AXES, estimator, "class", index_labels=True, compress=True)
+    score, _ = fit_and_score_classifier(train, test, AXES, estimator, "class", index_labels=True, compress=compress)
     return one_row(spark, SCORE_SCHEMA, (n_rows, score.n_train, score.n_test, score.accuracy, score.majority_rate))
 
 
@@ -252,14 +252,14 @@ def activity_logistic_unpenalized(spark: SparkSession, base_dir: str, seed: int
 def activity_forest_classifier(spark: SparkSession, base_dir: str, seed: int = 42, trees: int = 30) -> DataFrame:
     """A 30-tree random forest of the class on x, y, z; test accuracy."""
     est = classifier("forest", seed=seed, num_trees=trees, max_depth=5)
-    return _score_classes(spark, points(accel_samples(spark, base_dir)), est, seed)
+    return _score_classes(spark, points(accel_samples(spark, base_dir)), est, seed, compress=False)
 
 
 def activity_balanced_forest(spark: SparkSession, base_dir: str, seed: int = 42, trees: int = 30) -> DataFrame:
     """Undersample every class, then split, fit and score the 30-tree forest in one job."""
-    balanced = points(balanced_samples(spark, base_dir, seed))
+    balanced = land_table(points(balanced_samples(spark, base_dir, seed)), "balanced_points")
     est = classifier("forest", seed=seed, num_trees=trees, max_depth=5)
-    return _score_classes(spark, balanced, est, seed + 1)
+    return _score_classes(spark, balanced, est, seed + 1, compress=False)
 
 
 # -- reference SQL (DuckDB, over a view named accel_samples) --------------------

@@ -11,9 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlab.operators import distributions, features, relational, sampling, windows
-from sensorlab.operators.revisions import latest_revision
+from sensorlab.operators.revisions import latest_revision, revision_number
 from sensorlab.plans.common import land_table
-from sensorlab.sources.tables import washer_telemetry
+from sensorlab.session import new_location
+from sensorlab.sources.tables import WASHER_TELEMETRY, washer_telemetry
+from sensorlab.streaming import upsert_log
 
 CHANNELS = ["temperature", "voltage", "flowrate", "frequency", "hardness", "speed"]
 FEATURES = [f"{kind}_{c}" for c in CHANNELS for kind in ("min", "max")]
@@ -35,8 +37,25 @@ def current_readings(spark: SparkSession, base_dir: str, cols: list[str] | None
 
 
 def telemetry_current_revisions(spark: SparkSession, base_dir: str, path: str | None = None) -> DataFrame:
-    """Write and return the current-state table: one row per document, highest revision."""
-    return land_table(current_readings(spark, base_dir), "telemetry_current", path)
+    """Merge the delivered documents into the current-state table and return it.
+
+    The table at ``path`` (a fresh one by default) has one row per document, its highest
+    revision. Only documents that are new or have a higher revision than the table are
+    written, as one more committed batch; running again adds nothing, and a run that
+    stopped half-way leaves nothing that readers see.
+    """
+    table = path or new_location(spark, "tables", "telemetry_current")
+    batches = upsert_log.committed(spark, table)
+    cols = WASHER_TELEMETRY.fieldNames()
+    newest = current_readings(spark, base_dir)
+    if batches:
+        known = upsert_log.read_log(spark, table, WASHER_TELEMETRY).groupBy("doc_id").agg(
+            F.max(revision_number()).alias("_known")
+        )
+        newer = F.col("_known").isNull() | (revision_number() > F.col("_known"))
+        newest = newest.join(known, "doc_id", "left").where(newer).select(*cols)
+    upsert_log.write_batch(newest, table, max(batches, default=-1) + 1)
+    return latest_revision(upsert_log.read_log(spark, table, WASHER_TELEMETRY).select(*cols))
 
 
 def telemetry_time_extent(spark: SparkSession, base_dir: str) -> DataFrame:

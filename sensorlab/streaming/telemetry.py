@@ -279,10 +279,11 @@ def window_feature_batch(
         .groupBy("device_id")
         .agg(F.min("ts").alias("_t_min"))
     )
-    devices = start.select("device_id")
-    history = latest_revision(
-        state_log(spark, out_dir, batch_id + 1).join(devices, "device_id", "left_semi")
-    ).join(start, "device_id")
+    # A document can move to another machine, so its latest version is found among all of
+    # its versions before the machine is looked at.
+    versions = state_log(spark, out_dir, batch_id + 1)
+    touched = versions.join(start.select("device_id"), "device_id", "left_semi").select("doc_id").distinct()
+    history = latest_revision(versions.join(touched, "doc_id", "left_semi")).join(start, "device_id")
     # The last ``following`` readings before the earliest touched time, per machine.
     preceding = (
         history.where(F.col("ts") < F.col("_t_min"))

@@ -47,6 +47,12 @@ def _first_attempts(rows) -> dict[int, str]:
     return out
 
 
+def _only_if_missing(error: AnalysisException) -> None:
+    """A log that was never written has no records; any other read problem must not look like that."""
+    if error.getCondition() != "PATH_NOT_FOUND":
+        raise error
+
+
 def committed(spark: SparkSession, table: str, since: int = 0) -> dict[int, str]:
     """Committed attempt per batch id from batch ``since`` on (first commit wins if a batch raced itself).
 
@@ -57,7 +63,8 @@ def committed(spark: SparkSession, table: str, since: int = 0) -> dict[int, str]
         rows = records.where(
             (F.col("epoch") >= F.lit(int(since) // EPOCH)) & (F.col("batch_id") >= F.lit(int(since)))
         ).collect()
-    except AnalysisException:
+    except AnalysisException as error:
+        _only_if_missing(error)
         return {}
     return _first_attempts(rows)
 
@@ -66,7 +73,8 @@ def snapshots(spark: SparkSession, table: str) -> dict[int, str]:
     """Committed snapshot attempt per batch id."""
     try:
         rows = spark.read.schema(_COMMIT_SCHEMA).json(_snapshots_path(table)).collect()
-    except AnalysisException:
+    except AnalysisException as error:
+        _only_if_missing(error)
         return {}
     return _first_attempts(rows)
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 
 import pytest
 from pyspark.ml.linalg import Vectors
@@ -68,6 +69,8 @@ def test_map_callable_and_vectors(spark):
     assert sorted(tuple(r) for r in pairs.collect()) == [(2, 3), (6, None)]
     single = relational.map_callable(df, lambda a: float(a) / 2, ["a"], "h double")
     assert sorted(r["h"] for r in single.collect()) == [0.5, 1.5]
+    money = relational.map_callable(df, lambda a: (Decimal(a) / 4, a), ["a"], "d decimal(10,2), a int")
+    assert sorted(tuple(r) for r in money.collect()) == [(Decimal("0.25"), 1), (Decimal("0.75"), 3)]
     vec = spark.createDataFrame([(Vectors.dense([1.0, 2.0, 3.0]),), (Vectors.sparse(3, [1], [5.0]),)], ["v"])
     got = features.vector_elements(vec, "v", ["d1", "d2"]).select("d1", "d2").collect()
     assert [tuple(r) for r in got] == [(1.0, 2.0), (0.0, 5.0)]

@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import tempfile
 
+import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from sensorlab.operators.revisions import latest_revision, merge_latest
 from sensorlab.plans import telemetry as batch
 from sensorlab.plans.weather import cleaned_reports
 from sensorlab.sources.tables import WASHER_TELEMETRY, accel_samples, washer_telemetry, weather_hourly
-from sensorlab.streaming import ingest, telemetry
+from sensorlab.streaming import ingest, telemetry, upsert_log
 
 
 def _doc(doc, rev, volt, ts=1):
@@ -148,3 +150,48 @@ def test_batch_log_across_epochs_and_snapshots(spark):
     assert sorted((r["k"], r["v"]) for r in early.collect()) == [("a", 1), ("b", 1)]
     # After the snapshot only the snapshot rows and later batches are read.
     assert upsert_log.read_log(spark, table, struct).count() == 2 + 2
+
+
+def _documents(spark, rows):
+    """Telemetry rows of (doc_id, rev, device_id, ts) with every channel filled."""
+    df = spark.createDataFrame(rows, "doc_id string, rev string, device_id string, ts long")
+    filled = {f.name: F.col("ts").cast(f.dataType) for f in WASHER_TELEMETRY.fields if f.name not in df.columns}
+    return df.withColumns(filled).select(*WASHER_TELEMETRY.fieldNames())
+
+
+def _folder(df):
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    df.write.parquet(f"{base}/washer_telemetry.parquet")
+    return base
+
+
+def test_current_revisions_merge_into_an_existing_table(spark):
+    table = f"{tempfile.mkdtemp(prefix='run-', dir='/tmp')}/current"
+    first = _folder(_documents(spark, [("a", "2-x", "m", 1), ("b", "1-x", "m", 2)]))
+    later = _folder(_documents(spark, [("a", "1-x", "m", 9), ("b", "10-x", "m", 3), ("c", "1-x", "m", 4)]))
+    revs = lambda base: sorted((r["doc_id"], r["rev"]) for r in batch.telemetry_current_revisions(spark, base, table).collect())
+    assert revs(first) == revs(first) == [("a", "2-x"), ("b", "1-x")]
+    # A run that stopped before its commit leaves files that no reader sees.
+    _documents(spark, [("z", "1-x", "m", 1)]).write.parquet(f"{table}/batch_id=2/attempt=stopped")
+    assert revs(later) == revs(first) == revs(later) == [("a", "2-x"), ("b", "10-x"), ("c", "1-x")]
+
+
+def test_window_features_follow_a_document_to_another_machine(spark):
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    rows = [(f"{m}{i}", "1-x", m, i) for m in ("m", "n") for i in range(8)]
+    moved = [("m3", "2-x", "n", 3)]
+    telemetry.window_feature_batch(_documents(spark, rows), out, 0)
+    telemetry.window_feature_batch(_documents(spark, moved), out, 1)
+    telemetry.window_feature_batch(_documents(spark, [("m9", "1-x", "m", 0)]), out, 2)
+    base = _folder(_documents(spark, [*rows, *moved, ("m9", "1-x", "m", 0)]))
+    want = batch.telemetry_window_features(spark, base)
+    got = telemetry.window_features(spark, out).select(want.columns)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_log_raises_on_unreadable_commits(spark):
+    table = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    assert upsert_log.committed(spark, table) == {}
+    spark.createDataFrame([(1, "x")], "batch_id long, attempt string").write.json(f"{table}/_commits/other=0")
+    with pytest.raises(AnalysisException):
+        upsert_log.committed(spark, table)
