@@ -193,6 +193,19 @@ def _confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return both.select("a", "b", "text_a", "text_b").mapInArrow(_similar, "a long, b long")
 
 
+def _merged(placed: DataFrame, links: DataFrame) -> DataFrame:
+    """``placed`` with components joined where a link connects them; links inside the earlier ones are not walked again."""
+    ends = placed.select("id", "component")
+    between = links.join(ends.select(F.col("id").alias("a"), F.col("component").alias("ca")), "a").join(
+        ends.select(F.col("id").alias("b"), F.col("component").alias("cb")), "b"
+    )
+    joined = connected_components(between.select(F.col("ca").alias("a"), F.col("cb").alias("b")))
+    joined = joined.select(F.col("node").alias("component"), F.col("component").alias("smallest"))
+    return placed.join(joined, "component", "left").select(
+        "id", "signature", F.coalesce("smallest", "component").alias("component")
+    )
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``doc_id, n_shingles, component_id, kept`` for every document.
 
@@ -210,16 +223,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     sets = signed.select("id", "signature").join(same.select(F.col("first_id").alias("id")), "id", "left_semi")
     sets = land_table(sets, "sets")
 
-    links = None
+    placed = sets.withColumn("component", F.col("id"))
     tested = None
-    groups = None
     for window in WINDOWS:
-        if groups is None:
-            placed = sets.withColumn("component", F.col("id"))
-        else:
-            placed = sets.join(groups.withColumnRenamed("node", "id"), "id", "left").withColumn(
-                "component", F.coalesce("component", "id")
-            )
         pairs = _candidates(placed, window)
         if tested is not None:
             pairs = pairs.join(tested, ["a", "b"], "left_anti")
@@ -230,12 +236,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             .mapInArrow(_promising, "a long, b long")
         )
         tested = land_table(pairs, "candidates")
-        found = land_table(_confirmed(tested, texts), "links")
-        links = found if links is None else links.union(found)
-        groups = land_table(connected_components(links), "components")
+        placed = land_table(_merged(placed, _confirmed(tested, texts)), "placed")
 
-    named = same.join(groups.withColumnRenamed("node", "first_id"), "first_id", "left").select(
-        *fingerprint, F.coalesce("component", "first_id").alias("component")
+    named = same.join(placed.select(F.col("id").alias("first_id"), "component"), "first_id").select(
+        *fingerprint, "component"
     )
     named = land_table(named, "named_sets")
     return (
