@@ -39,6 +39,7 @@ ORDER_VALUES = 8
 MIN_DEPTH = 3  # leading values that neighbours must share at least
 WINDOWS = (1, 16)  # neighbours looked at in each order, per pass
 LEAST_ESTIMATE = 0.62  # candidates whose estimated similarity is lower are not confirmed
+BITMAP_BITS = 2**26  # marks for the ids of paired documents: 8 MB, whatever their number
 
 _rng = np.random.default_rng(7)
 _FACTORS = _rng.integers(1, 2**31, HASHES, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
@@ -183,10 +184,33 @@ def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
+def _marked(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows whose ``id`` is in ``ids``, and a few others.
+
+    Each id sets one of a fixed number of bits, so the bitmaps can be broadcast at any
+    scale, and most other rows need not be shuffled. The more ids there are, the more
+    other rows pass; none that is wanted is ever left out.
+    """
+    place = F.pmod(F.xxhash64("id"), F.lit(BITMAP_BITS)) + 1
+    bitmaps = ids.groupBy(F.bitmap_bucket_number(place).alias("bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bitmap")
+    )
+    bit = F.bitmap_bit_position(place).cast("int")
+    byte = F.substring("bitmap", F.floor(bit / 8).cast("int") + 1, F.lit(1))
+    marked = F.getbit(F.conv(F.hex(byte), 16, 10).cast("int"), bit % 8) == 1
+    return (
+        rows.withColumn("bucket", F.bitmap_bucket_number(place))
+        .join(F.broadcast(bitmaps), "bucket")
+        .where(marked)
+        .select(rows.columns)
+    )
+
+
 def _confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs whose full shingle sets are similar enough; only texts of paired documents are moved."""
     involved = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    texts = land_table(texts.join(involved, "id", "left_semi"), "paired_texts")
+    # A semi join would be pushed below the bitmaps; the ids are distinct, so an inner join keeps the same rows.
+    texts = land_table(_marked(texts, involved).join(involved, "id"), "paired_texts")
     both = pairs.join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a").join(
         texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b"
     )
