@@ -44,27 +44,21 @@ def point_weights(df: DataFrame, cols: Sequence[str], extra: Sequence[str] = ())
 
 
 ROWS_PER_PARTITION = 10_000
+STARTS = 4  # k-means fits from different starts, of which the most settled is kept
 
 
-SINGLE_TASK_ROWS = 1_000_000
+def fit_input(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Weighted distinct points, assembled and persisted, about ``ROWS_PER_PARTITION`` per partition.
 
-
-def fit_input(df: DataFrame, cols: Sequence[str], single_task_rows: int = SINGLE_TASK_ROWS) -> DataFrame:
-    """Weighted distinct points, assembled and persisted, in partitions sized to their number.
-
-    Up to ``single_task_rows`` distinct points go into one partition: an
-    iteration over them is milliseconds of arithmetic, and the k-means|| start
-    (which samples per partition) then no longer depends on how the cluster split
-    the input, so a seeded fit gives the same model on any layout. Larger inputs
-    get about ``ROWS_PER_PARTITION`` rows per partition, at most twice the
-    cluster's parallelism.
+    The points alone decide the number of partitions, which point goes where, and the order
+    inside. The k-means|| start samples per partition, so a seeded fit starts alike on
+    any cluster and with any shuffle settings.
     """
     weighted = point_weights(df, cols).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        n = weighted.count()
-        cap = 2 * df.sparkSession.sparkContext.defaultParallelism
-        parts = 1 if n <= single_task_rows else max(1, min(cap, -(-n // ROWS_PER_PARTITION)))
-        data = assemble(weighted.repartition(parts), cols).persist(StorageLevel.MEMORY_AND_DISK)
+        parts = max(1, -(-weighted.count() // ROWS_PER_PARTITION))
+        placed = weighted.repartition(parts, *cols).sortWithinPartitions(*cols)
+        data = assemble(placed, cols).persist(StorageLevel.MEMORY_AND_DISK)
         data.count()
     finally:
         weighted.unpersist()
@@ -174,13 +168,27 @@ def clustering_cost(
     return per.agg(F.sum(F.col("_s") - ysq / F.col("_n")).alias("cost"))
 
 
+def _unrest(model: KMeansModel, data: DataFrame, cols: Sequence[str]) -> float:
+    """How far one more step would move the centres: squared distances, each weighted by its cluster's points."""
+    centres = model.clusterCenters()
+    return sum(
+        r["n"] * sum((r[f"y{i}"] / r["n"] - centres[r["cluster"]][i]) ** 2 for i in range(len(cols)))
+        for r in _cluster_stats(model.transform(data), cols, "cluster", WEIGHT)
+    )
+
+
 def kmeans_assign(
     df: DataFrame, cols: Sequence[str], k: int = 14, seed: int = 1, max_iter: int = 20, tol: float = 1e-4
 ) -> tuple[DataFrame, KMeansModel]:
-    """Fit weighted k-means on the distinct points of ``cols``; add ``cluster`` (int) to every row."""
+    """Fit weighted k-means on the distinct points of ``cols``; add ``cluster`` (int) to every row.
+
+    Some starts are still moving when the iterations end, which leaves points nearer to
+    another cluster's mean. Of ``STARTS`` fits the one that moves least is kept.
+    """
     distinct = fit_input(df, cols)
     try:
-        model = kmeans_fit(distinct, "features", k, seed, max_iter, tol, WEIGHT)
+        fits = (kmeans_fit(distinct, "features", k, seed + i, max_iter, tol, WEIGHT) for i in range(STARTS))
+        model = min(fits, key=lambda fit: _unrest(fit, distinct, cols))
     finally:
         distinct.unpersist()
     scored = model.transform(assemble(df, cols)).drop("features")
@@ -195,11 +203,8 @@ def kmeans_sweep(
     max_iter: int = 20,
     tol: float = 1e-4,
 ) -> list[tuple[int, float, float | None]]:
-    """(k, cost, silhouette) for each k, all fitted on one cached copy of the weighted points.
-
-    Many fits in a row: the points are spread over several partitions for speed.
-    """
-    data = fit_input(df, cols, single_task_rows=0)
+    """(k, cost, silhouette) for each k, all fitted on one cached copy of the weighted points."""
+    data = fit_input(df, cols)
     try:
         rows = []
         for k in ks:

@@ -61,24 +61,30 @@ def activity_recording_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     One row per ``source``: its class (and how many classes it carries), rows,
     distinct sample indexes, rows that repeat an earlier ``(source, seq)``, rows
     that lost all three axes and rows that lost only some. One scan: a first
-    aggregation keyed by ``(source, seq)`` spreads a long recording over many
-    tasks, and the per-file totals add up its one row per sample.
+    aggregation keyed by sample spreads a long recording over many tasks, and the
+    per-file totals add up its one row per sample. The class is a key until only
+    a few rows per file are left: a maximum of text would sort the whole table.
     """
     accel = accel_samples(spark, base_dir)
     missing = sum((F.col(a).isNull().cast("int") for a in AXES), F.lit(0))
     # Rows equal in (source, seq) are copies, so each sample carries one class.
-    per_sample = accel.groupBy("source", "seq").agg(
+    per_sample = accel.groupBy("source", "seq", "class").agg(
         F.count(F.lit(1)).alias("_n"),
-        F.max("class").alias("_class"),
         F.sum(F.when(missing == 3, 1).otherwise(0)).alias("_drop"),
         F.sum(F.when((missing > 0) & (missing < 3), 1).otherwise(0)).alias("_part"),
     )
-    return per_sample.groupBy("source").agg(
-        F.max("_class").alias("class"),
-        F.count_distinct("_class").cast("bigint").alias("n_classes"),
+    per_class = per_sample.groupBy("source", "class").agg(
+        F.sum("_n").alias("_n"),
+        F.count(F.lit(1)).alias("_samples"),
+        F.sum("_drop").alias("_drop"),
+        F.sum("_part").alias("_part"),
+    )
+    return per_class.groupBy("source").agg(
+        F.max("class").alias("class"),
+        F.count("class").cast("bigint").alias("n_classes"),
         F.sum("_n").cast("bigint").alias("n_rows"),
-        F.count(F.lit(1)).cast("bigint").alias("n_samples"),
-        F.sum(F.col("_n") - 1).cast("bigint").alias("n_repeated"),
+        F.sum("_samples").cast("bigint").alias("n_samples"),
+        F.sum(F.col("_n") - F.col("_samples")).cast("bigint").alias("n_repeated"),
         F.sum("_drop").cast("bigint").alias("n_dropout"),
         F.sum("_part").cast("bigint").alias("n_partial"),
     )

@@ -49,6 +49,21 @@ def _brute_silhouette(points, labels):
     return float(np.mean(scores))
 
 
+def test_kmeans_is_the_same_on_any_layout(spark):
+    rows = [(i, i % 61, i * 7 % 53, i * 13 % 47) for i in range(15_000)]
+    found = []
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        for parts in (3, 32):
+            spark.conf.set("spark.sql.shuffle.partitions", parts)
+            df = spark.createDataFrame(rows, "id int, x int, y int, z int").repartition(parts)
+            scored, _ = clustering.kmeans_assign(df, ["x", "y", "z"], k=5, seed=1)
+            found.append({r["id"]: r["cluster"] for r in scored.collect()})
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert found[0] == found[1]
+
+
 def test_silhouette_matches_brute_force(spark):
     rows = [(0.0, 0.0, 0.0, 0.0), (1.0, 0.0, 0.0, 0.0), (0.0, 1.0, 0.0, 0.0), (5.0, 5.0, 0.0, 1.0),
             (6.0, 5.0, 0.0, 1.0), (9.0, 9.0, 9.0, 2.0), (1.0, 0.0, 0.0, 0.0)]  # a copy; cluster 2 is a singleton
