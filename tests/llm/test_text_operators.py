@@ -171,7 +171,7 @@ def test_empty_table(spark, job):
 
 def test_marks_keep_every_wanted_row(spark):
     rows = spark.createDataFrame([(i, str(i)) for i in [-(2**63), *range(-500, 500), 2**63 - 1]], "id long, text string")
-    wanted = rows.where("id % 7 = 0 OR abs(id) > 1000").select("id")
+    wanted = rows.where("id % 7 = 0 OR id NOT BETWEEN -1000 AND 1000").select("id")
     passed = {r["id"] for r in near_duplicates._marked(rows, wanted).collect()}
     assert passed >= {r["id"] for r in wanted.collect()} and len(passed) < 300
     assert near_duplicates._marked(rows, wanted.where("false")).count() == 0
