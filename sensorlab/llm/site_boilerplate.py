@@ -2,7 +2,9 @@
 
 A line is boilerplate of a site when more than ``MAX_SHARE`` of the site's pages contain
 it. What counts is the share within the site, so a menu of a small site goes and a
-sentence that many large sites quote stays.
+sentence that many large sites quote stays. Two pages seldom share a long line by chance,
+so for those the much lower ``MAX_SHARE_LONG`` holds. Only pages that differ otherwise
+count towards it: the lines of an article that a site shows several times are its text.
 """
 
 from __future__ import annotations
@@ -15,6 +17,9 @@ from sensorlab.sources.tables import scan_parquet, table_path
 
 MAX_SHARE = 0.1
 MIN_PAGES = 5  # a line on fewer pages is never boilerplate, so tiny sites keep their text
+LONG_LINE = 20  # characters from which a line counts as long
+MAX_SHARE_LONG = 0.001
+MIN_PAGES_LONG = 3
 
 _SITE, _LINES, _SEEN = "__site", "__boilerplate", "__site_text"
 
@@ -31,13 +36,33 @@ def _mark(line: Column) -> Column:
 def boilerplate_lines(docs: DataFrame, site_col: str, text_col: str) -> DataFrame:
     """One row per site with the marks of its boilerplate lines.
 
-    A site has at most (mean lines per page / ``MAX_SHARE``) of them, however many pages it has.
+    A site has at most (mean lines per page / ``MAX_SHARE_LONG``) of them, however many pages it has.
+    Pages count as different when the least or greatest mark of their other lines differs.
     """
     site = F.coalesce(F.col(site_col).cast("string"), F.lit("")).alias("site")
     pages = docs.select(site).groupBy("site").agg(F.count("*").alias("pages"))
-    marks = F.array_distinct(F.transform(F.filter(_lines(F.col(text_col)), lambda x: F.trim(x) != ""), _mark))
-    counted = docs.select(site, F.explode(marks).alias("mark")).groupBy("site", "mark").agg(F.count("*").alias("n"))
-    common = counted.where(F.col("n") >= MIN_PAGES).join(pages, "site").where(F.col("n") > MAX_SHARE * F.col("pages"))
+    written = F.filter(_lines(F.col(text_col)), lambda x: F.trim(x) != "")
+    marked = F.transform(
+        written, lambda x: F.struct(_mark(x).alias("mark"), (F.length(F.trim(x)) >= LONG_LINE).alias("long"))
+    )
+    lines = docs.select(site, F.array_sort(F.array_distinct(marked)).alias("lines"))
+    ends = [F.get("lines", k)["mark"] for k in (F.lit(0), F.lit(1), F.size("lines") - 1, F.size("lines") - 2)]
+    lines = lines.select("site", F.array(*ends).alias("ends"), F.explode("lines").alias("line"))
+    least, second, greatest, last_but_one = (F.col("ends")[k] for k in range(4))
+    mark = F.col("line.mark")
+    rest = F.xxhash64(
+        F.when(mark == least, second).otherwise(least), F.when(mark == greatest, last_but_one).otherwise(greatest)
+    )
+    alike = lines.select("site", "line.mark", "line.long", rest.alias("rest")).groupBy("site", "mark", "long", "rest")
+    counted = (
+        alike.agg(F.count("*").alias("n"))
+        .groupBy("site", "mark", "long")
+        .agg(F.sum("n").alias("n"), F.count("*").alias("different"))
+    )
+    often = (F.col("n") >= MIN_PAGES) & (F.col("n") > MAX_SHARE * F.col("pages"))
+    long_often = F.col("long") & (F.col("different") >= MIN_PAGES_LONG)
+    long_often &= F.col("different") > MAX_SHARE_LONG * F.col("pages")
+    common = counted.where(f"n >= {min(MIN_PAGES, MIN_PAGES_LONG)}").join(pages, "site").where(often | long_often)
     return common.groupBy("site").agg(F.collect_list("mark").alias("marks"))
 
 

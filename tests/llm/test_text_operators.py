@@ -143,6 +143,15 @@ def test_boilerplate_is_relative_to_the_site(spark):
     assert text[3] == "\npage 3" and text[20] == "page 0\nMenu" and text[100] is None and text[101] == "Menu"
 
 
+def test_rare_long_lines_are_boilerplate_unless_their_page_is_copied(spark):
+    notice, article = " ".join(words(1, 12)), [" ".join(words(k, 12)) for k in range(2, 8)]
+    texts = [" ".join(words(k, 9)) + "\nshort" * (k % 50 == 0) + f"\n{notice}" * (k % 50 == 0) for k in range(100, 300)]
+    docs = table(spark, texts + ["\n".join(article)] * 4)
+    text = {r["doc_id"]: r["text"] for r in site_boilerplate.without_boilerplate(docs).collect()}
+    assert [text[i] for i in range(200)] == [t.removesuffix(f"\n{notice}") for t in texts]
+    assert all(text[i] == "\n".join(article) for i in range(200, 204))
+
+
 def test_packing_places_every_byte_once(spark):
     rnd = random.Random(9)
     texts = ODD_TEXTS + ["é" * rnd.randint(0, 3000) for _ in range(200)] + ["long " * 9000]
