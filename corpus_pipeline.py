@@ -18,16 +18,14 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame
     """Documents that the toxicity model, learned from ``labels``, does not reject."""
     labels = scan_parquet(spark, table_path(base_dir, "labels"))
     model = toxicity.fit(toxicity.labelled_documents(docs, labels))
-    rejected = toxicity.predict(docs, model).where("predicted = 1").select("doc_id")
-    return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)
+    return toxicity.with_score(docs, model).where(F.col("score") < toxicity.THRESHOLD).select(docs.columns)
 
 
 def drop_undetermined_language(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Documents whose language can be told; where ``lang`` is missing it is filled in."""
     model = language_id.fit(docs.where(~language_id.held_out(4, 2)))
-    found = language_id.predict(docs, model).where(F.col("lang_pred") != language_id.UNDETERMINED)
-    told = docs.join(found.select("doc_id", F.col("lang_pred").alias("__lang")), "doc_id")
-    return told.withColumn("lang", F.coalesce("lang", "__lang")).select(docs.columns)
+    told = language_id.with_language(docs, model).where(F.col("lang_pred") != language_id.UNDETERMINED)
+    return told.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
 
 
 def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
@@ -36,9 +34,11 @@ def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, base_dir: str)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """One document of every group of near-duplicates."""
-    repeated = near_duplicates.near_duplicates(docs).where(~F.col("kept")).select("doc_id")
-    return docs.join(repeated, "doc_id", "left_anti").select(docs.columns)
+    """The first row of every group of near-duplicates; rows may repeat or lack a ``doc_id``."""
+    # Written once, since a key made by position could differ when the rows are computed again.
+    rows = land_table(docs.withColumn("__row", F.monotonically_increasing_id()), "numbered")
+    repeated = near_duplicates.near_duplicates(rows, "__row").where(~F.col("kept"))
+    return rows.join(repeated.select(F.col("doc_id").alias("__row")), "__row", "left_anti").select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

@@ -18,8 +18,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sensorlab.llm.shingles import slices, utf8_buffer
+from sensorlab.plans.common import with_result
 from sensorlab.sources.tables import scan_parquet, table_path
 
 DOCS_PER_LANGUAGE = 80
@@ -102,6 +104,7 @@ def fit(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lan
     order = Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id")
     chosen = (
         known.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"))
+        .distinct()
         .withColumn("n", F.row_number().over(order))
         .where(F.col("n") <= DOCS_PER_LANGUAGE)
         .select("id")
@@ -110,7 +113,7 @@ def fit(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lan
         F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), F.substring(text_col, 1, CHARS_PER_DOC).alias("text")
     )
     # At most DOCS_PER_LANGUAGE ids per language, so the broadcast and the collected sample are bounded.
-    rows = texts.join(F.broadcast(chosen), "id", "left_semi").collect()
+    rows = texts.join(F.broadcast(chosen), "id", "left_semi").dropDuplicates(["id", "lang"]).collect()
     words: dict[str, dict[str, None]] = {}
     for row in sorted(rows, key=lambda r: (r["lang"], r["id"])):
         letters = "".join(c if c.isalpha() else " " for c in row["text"].lower())
@@ -217,6 +220,11 @@ def predict(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_
     return rows.mapInArrow(_predict(model), "id long, lang_pred string, score double").withColumnRenamed("id", "doc_id")
 
 
+def with_language(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Every row of ``docs`` with the language of its text as ``lang_pred``; ids may be null or repeat."""
+    return with_result(docs, _predict(model), [id_col, text_col], "lang_pred", T.StringType())
+
+
 def held_out(parts: int, part: int, id_col: str = "doc_id"):
     """Whether a document belongs to the part that models never learn from."""
     return F.crc32(F.col(id_col).cast("string")) % parts == part

@@ -21,9 +21,10 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sensorlab.llm.language_id import held_out
-from sensorlab.plans.common import land_table
+from sensorlab.plans.common import land_table, with_result
 from sensorlab.sources.tables import scan_parquet, table_path
 
 TRAINING_ROWS = 16_000  # about so many labelled texts are learned from, drawn by a hash of their id
@@ -237,6 +238,11 @@ def predict(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text_
     return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
 
 
+def with_score(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Every row of ``docs`` with its ``score``; ids may be null or repeat."""
+    return with_result(docs, _scores(model), [id_col, text_col], "score", T.DoubleType())
+
+
 def labelled_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that models may learn from, with their label: two thirds of the labelled ones."""
     known = labels.select("doc_id", "toxic").where(~held_out(3, 1))

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -22,6 +25,28 @@ def land_table(df: DataFrame, name: str, path: str | None = None) -> DataFrame:
     return spark.read.schema(df.schema).parquet(target)
 
 
+def with_result(
+    df: DataFrame,
+    run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+    inputs: list[str],
+    name: str,
+    kind: T.DataType,
+) -> DataFrame:
+    """``df`` with one more column: column ``name`` of what ``run`` makes of the columns ``inputs``.
+
+    ``run`` must yield one batch per batch, with its rows in order. Each result travels with its
+    row, so no key is needed: null ids and repeated rows are as good as any.
+    """
+    columns = df.columns
+
+    def whole_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = next(run(iter([batch.select(inputs)])))
+            yield pa.RecordBatch.from_arrays([*batch.columns, found.column(name)], [*columns, name])
+
+    return df.mapInArrow(whole_rows, T.StructType([*df.schema.fields, T.StructField(name, kind)]))
+
+
 def one_row(spark: SparkSession, schema: str | T.StructType, values: tuple) -> DataFrame:
     """A one-row result table of already computed scalars (metrics of a fitted model)."""
     return spark.createDataFrame([values], schema)
