@@ -15,6 +15,10 @@ by range with their full key, so a crowd spreads over tasks, and each document m
 ``window`` neighbours per order instead of its whole group. A first pass joins nearly
 all groups from one neighbour each; the second looks only at neighbours that are still
 in another group, with a wider window.
+
+The forest only saves work: an exact search then finds every link that is left between
+two groups. Listed in any common order, two linked sets share a shingle among the first
+quarter of each. The order puts frequent shingles last, so few sets meet without need.
 """
 
 from __future__ import annotations
@@ -38,13 +42,16 @@ ORDERS = 24  # sorted orders; each uses 8 of the signature values
 ORDER_VALUES = 8
 MIN_DEPTH = 3  # leading values that neighbours must share at least
 WINDOWS = (1, 16)  # neighbours looked at in each order, per pass
-LEAST_ESTIMATE = 0.62  # candidates whose estimated similarity is lower are not confirmed
+PARITY_BITS = 2048
+SAMPLE_SETS = 10_000  # documents, about, in which frequent shingles are looked for
+FREQUENT = 5  # occurrences in the sample that make a shingle frequent
+MOST_FREQUENT = 2**17  # frequent shingles sent to every task; further ones cost time, not links
 BITMAP_BITS = 2**26  # marks for the ids of paired documents: 8 MB, whatever their number
 
 _rng = np.random.default_rng(7)
 _FACTORS = _rng.integers(1, 2**31, HASHES, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 _ARRANGEMENTS = np.stack([_rng.permutation(HASHES)[:ORDER_VALUES] for _ in range(ORDERS)])
-_SIGNATURE = "id long, n_shingles long, set_a long, set_b long, signature binary"
+_SIGNATURE = "id long, n_shingles long, set_a long, set_b long, signature binary, parity binary"
 
 
 def _signature(shingles: np.ndarray) -> bytes:
@@ -55,24 +62,35 @@ def _signature(shingles: np.ndarray) -> bytes:
     return (least * np.uint32(0x9E3779B1) >> np.uint32(16)).astype(">u2").tobytes()
 
 
+def _parity(shingles: np.ndarray) -> bytes:
+    """Whether an odd number of shingles falls on each bit.
+
+    Two sets differ in at least as many shingles as their parities differ in bits.
+    """
+    places = (shingles >> np.uint64(53)).astype(np.int64)
+    return np.packbits(np.bincount(places, minlength=PARITY_BITS) % 2 == 1).tobytes()
+
+
 def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        n, a, b, signatures = [], [], [], []
+        n, a, b, signatures, parities = [], [], [], [], []
         for _, s in distinct_shingles(batch.column(1), SHINGLE_WORDS):
             n.append(len(s))
             a.append(int(s.sum(dtype=np.uint64).view(np.int64)))
             b.append(int(mix(s).sum(dtype=np.uint64).view(np.int64)))
             signatures.append(_signature(s) if len(s) else None)
+            parities.append(_parity(s) if len(s) else None)
         columns = [batch.column(0), pa.array(n, pa.int64()), pa.array(a, pa.int64()), pa.array(b, pa.int64())]
         yield pa.RecordBatch.from_arrays(
-            [*columns, pa.array(signatures, pa.binary())], ["id", "n_shingles", "set_a", "set_b", "signature"]
+            [*columns, pa.array(signatures, pa.binary()), pa.array(parities, pa.binary())],
+            ["id", "n_shingles", "set_a", "set_b", "signature", "parity"],
         )
 
 
 def signatures(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``id, n_shingles``, a 128-bit fingerprint of the shingle set, and its MinHash signature.
+    """``id, n_shingles``, a 128-bit fingerprint of the shingle set, its MinHash signature and its parity.
 
-    Null texts and texts without words have no shingle and a null signature.
+    Null texts and texts without words have no shingle, and null signature and parity.
     """
     return docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).mapInArrow(
         _signatures, _SIGNATURE
@@ -167,12 +185,82 @@ def _candidates(sets: DataFrame, window: int) -> DataFrame:
     return found.union(across).where("b IS NOT NULL").select("a", "b").distinct()
 
 
-def _promising(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs whose signatures agree in a large enough share of their values."""
+def _possible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pairs without those whose sizes or parities differ more than those of linked sets can."""
+    for batch in batches:
+        left, right = (np.frombuffer(b"".join(batch.column(k).to_pylist()), np.uint8) for k in ("pa", "pb"))
+        differ = np.bitwise_count(left ^ right).reshape(len(batch), PARITY_BITS // 8).sum(axis=1, dtype=np.int64)
+        m, n = (batch.column(k).to_numpy() for k in ("na", "nb"))
+        keep = (100 + MIN_PERCENT) * differ <= (100 - MIN_PERCENT) * (m + n)
+        keep &= 100 * np.minimum(m, n) >= MIN_PERCENT * np.maximum(m, n)
+        yield batch.select(["a", "b"]).filter(pa.array(keep))
+
+
+def _only_possible(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    ends = [
+        sets.select(F.col("id").alias(k), F.col("n_shingles").alias(f"n{k}"), F.col("parity").alias(f"p{k}")) for k in "ab"
+    ]
+    joined = pairs.join(ends[0], "a").join(ends[1], "b")
+    return joined.select("a", "b", "na", "nb", "pa", "pb").mapInArrow(_possible, "a long, b long")
+
+
+def _shingle_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        left, right = (np.frombuffer(b"".join(batch.column(k).to_pylist()), np.uint16) for k in (2, 3))
-        agree = (left == right).reshape(len(batch), HASHES).mean(axis=1)
-        yield batch.select(["a", "b"]).filter(pa.array(agree >= LEAST_ESTIMATE))
+        for _, s in distinct_shingles(batch.column(0), SHINGLE_WORDS):
+            yield pa.RecordBatch.from_arrays([pa.array(s.view(np.int64))], ["shingle"])
+
+
+def _frequent_shingles(texts: DataFrame, n_sets: int) -> np.ndarray:
+    """Shingles of many documents of a sample, rarest first."""
+    parts = max(1, n_sets // SAMPLE_SETS)
+    sample = texts.where(F.pmod(F.xxhash64("id"), F.lit(parts)) == 0).select("text")
+    counted = sample.mapInArrow(_shingle_rows, "shingle long").groupBy("shingle").agg(F.count("*").alias("n"))
+    rows = counted.where(F.col("n") >= FREQUENT).orderBy(F.desc("n"), "shingle").limit(MOST_FREQUENT).collect()
+    return np.array([r["shingle"] for r in reversed(rows)], np.int64).view(np.uint64)
+
+
+def _beginnings(frequent: np.ndarray):
+    """The first shingles of each set, of which linked sets share one, with their places in the common order."""
+    by_value = np.argsort(frequent)
+    values = frequent[by_value]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, found = batch.column(0).to_pylist(), []
+            for k, s in distinct_shingles(batch.column(1), SHINGLE_WORDS):
+                if len(s) == 0:
+                    continue
+                at = np.minimum(np.searchsorted(values, s), max(len(values) - 1, 0))
+                often = values[at] == s if len(values) else np.zeros(len(s), bool)
+                ordered = np.concatenate([s[~often], frequent[np.sort(by_value[at[often]])] if often.any() else s[:0]])
+                first = ordered[: len(s) - -(-MIN_PERCENT * len(s) // 100) + 1]
+                found.append((first, np.full(len(first), ids[k]), np.full(len(first), len(s)), np.arange(len(first))))
+            if found:
+                shingle, *rest = (np.concatenate(x) for x in zip(*found))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(shingle.view(np.int64)), *map(pa.array, rest)], ["shingle", "id", "n", "place"]
+                )
+
+    return run
+
+
+def _left_between_groups(placed: DataFrame, texts: DataFrame, n_sets: int) -> DataFrame:
+    """Pairs ``a < b`` in different components, among them all that are linked."""
+    run = _beginnings(_frequent_shingles(texts, n_sets))
+    rows = texts.mapInArrow(run, "shingle long, id long, n long, place long").join(placed.select("id", "component"), "id")
+    rows = land_table(rows, "beginnings")
+    groups = rows.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    rows = land_table(rows.join(groups.where("low < high").select("shingle"), "shingle"), "shared_beginnings")
+    left, right = (rows.select("shingle", *(F.col(c).alias(f"{c}_{k}") for c in rows.columns[1:])) for k in "ab")
+    met = left.join(right, "shingle").where("id_a < id_b AND component_a <> component_b")
+    met = met.where(f"100 * least(n_a, n_b) >= {MIN_PERCENT} * greatest(n_a, n_b)")
+    shared = met.groupBy(F.col("id_a").alias("a"), F.col("id_b").alias("b")).agg(
+        F.count("*").alias("common"),
+        F.min(F.col("n_a") + F.col("n_b")).alias("sizes"),
+        F.min(F.least(F.col("n_a") - F.col("place_a"), F.col("n_b") - F.col("place_b")) - 1).alias("rest"),
+    )
+    # Up to the last shared place all common shingles are counted; behind it there are at most ``rest``.
+    return shared.where(f"{100 + MIN_PERCENT} * (common + rest) >= {MIN_PERCENT} * sizes").select("a", "b")
 
 
 def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -244,23 +332,20 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     fingerprint = ["n_shingles", "set_a", "set_b"]
     same = signed.where("n_shingles > 0").groupBy(*fingerprint).agg(F.min("id").alias("first_id"))
     same = land_table(same, "same_sets")
-    sets = signed.select("id", "signature").join(same.select(F.col("first_id").alias("id")), "id", "left_semi")
+    sets = signed.select("id", "n_shingles", "signature", "parity").join(same.select(F.col("first_id").alias("id")), "id", "left_semi")
     sets = land_table(sets, "sets")
 
-    placed = sets.withColumn("component", F.col("id"))
+    placed = sets.select("id", "signature", F.col("id").alias("component"))
     tested = None
     for window in WINDOWS:
         pairs = _candidates(placed, window)
         if tested is not None:
             pairs = pairs.join(tested, ["a", "b"], "left_anti")
-        pairs = (
-            pairs.join(sets.select(F.col("id").alias("a"), F.col("signature").alias("sa")), "a")
-            .join(sets.select(F.col("id").alias("b"), F.col("signature").alias("sb")), "b")
-            .select("a", "b", "sa", "sb")
-            .mapInArrow(_promising, "a long, b long")
-        )
-        tested = land_table(pairs, "candidates")
+        tested = land_table(_only_possible(pairs, sets), "candidates")
         placed = land_table(_merged(placed, _confirmed(tested, texts)), "placed")
+    pairs = _left_between_groups(placed, texts, sets.count()).join(tested, ["a", "b"], "left_anti")
+    left = land_table(_only_possible(pairs, sets), "candidates")
+    placed = land_table(_merged(placed, _confirmed(left, texts)), "placed")
 
     named = same.join(placed.select(F.col("id").alias("first_id"), "component"), "first_id").select(
         *fingerprint, "component"

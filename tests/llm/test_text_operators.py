@@ -68,6 +68,18 @@ def test_near_duplicates_match_brute_force(spark):
     assert all(r["kept"] == (r["doc_id"] == r["component_id"]) for r in got.values())
 
 
+def test_links_that_the_forest_misses_are_found(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "_candidates", lambda sets, window: spark.createDataFrame([], "a long, b long"))
+    texts, template = list(ODD_TEXTS), words(500, 80)
+    for k in range(30):  # pages of one template; every third one has a copy with one word changed
+        page = template + words(600 + k, 25)
+        texts.append(" ".join(page))
+        if k % 3 == 0:
+            texts.append(" ".join([*page[:50], "changed", *page[51:]]))
+    got = {r["doc_id"]: r["component_id"] for r in near_duplicates.near_duplicates(table(spark, texts)).collect()}
+    assert [got[i] for i in range(len(texts))] == brute_components(texts)
+
+
 def measured(text: str | None) -> tuple:
     text = text or ""
     found, windows, covered = WORD.findall(text), Counter(), set()
