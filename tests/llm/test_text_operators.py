@@ -8,6 +8,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 
@@ -80,6 +81,15 @@ def test_links_that_the_forest_misses_are_found(spark, monkeypatch):
     assert [got[i] for i in range(len(texts))] == brute_components(texts)
 
 
+def test_no_pair_at_the_limit_is_dropped_unseen():
+    rng, rows = np.random.default_rng(3), []
+    for k in range(20_000):
+        larger = rng.integers(0, 2**64, 80, dtype=np.uint64)
+        rows.append((k, -k, 60, 80, near_duplicates._parity(larger[:60]), near_duplicates._parity(larger)))
+    batch = pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], ["a", "b", "na", "nb", "pa", "pb"])
+    assert sum(len(b) for b in near_duplicates._possible(iter([batch]))) == len(rows)
+
+
 def measured(text: str | None) -> tuple:
     text = text or ""
     found, windows, covered = WORD.findall(text), Counter(), set()
