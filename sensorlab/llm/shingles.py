@@ -70,10 +70,15 @@ def slices(offsets: np.ndarray, size: int = SLICE_BYTES) -> Iterator[tuple[int,
         i = min(j, n)
 
 
-def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Byte starts and ends of all words, and for each text the index of its first word (n + 1 entries)."""
+def word_spans(
+    data: np.ndarray, offsets: np.ndarray, is_word: np.ndarray = _IS_WORD
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Byte starts and ends of all words, and for each text the index of its first word (n + 1 entries).
+
+    ``is_word`` says for each of the 256 byte values whether words are made of it.
+    """
     word = np.zeros(len(data) + 2, dtype=bool)
-    word[1:-1] = _IS_WORD[data]
+    word[1:-1] = is_word[data]
     start = word[1:-1] & ~word[:-2]
     end = word[1:-1] & ~word[2:]
     inner = offsets[1:-1][(offsets[1:-1] > 0) & (offsets[1:-1] < len(data))]
