@@ -12,13 +12,13 @@ share most of it. Every candidate is confirmed on the full shingle sets.
 
 Bounds at scale: identical shingle sets are merged before any search, orders are cut
 by range with their full key, so a crowd spreads over tasks, and each document meets
-``window`` neighbours per order instead of its whole group. A first pass joins nearly
-all groups from one neighbour each; the second looks only at neighbours that are still
-in another group, with a wider window.
+its next neighbour per order instead of its whole group. The first two orders alone join
+nearly all groups; the others look only at neighbours that are still in another group.
 
 The forest only saves work: an exact search then finds every link that is left between
 two groups. Listed in any common order, two linked sets share a shingle among the first
-quarter of each. The order puts frequent shingles last, so few sets meet without need.
+quarter of each. Shingles that many documents of the table have come last in that order,
+so passages that stand in many different documents do not bring these together.
 """
 
 from __future__ import annotations
@@ -30,6 +30,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sensorlab.llm.bitmaps import bitmaps, place, where_set
 from sensorlab.llm.components import connected_components
 from sensorlab.llm.shingles import distinct_shingles, mix
 from sensorlab.plans.common import land_table
@@ -38,19 +39,18 @@ from sensorlab.sources.tables import scan_parquet, table_path
 SHINGLE_WORDS = 5
 MIN_PERCENT = 75
 HASHES = 128  # values per signature
-ORDERS = 24  # sorted orders; each uses 8 of the signature values
-ORDER_VALUES = 8
+ORDER_VALUES = 8  # signature values that each sorted order uses
+PASSES = ((0, 1), (2, 3, 4, 5, 6, 7))  # the sorted orders; groups are merged after each pass
 MIN_DEPTH = 3  # leading values that neighbours must share at least
-WINDOWS = (1, 16)  # neighbours looked at in each order, per pass
 PARITY_BITS = 2048
-SAMPLE_SETS = 10_000  # documents, about, in which frequent shingles are looked for
-FREQUENT = 5  # occurrences in the sample that make a shingle frequent
-MOST_FREQUENT = 2**17  # frequent shingles sent to every task; further ones cost time, not links
-BITMAP_BITS = 2**26  # marks for the ids of paired documents: 8 MB, whatever their number
+SAMPLE_SHARE = 8  # one document in so many is counted to tell how frequent shingles are
+FREQUENT = 3  # counted occurrences that make a shingle frequent, so about 24 in the table
+PART_SHINGLES = 4_000_000  # shingles counted in one task, about
+BITMAP_BITS = 2**26  # marks for ids or shingles: 8 MB, whatever their number
 
 _rng = np.random.default_rng(7)
 _FACTORS = _rng.integers(1, 2**31, HASHES, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
-_ARRANGEMENTS = np.stack([_rng.permutation(HASHES)[:ORDER_VALUES] for _ in range(ORDERS)])
+_ARRANGEMENTS = np.stack([_rng.permutation(HASHES)[:ORDER_VALUES] for _ in range(max(map(max, PASSES)) + 1)])
 _SIGNATURE = "id long, n_shingles long, set_a long, set_b long, signature binary, parity binary"
 
 
@@ -97,48 +97,40 @@ def signatures(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     )
 
 
-def _order_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _order_rows(orders: tuple[int, ...]):
     """One row per document and order: the order's values, packed in two integers that sort alike."""
-    for batch in batches:
-        n = len(batch)
-        if n == 0:
-            continue
-        values = np.frombuffer(b"".join(batch.column(2).to_pylist()), ">u2").reshape(n, HASHES)
-        keys = values[:, _ARRANGEMENTS].astype(">u2").reshape(n * ORDERS, ORDER_VALUES)
-        packed = np.ascontiguousarray(keys).view(">i8").astype(np.int64)
-        yield pa.RecordBatch.from_arrays(
-            [
-                pa.array(np.tile(np.arange(ORDERS, dtype=np.int32), n)),
-                pa.array(packed[:, 0]),
-                pa.array(packed[:, 1]),
-                pa.array(np.repeat(batch.column(0).to_numpy(), ORDERS)),
-                pa.array(np.repeat(batch.column(1).to_numpy(), ORDERS)),
-            ],
-            ["order", "head", "tail", "id", "component"],
-        )
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            n = len(batch)
+            if n == 0:
+                continue
+            values = np.frombuffer(b"".join(batch.column(2).to_pylist()), ">u2").reshape(n, HASHES)
+            keys = values[:, _ARRANGEMENTS[list(orders)]].astype(">u2").reshape(n * len(orders), ORDER_VALUES)
+            packed = np.ascontiguousarray(keys).view(">i8").astype(np.int64)
+            yield pa.RecordBatch.from_arrays(
+                [
+                    pa.array(np.tile(np.array(orders, np.int32), n)),
+                    pa.array(packed[:, 0]),
+                    pa.array(packed[:, 1]),
+                    pa.array(np.repeat(batch.column(0).to_numpy(), len(orders))),
+                    pa.array(np.repeat(batch.column(1).to_numpy(), len(orders))),
+                ],
+                ["order", "head", "tail", "id", "component"],
+            )
+
+    return run
 
 
-def _neighbours(window: int):
-    """Pairs of rows at most ``window`` apart in a sorted run that share the least prefix.
+def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pairs of rows side by side in a sorted run that share the least prefix.
 
-    The first and last rows of each partition come back with a null ``b``, so that
+    The first and last row of each partition come back with a null ``b``, so that
     neighbours on either side of a cut can meet in a later step.
     """
     names = ["order", "head", "tail", "id", "component"]
     shift = 16 * (4 - MIN_DEPTH)
 
-    def pairs(rows: list[np.ndarray], new_from: int) -> tuple[np.ndarray, np.ndarray]:
-        order, head, _, ids, component = rows
-        found = []
-        for step in range(1, window + 1):
-            right = np.arange(max(new_from, step), len(ids))
-            left = right - step
-            same = (order[left] == order[right]) & (head[left] >> shift == head[right] >> shift)
-            same &= component[left] != component[right]
-            found.append((ids[left[same]], ids[right[same]]))
-        a, b = (np.concatenate(x) for x in zip(*found))
-        return np.minimum(a, b), np.maximum(a, b)
-
     def batch_of(columns: list[np.ndarray], a: np.ndarray, b: np.ndarray | None) -> pa.RecordBatch:
         n = len(a)
         empty = [pa.nulls(n, pa.int32()), *(pa.nulls(n, pa.int64()) for _ in range(3))]
@@ -148,40 +140,38 @@ def _neighbours(window: int):
             ["a", "b", "order", "head", "tail", "component"],
         )
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kept = None
-        for batch in batches:
-            rows = [batch.column(name).to_numpy() for name in names]
-            if kept is None:
-                first = [r[:window] for r in rows]
-                yield batch_of(first, first[3], None)
-                new_from = 0
-            else:
-                new_from = len(kept[0])
-                rows = [np.concatenate(x) for x in zip(kept, rows)]
-            a, b = pairs(rows, new_from)
-            yield batch_of(rows, a, b)
-            kept = [r[-window:] for r in rows]
-        if kept is not None:
-            yield batch_of(kept, kept[3], None)
-
-    return run
+    last = None
+    for batch in batches:
+        rows = [batch.column(name).to_numpy() for name in names]
+        if len(rows[0]) == 0:
+            continue
+        if last is None:
+            yield batch_of([r[:1] for r in rows], rows[3][:1], None)
+        else:
+            rows = [np.concatenate(x) for x in zip(last, rows)]
+        order, head, _, ids, component = rows
+        same = (order[:-1] == order[1:]) & (head[:-1] >> shift == head[1:] >> shift) & (component[:-1] != component[1:])
+        left, right = ids[:-1][same], ids[1:][same]
+        yield batch_of(rows, np.minimum(left, right), np.maximum(left, right))
+        last = [r[-1:] for r in rows]
+    if last is not None:
+        yield batch_of(last, last[3], None)
 
 
 _PAIRS = "a long, b long, order int, head long, tail long, component long"
 
 
-def _candidates(sets: DataFrame, window: int) -> DataFrame:
-    """Distinct pairs ``a < b`` of neighbours in any order that are in different components."""
+def _candidates(sets: DataFrame, orders: tuple[int, ...]) -> DataFrame:
+    """Distinct pairs ``a < b`` of neighbours in any of the orders that are in different components."""
     rows = sets.select("id", "component", "signature").mapInArrow(
-        _order_rows, "order int, head long, tail long, id long, component long"
+        _order_rows(orders), "order int, head long, tail long, id long, component long"
     )
     key = ["order", "head", "tail", "id"]
-    found = rows.repartitionByRange(*key).sortWithinPartitions(*key).mapInArrow(_neighbours(window), _PAIRS)
+    found = rows.repartitionByRange(*key).sortWithinPartitions(*key).mapInArrow(_neighbours, _PAIRS)
     found = land_table(found, "neighbours")
     # A few rows from each end of every partition: their number follows the partitions, not the documents.
     cuts = found.where("b IS NULL").select("order", "head", "tail", F.col("a").alias("id"), "component").distinct()
-    across = cuts.repartition(1).sortWithinPartitions(*key).mapInArrow(_neighbours(window), _PAIRS)
+    across = cuts.repartition(1).sortWithinPartitions(*key).mapInArrow(_neighbours, _PAIRS)
     return found.union(across).where("b IS NOT NULL").select("a", "b").distinct()
 
 
@@ -204,49 +194,87 @@ def _only_possible(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return joined.select("a", "b", "na", "nb", "pa", "pb").mapInArrow(_possible, "a long, b long")
 
 
-def _shingle_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for _, s in distinct_shingles(batch.column(0), SHINGLE_WORDS):
-            yield pa.RecordBatch.from_arrays([pa.array(s.view(np.int64))], ["shingle"])
+def _place(shingles: np.ndarray) -> np.ndarray:
+    """The bit that stands for a shingle in a bitmap."""
+    return (shingles >> np.uint64(64 - BITMAP_BITS.bit_length() + 1)).astype(np.int64)
+
+
+def _is_set(bitmap: np.ndarray | None, shingles: np.ndarray) -> np.ndarray:
+    if bitmap is None:
+        return np.zeros(len(shingles), bool)
+    place = _place(shingles)
+    return bitmap[place >> 3] >> (7 - (place & 7)).astype(np.uint8) & 1 == 1
 
 
-def _frequent_shingles(texts: DataFrame, n_sets: int) -> np.ndarray:
-    """Shingles of many documents of a sample, rarest first."""
-    parts = max(1, n_sets // SAMPLE_SETS)
-    sample = texts.where(F.pmod(F.xxhash64("id"), F.lit(parts)) == 0).select("text")
-    counted = sample.mapInArrow(_shingle_rows, "shingle long").groupBy("shingle").agg(F.count("*").alias("n"))
-    rows = counted.where(F.col("n") >= FREQUENT).orderBy(F.desc("n"), "shingle").limit(MOST_FREQUENT).collect()
-    return np.array([r["shingle"] for r in reversed(rows)], np.int64).view(np.uint64)
+def _beginning(s: np.ndarray, frequent: np.ndarray | None) -> np.ndarray:
+    """The first shingles of a set in the common order, of which linked sets share one."""
+    often = _is_set(frequent, s)
+    return np.concatenate([s[~often], s[often]])[: len(s) - -(-MIN_PERCENT * len(s) // 100) + 1]
 
 
-def _beginnings(frequent: np.ndarray):
-    """The first shingles of each set, of which linked sets share one, with their places in the common order."""
-    by_value = np.argsort(frequent)
-    values = frequent[by_value]
+def _repeated_shingles(texts: DataFrame, least: int, n_shingles: int, pick) -> np.ndarray:
+    """A bitmap of the shingles that ``pick`` takes from at least ``least`` texts.
+
+    A few other shingles share their bits. Shingles are dealt by their leading bits; a task sends
+    none more than ``least`` times per batch, so a frequent one makes no task long.
+    """
+    part_bits = min(16, max(5, (n_shingles // PART_SHINGLES).bit_length()))
+    bits = BITMAP_BITS >> part_bits
+
+    def dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [pick(s) for _, s in distinct_shingles(batch.column(0), SHINGLE_WORDS) if len(s)]
+            if not found:
+                continue
+            found = np.sort(np.concatenate(found))
+            found = found[np.concatenate([np.ones(min(least, len(found)), bool), found[least:] != found[:-least]])]
+            part = (found >> np.uint64(64 - part_bits)).astype(np.int32)
+            value = (found << np.uint64(part_bits) >> np.uint64(32)).astype("<u4")
+            begin = np.flatnonzero(np.diff(part, prepend=-1))
+            pieces = [v.tobytes() for v in np.split(value, begin[1:])]
+            yield pa.RecordBatch.from_arrays([pa.array(part[begin]), pa.array(pieces, pa.binary())], ["part", "shingles"])
+
+    def counted(table: pa.Table) -> pa.Table:
+        found = np.sort(np.frombuffer(b"".join(table.column("shingles").to_pylist()), "<u4"))
+        often = found[: len(found) - least + 1][found[: len(found) - least + 1] == found[least - 1 :]]
+        marks = np.zeros(bits, bool)
+        marks[often >> np.uint32(33 - bits.bit_length())] = True
+        return pa.table({"part": table.column("part")[:1], "marks": pa.array([np.packbits(marks).tobytes()], pa.binary())})
+
+    found = texts.mapInArrow(dealt, "part int, shingles binary").groupBy("part").applyInArrow(counted, "part int, marks binary")
+    bitmap = np.zeros((1 << part_bits, bits // 8), np.uint8)
+    for part, marks in found.collect():  # as many bytes as the bitmap has, at any scale
+        bitmap[part] = np.frombuffer(marks, np.uint8)
+    return bitmap.ravel()
+
+
+def _beginnings(frequent: np.ndarray, shared: np.ndarray):
+    """Shared shingles at the beginning of each set, with their places in the common order."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, found = batch.column(0).to_pylist(), []
             for k, s in distinct_shingles(batch.column(1), SHINGLE_WORDS):
-                if len(s) == 0:
-                    continue
-                at = np.minimum(np.searchsorted(values, s), max(len(values) - 1, 0))
-                often = values[at] == s if len(values) else np.zeros(len(s), bool)
-                ordered = np.concatenate([s[~often], frequent[np.sort(by_value[at[often]])] if often.any() else s[:0]])
-                first = ordered[: len(s) - -(-MIN_PERCENT * len(s) // 100) + 1]
-                found.append((first, np.full(len(first), ids[k]), np.full(len(first), len(s)), np.arange(len(first))))
+                first = _beginning(s, frequent) if len(s) else s
+                place = np.flatnonzero(_is_set(shared, first))
+                found.append((first[place], np.full(len(place), ids[k]), np.full(len(place), len(s)), place))
             if found:
                 shingle, *rest = (np.concatenate(x) for x in zip(*found))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(shingle.view(np.int64)), *map(pa.array, rest)], ["shingle", "id", "n", "place"]
+                    [pa.array(shingle.view(np.int64)), *(pa.array(r, pa.int64()) for r in rest)], ["shingle", "id", "n", "place"]
                 )
 
     return run
 
 
-def _left_between_groups(placed: DataFrame, texts: DataFrame, n_sets: int) -> DataFrame:
+def _left_between_groups(placed: DataFrame, texts: DataFrame, n_shingles: int) -> DataFrame:
     """Pairs ``a < b`` in different components, among them all that are linked."""
-    run = _beginnings(_frequent_shingles(texts, n_sets))
+    bit = place(F.col("id"), BITMAP_BITS)
+    texts = where_set(texts, bit, land_table(bitmaps(placed.select(bit.alias("place"))), "distinct_sets"))
+    sample = texts.where(F.pmod(F.xxhash64("id"), F.lit(SAMPLE_SHARE)) == 0).select("text")
+    frequent = _repeated_shingles(sample, FREQUENT, n_shingles // SAMPLE_SHARE, lambda s: s)
+    shared = _repeated_shingles(texts.select("text"), 2, n_shingles // 4, lambda s: _beginning(s, frequent))
+    run = _beginnings(frequent, shared)
     rows = texts.mapInArrow(run, "shingle long, id long, n long, place long").join(placed.select("id", "component"), "id")
     rows = land_table(rows, "beginnings")
     groups = rows.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"))
@@ -275,23 +303,11 @@ def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _marked(rows: DataFrame, ids: DataFrame) -> DataFrame:
     """The rows whose ``id`` is in ``ids``, and a few others.
 
-    Each id sets one of a fixed number of bits, so the bitmaps can be broadcast at any
-    scale, and most other rows need not be shuffled. The more ids there are, the more
-    other rows pass; none that is wanted is ever left out.
+    The bitmaps have a fixed size and can be sent to every task at any scale, and most other
+    rows need not be shuffled. None that is wanted is ever left out.
     """
-    place = F.pmod(F.xxhash64("id"), F.lit(BITMAP_BITS)) + 1
-    bitmaps = ids.groupBy(F.bitmap_bucket_number(place).alias("bucket")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bitmap")
-    )
-    bit = F.bitmap_bit_position(place).cast("int")
-    byte = F.substring("bitmap", F.floor(bit / 8).cast("int") + 1, F.lit(1))
-    marked = F.getbit(F.conv(F.hex(byte), 16, 10).cast("int"), bit % 8) == 1
-    return (
-        rows.withColumn("bucket", F.bitmap_bucket_number(place))
-        .join(F.broadcast(bitmaps), "bucket")
-        .where(marked)
-        .select(rows.columns)
-    )
+    bit = place(F.col("id"), BITMAP_BITS)
+    return where_set(rows, bit, bitmaps(ids.select(bit.alias("place"))))
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -337,13 +353,13 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     placed = sets.select("id", "signature", F.col("id").alias("component"))
     tested = None
-    for window in WINDOWS:
-        pairs = _candidates(placed, window)
+    for orders in PASSES:
+        pairs = _candidates(placed, orders)
         if tested is not None:
             pairs = pairs.join(tested, ["a", "b"], "left_anti")
         tested = land_table(_only_possible(pairs, sets), "candidates")
         placed = land_table(_merged(placed, _confirmed(tested, texts)), "placed")
-    pairs = _left_between_groups(placed, texts, sets.count()).join(tested, ["a", "b"], "left_anti")
+    pairs = _left_between_groups(placed, texts, sets.agg(F.sum("n_shingles")).first()[0] or 0).join(tested, ["a", "b"], "left_anti")
     left = land_table(_only_possible(pairs, sets), "candidates")
     placed = land_table(_merged(placed, _confirmed(left, texts)), "placed")
 

@@ -11,6 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 import sentencepiece
+from pyspark.sql import functions as F
 
 from sensorlab.llm import (
     language_id,
@@ -81,6 +82,21 @@ def test_links_that_the_forest_misses_are_found(spark, monkeypatch):
     assert [got[i] for i in range(len(texts))] == brute_components(texts)
 
 
+def test_a_passage_that_many_documents_share_brings_no_pairs(spark):
+    passage = words(900, 30)
+    own = [[f"word{k}x{i}" for i in range(100)] for k in range(400)]
+    texts = [" ".join(o[:50] + passage + o[50:]) for o in own]
+    docs = table(spark, texts).select(F.col("doc_id").alias("id"), "text", F.col("doc_id").alias("component"))
+    assert near_duplicates._left_between_groups(docs.select("id", "component"), docs.select("id", "text"), 50_000).count() == 0
+
+
+def test_repeated_shingles_are_marked(spark):
+    texts = [" ".join(words(k % 40, 60)) for k in range(60)]  # twenty texts stand twice
+    bitmap = near_duplicates._repeated_shingles(table(spark, texts).select("text"), 2, 3_000, lambda s: s)
+    sets = [s for _, s in near_duplicates.distinct_shingles(pa.array(texts), 5)]
+    assert all(near_duplicates._is_set(bitmap, s).all() == (k % 40 < 20) for k, s in enumerate(sets))
+
+
 def test_no_pair_at_the_limit_is_dropped_unseen():
     rng, rows = np.random.default_rng(3), []
     for k in range(20_000):
