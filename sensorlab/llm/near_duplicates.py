@@ -199,17 +199,15 @@ def _place(shingles: np.ndarray) -> np.ndarray:
     return (shingles >> np.uint64(64 - BITMAP_BITS.bit_length() + 1)).astype(np.int64)
 
 
-def _is_set(bitmap: np.ndarray | None, shingles: np.ndarray) -> np.ndarray:
-    if bitmap is None:
-        return np.zeros(len(shingles), bool)
+def _is_set(bitmap: np.ndarray, shingles: np.ndarray) -> np.ndarray:
     place = _place(shingles)
     return bitmap[place >> 3] >> (7 - (place & 7)).astype(np.uint8) & 1 == 1
 
 
-def _beginning(s: np.ndarray, frequent: np.ndarray | None) -> np.ndarray:
-    """The first shingles of a set in the common order, of which linked sets share one."""
+def _beginning(s: np.ndarray, frequent: np.ndarray) -> tuple[np.ndarray, int]:
+    """The first shingles of a set in the common order, of which linked sets share one, and how many are rare."""
     often = _is_set(frequent, s)
-    return np.concatenate([s[~often], s[often]])[: len(s) - -(-MIN_PERCENT * len(s) // 100) + 1]
+    return np.concatenate([s[~often], s[often]])[: len(s) - -(-MIN_PERCENT * len(s) // 100) + 1], int((~often).sum())
 
 
 def _repeated_shingles(texts: DataFrame, least: int, n_shingles: int, pick) -> np.ndarray:
@@ -255,13 +253,13 @@ def _beginnings(frequent: np.ndarray, shared: np.ndarray):
         for batch in batches:
             ids, found = batch.column(0).to_pylist(), []
             for k, s in distinct_shingles(batch.column(1), SHINGLE_WORDS):
-                first = _beginning(s, frequent) if len(s) else s
+                first, rare = _beginning(s, frequent) if len(s) else (s, 0)
                 place = np.flatnonzero(_is_set(shared, first))
-                found.append((first[place], np.full(len(place), ids[k]), np.full(len(place), len(s)), place))
+                found.append((first[place], *(np.full(len(place), x) for x in (ids[k], len(s), rare)), place))
             if found:
                 shingle, *rest = (np.concatenate(x) for x in zip(*found))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(shingle.view(np.int64)), *(pa.array(r, pa.int64()) for r in rest)], ["shingle", "id", "n", "place"]
+                    [pa.array(shingle.view(np.int64)), *(pa.array(r, pa.int64()) for r in rest)], ["shingle", "id", "n", "rare", "place"]
                 )
 
     return run
@@ -273,16 +271,29 @@ def _left_between_groups(placed: DataFrame, texts: DataFrame, n_shingles: int) -
     texts = where_set(texts, bit, land_table(bitmaps(placed.select(bit.alias("place"))), "distinct_sets"))
     sample = texts.where(F.pmod(F.xxhash64("id"), F.lit(SAMPLE_SHARE)) == 0).select("text")
     frequent = _repeated_shingles(sample, FREQUENT, n_shingles // SAMPLE_SHARE, lambda s: s)
-    shared = _repeated_shingles(texts.select("text"), 2, n_shingles // 4, lambda s: _beginning(s, frequent))
+    shared = _repeated_shingles(texts.select("text"), 2, n_shingles // 4, lambda s: _beginning(s, frequent)[0])
     run = _beginnings(frequent, shared)
-    rows = texts.mapInArrow(run, "shingle long, id long, n long, place long").join(placed.select("id", "component"), "id")
+    rows = texts.mapInArrow(run, "shingle long, id long, n long, rare long, place long").join(placed.select("id", "component"), "id")
     rows = land_table(rows, "beginnings")
     groups = rows.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"))
     rows = land_table(rows.join(groups.where("low < high").select("shingle"), "shingle"), "shared_beginnings")
-    left, right = (rows.select("shingle", *(F.col(c).alias(f"{c}_{k}") for c in rows.columns[1:])) for k in "ab")
-    met = left.join(right, "shingle").where("id_a < id_b AND component_a <> component_b")
-    met = met.where(f"100 * least(n_a, n_b) >= {MIN_PERCENT} * greatest(n_a, n_b)")
-    shared = met.groupBy(F.col("id_a").alias("a"), F.col("id_b").alias("b")).agg(
+
+    def meeting(left: DataFrame, right: DataFrame, condition: str) -> DataFrame:
+        a, b = (side.select("shingle", *(F.col(c).alias(f"{c}_{k}") for c in rows.columns[1:])) for side, k in ((left, "a"), (right, "b")))
+        sizes = f"100 * least(n_a, n_b) >= {MIN_PERCENT} * greatest(n_a, n_b)"
+        return a.join(b, "shingle").where(f"component_a <> component_b AND {sizes} AND {condition}")
+
+    rare, frequent = rows.where("place < rare"), rows.where("place >= rare")
+    # Sets without a common rare shingle can only be linked by what is frequent in both, and then the
+    # rare shingles of the two are at most a third of that: one of the two has few. Only such sets look for
+    # partners here, so documents that share one common passage and differ otherwise do not all meet.
+    few = f"rare_{{0}} * {2 * MIN_PERCENT} <= {100 - MIN_PERCENT} * (n_{{0}} - rare_{{0}})"
+    enough = f"100 * least(n_a - rare_a, n_b - rare_b) >= {MIN_PERCENT} * (rare_a + rare_b + greatest(n_a - rare_a, n_b - rare_b))"
+    looking = frequent.where(few.format("a").replace("_a", ""))
+    met = meeting(rare, rare, "id_a < id_b").union(
+        meeting(looking, frequent, f"{enough} AND (id_a < id_b OR NOT {few.format('b')})")
+    )
+    shared = met.groupBy(F.least("id_a", "id_b").alias("a"), F.greatest("id_a", "id_b").alias("b")).agg(
         F.count("*").alias("common"),
         F.min(F.col("n_a") + F.col("n_b")).alias("sizes"),
         F.min(F.least(F.col("n_a") - F.col("place_a"), F.col("n_b") - F.col("place_b")) - 1).alias("rest"),

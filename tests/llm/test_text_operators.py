@@ -90,6 +90,19 @@ def test_a_passage_that_many_documents_share_brings_no_pairs(spark):
     assert near_duplicates._left_between_groups(docs.select("id", "component"), docs.select("id", "text"), 50_000).count() == 0
 
 
+@pytest.mark.parametrize("n_own", [9, 14])
+def test_texts_that_are_mostly_one_passage_meet_only_where_they_may_be_linked(spark, n_own):
+    passage = words(900, 60)
+    texts = [" ".join(passage + [f"word{k}x{i}" for i in range(n_own if k % 40 else 4)]) for k in range(200)]
+    docs = table(spark, texts).select(F.col("doc_id").alias("id"), "text", F.col("doc_id").alias("component"))
+    found = near_duplicates._left_between_groups(docs.select("id", "component"), docs.select("id", "text"), 15_000)
+    found = {(r["a"], r["b"]) for r in found.collect()}
+    sets = [shingles(t) for t in texts]
+    linked = {(a, b) for b in range(200) for a in range(b) if 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])}
+    assert linked <= found
+    assert len(found) < len(linked) + 1_000
+
+
 def test_repeated_shingles_are_marked(spark):
     texts = [" ".join(words(k % 40, 60)) for k in range(60)]  # twenty texts stand twice
     bitmap = near_duplicates._repeated_shingles(table(spark, texts).select("text"), 2, 3_000, lambda s: s)
