@@ -168,6 +168,15 @@ def clustering_cost(
     return per.agg(F.sum(F.col("_s") - ysq / F.col("_n")).alias("cost"))
 
 
+def distance_to_mean(df: DataFrame, cols: Sequence[str], prediction: str = "cluster") -> DataFrame:
+    """Add ``distance``, the Euclidean distance of every row to the mean of its cluster."""
+    means = df.groupBy(prediction).agg(*[F.avg(F.col(c).cast("double")).alias(f"_mean_{c}") for c in cols])
+    squares = [F.pow(F.col(c).cast("double") - F.col(f"_mean_{c}"), F.lit(2.0)) for c in cols]
+    # One row per cluster.
+    joined = df.join(F.broadcast(means), prediction)
+    return joined.withColumn("distance", F.sqrt(reduce(lambda p, q: p + q, squares))).select(*df.columns, "distance")
+
+
 def _unrest(model: KMeansModel, data: DataFrame, cols: Sequence[str]) -> float:
     """How far one more step would move the centres: squared distances, each weighted by its cluster's points."""
     centres = model.clusterCenters()

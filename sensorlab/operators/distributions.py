@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorlab.functions.randomness import uniform
+from sensorlab.operators.windows import sequence_positions
 from sensorlab.session import checkpoint_root
 
 
@@ -168,3 +169,26 @@ def scatter_points(df: DataFrame, cols: Sequence[str], key: Sequence[str], seed:
         complete = complete.where(F.col(c).isNotNull())
     kept = complete.where(uniform(seed, key) < F.lit(float(fraction)))
     return kept.select(*key, *cols)
+
+
+def group_quartiles(df: DataFrame, groups: Sequence[str], value: str) -> DataFrame:
+    """``q1`` and ``q3`` of the non-null values of every group, linearly interpolated at ``p * (n - 1)``.
+
+    All values are sorted over all tasks and looked up by position, so neither a group that holds
+    most rows nor one with only distinct values has to fit in one task. Groups with a null
+    among their columns have no quartiles.
+    """
+    rows = df.where(F.col(value).isNotNull()).select(*groups, F.col(value).cast("double").alias("_v"))
+    placed = sequence_positions(rows, [*groups, "_v"])
+    extent = placed.groupBy(*groups).agg(F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    at = F.col("_pos") - F.col("_first")
+
+    def part_of_quartile(p: float):
+        exact = F.lit(p) * (F.col("_n") - 1)
+        share = exact - F.floor(exact)
+        return F.when(at == F.floor(exact), F.lit(1.0) - share).when(at == F.floor(exact) + 1, share) * F.col("_v")
+
+    wanted = placed.join(extent, list(groups)).select(
+        *groups, part_of_quartile(0.25).alias("q1"), part_of_quartile(0.75).alias("q3")
+    )
+    return wanted.where("q1 IS NOT NULL OR q3 IS NOT NULL").groupBy(*groups).agg(F.sum("q1").alias("q1"), F.sum("q3").alias("q3"))

@@ -124,7 +124,12 @@ def one_hot_drop_last(index: str | Column, size: int) -> Column:
 
 
 def principal_components(df: DataFrame, cols: Sequence[str], k: int = 3) -> np.ndarray:
-    """Fit PCA on the columns and return the ``len(cols) × k`` component matrix.
+    """The ``len(cols) × k`` matrix of :func:`components_and_shares`."""
+    return components_and_shares(df, cols, k)[0]
+
+
+def components_and_shares(df: DataFrame, cols: Sequence[str], k: int = 3) -> tuple[np.ndarray, list[float]]:
+    """Fit PCA on the columns: the ``len(cols) × k`` component matrix and each component's share of the variance.
 
     Components are unit eigenvectors of the sample covariance, largest variance
     first, each signed so that its largest-magnitude loading is positive. The
@@ -140,7 +145,14 @@ def principal_components(df: DataFrame, cols: Sequence[str], k: int = 3) -> np.n
         i = int(np.argmax(np.abs(pc[:, j])))
         if pc[i, j] < 0:
             pc[:, j] = -pc[:, j]
-    return pc
+    return pc, [float(share) for share in model.explainedVariance]
+
+
+def component_loadings(df: DataFrame, cols: Sequence[str], k: int = 3) -> DataFrame:
+    """``component, feature, loading, variance_share``: what each principal component is made of."""
+    pc, shares = components_and_shares(df, cols, k)
+    rows = [(j + 1, c, float(pc[i, j]), shares[j]) for j in range(k) for i, c in enumerate(cols)]
+    return df.sparkSession.createDataFrame(rows, "component int, feature string, loading double, variance_share double")
 
 
 def project(df: DataFrame, cols: Sequence[str], components: np.ndarray, names: Sequence[str]) -> DataFrame:

@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from sensorlab.sources.inline import sql_over_view
+
 
 def filter_equals(df: DataFrame, col: str, value: Any) -> DataFrame:
     """Rows whose column equals ``value`` exactly; quotes in ``value`` are plain text."""
@@ -109,19 +111,26 @@ def first_rows(df: DataFrame, n: int, order_by: Sequence[str]) -> DataFrame:
     return df.orderBy(*[F.col(c).asc() for c in order_by]).limit(int(n))
 
 
-def map_callable(df: DataFrame, fn: Callable[..., Any], cols: Sequence[str], schema: str) -> DataFrame:
+def map_callable(
+    df: DataFrame, fn: Callable[..., Any], cols: Sequence[str], schema: str, keep: Sequence[str] = ()
+) -> DataFrame:
     """Map each row's ``cols`` through a Python function returning a value or a tuple.
 
     ``schema`` is the DDL of the result (``"a double"`` or ``"a double, b string"``);
-    a tuple result becomes one column per field. The function runs in
-    Arrow-batched Python workers.
+    a tuple result becomes one column per field, and None gives nulls. The columns ``keep``
+    stay in front. The function runs in Arrow-batched Python workers.
     """
     fields = T.StructType.fromDDL(schema)
     if len(fields) == 1:
         mapper = F.udf(fn, fields[0].dataType, useArrow=True)
-        return df.select(mapper(*[F.col(c) for c in cols]).alias(fields[0].name))
-    mapper = F.udf(lambda *v: tuple(fn(*v)), fields, useArrow=True)
-    return df.select(mapper(*[F.col(c) for c in cols]).alias("_m")).select("_m.*")
+        return df.select(*keep, mapper(*[F.col(c) for c in cols]).alias(fields[0].name))
+
+    def record(*values: Any) -> tuple | None:
+        found = fn(*values)
+        return None if found is None else tuple(found)
+
+    mapper = F.udf(record, fields, useArrow=True)
+    return df.select(*keep, mapper(*[F.col(c) for c in cols]).alias("_m")).select(*keep, "_m.*")
 
 
 def filter_callable(df: DataFrame, fn: Callable[[Any], bool], col: str) -> DataFrame:
@@ -133,3 +142,26 @@ def filter_callable(df: DataFrame, fn: Callable[[Any], bool], col: str) -> DataF
     """
     predicate = F.udf(lambda v: bool(fn(v)), "boolean", useArrow=True)
     return df.where(predicate(F.col(col)))
+
+
+def condition_losses(df: DataFrame, conditions: Sequence[str]) -> DataFrame:
+    """What each of several SQL conditions costs: ``rule_no, rule, n_failed, n_failed_only, n_left``.
+
+    A row passes a condition only if it is true; null fails. ``n_failed_only`` counts the rows that
+    fail this condition alone, ``n_left`` those that pass it and all before it. Rows are
+    counted per combination of failures in one scan, and the rest works on these counts.
+    """
+    failures = ", ".join(f"NOT coalesce(({condition}\n), false)" for condition in conditions)
+    counts = sql_over_view(
+        df.sparkSession, f"SELECT array({failures}) AS failed, count(*) AS n FROM rows_to_test GROUP BY 1", rows_to_test=df
+    )
+    rules = df.sparkSession.createDataFrame(list(enumerate(conditions, 1)), "rule_no int, rule string")
+    tried = counts.select("n", "failed", F.posexplode("failed").alias("k", "fails"))
+    alone = F.size(F.filter("failed", lambda f: f)) == 1
+    passed = ~F.exists(F.slice("failed", 1, F.col("k") + 1), lambda f: f)
+    totals = tried.groupBy((F.col("k") + 1).alias("rule_no")).agg(
+        F.sum(F.when(F.col("fails"), F.col("n"))).alias("n_failed"),
+        F.sum(F.when(F.col("fails") & alone, F.col("n"))).alias("n_failed_only"),
+        F.sum(F.when(passed, F.col("n"))).alias("n_left"),
+    )
+    return rules.join(totals, "rule_no", "left").na.fill(0, ["n_failed", "n_failed_only", "n_left"])

@@ -40,3 +40,16 @@ def latest_revision(df: DataFrame, key: str = "doc_id", rev: str = "rev") -> Dat
 def merge_latest(state: DataFrame, updates: DataFrame, key: str = "doc_id", rev: str = "rev") -> DataFrame:
     """Upsert ``updates`` into ``state``: a lower or equal revision never replaces a higher one."""
     return latest_revision(state.unionByName(updates), key, rev)
+
+
+def latest_change(changes: DataFrame, key: str = "doc_id", rev: str = "rev", deleted: str = "deleted") -> DataFrame:
+    """One row per ``key``: its newest version or, if that is newer still, its deletion.
+
+    ``deleted`` is true on deletions, whose other columns may be null. At equal revision numbers
+    the version wins. A deletion stays as a row, so a late older version cannot bring the
+    document back, while a newer one does.
+    """
+    cols = changes.columns
+    others = [c for c in cols if c != key]
+    order = F.struct(revision_number(rev).alias("_rn"), (~F.col(deleted)).alias("_live"), *[F.col(c) for c in others])
+    return changes.groupBy(key).agg(F.max(order).alias("_best")).select(*[c if c == key else F.col(f"_best.{c}") for c in cols])

@@ -8,14 +8,17 @@ repeat on any cluster layout.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
+from datetime import datetime
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorlab.operators import clustering, correlation, features, profile, relational, sampling
-from sensorlab.operators.supervised import classifier, fit_and_score_classifier
+from sensorlab.functions.randomness import uniform
+from sensorlab.operators import clustering, correlation, distributions, features, profile, relational, sampling
+from sensorlab.operators.supervised import classifier, fit_and_score_classifier, fit_class_model
 from sensorlab.plans.common import land_table, one_row
 from sensorlab.session import new_location
 from sensorlab.sources.tables import accel_samples
@@ -166,6 +169,118 @@ def activity_feature_etl(
     return land_table(out, "activity_features", path)
 
 
+# -- recordings ---------------------------------------------------------------
+
+RECORDING_NAME = re.compile(r"acc-([0-9]{8})-([0-9]{6})-([^-]+)-([^-]+)-([^-]+)\.txt")
+MEASURES = [f"{kind}_{axis}" for kind in ("mean", "stddev") for axis in AXES]
+
+
+def recording_details(name: str) -> tuple[datetime, str, str] | None:
+    """Time, activity and person from a file name such as ``acc-20300314-091244-jog-u07031-r00012.txt``."""
+    parts = RECORDING_NAME.fullmatch(name)
+    if parts is None:
+        return None
+    day, time = parts[1], parts[2]
+    try:
+        recorded_at = datetime(*(int(x) for x in (day[:4], day[4:6], day[6:], time[:2], time[2:4], time[4:])))
+    except ValueError:  # no such date or time of day
+        return None
+    return recorded_at, parts[3], parts[4]
+
+
+def activity_recording_catalog(
+    spark: SparkSession, base_dir: str, details: Callable[[str], tuple | None] = recording_details
+) -> DataFrame:
+    """One row per recording file with what its name says and whether its labels agree.
+
+    ``details`` maps a file name to ``(recorded_at, activity, person)`` or None. It runs once per
+    file, after the samples have been counted.
+    """
+    files = accel_samples(spark, base_dir).groupBy("source").agg(
+        F.count_distinct("seq").alias("n_samples"),
+        F.min("class").alias("_low"),
+        F.max("class").alias("_high"),
+        F.count_if(F.col("class").isNull()).alias("_unlabelled"),
+    )
+    read = relational.map_callable(
+        files, details, ["source"], "recorded_at timestamp_ntz, activity string, person string", keep=files.columns
+    )
+    same = (F.col("_low") == F.col("activity")) & (F.col("_high") == F.col("activity")) & (F.col("_unlabelled") == 0)
+    agrees = F.when(F.col("activity").isNotNull(), F.coalesce(same, F.lit(False)))
+    return read.select("source", "recorded_at", "activity", "person", "n_samples", agrees.alias("label_agrees"))
+
+
+def recording_measures(df: DataFrame) -> DataFrame:
+    """Mean and spread of each axis per recording (``source`` and ``class``); repeated samples count once."""
+    means = [F.avg(a).alias(f"mean_{a}") for a in AXES]
+    spreads = [F.stddev_samp(a).alias(f"stddev_{a}") for a in AXES]
+    once = df.dropDuplicates(["source", "seq", "class"])
+    return once.groupBy("source", "class").agg(F.count(F.lit(1)).alias("n_rows"), *means, *spreads)
+
+
+def activity_recording_outliers(spark: SparkSession, base_dir: str, whis: float = 1.5) -> DataFrame:
+    """Recordings with a mean or spread beyond the box-plot fences of their class, and which it is."""
+    measured = land_table(recording_measures(accel_samples(spark, base_dir)), "recording_measures")
+    values = F.explode(F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).alias("value")) for m in MEASURES]))
+    long = measured.select("class", values.alias("v")).select("class", "v.*")
+    fence = F.lit(whis) * (F.col("q3") - F.col("q1"))
+    fences = (
+        distributions.group_quartiles(long, ["class", "measure"], "value")
+        .groupBy("class")
+        .pivot("measure", MEASURES)
+        .agg(F.first(F.struct((F.col("q1") - fence - 1e-9).alias("low"), (F.col("q3") + fence + 1e-9).alias("high"))))
+    )
+    fences = fences.select("class", *[F.col(m).alias(f"_{m}") for m in MEASURES])
+    outside = [F.when((F.col(m) < F.col(f"_{m}.low")) | (F.col(m) > F.col(f"_{m}.high")), F.lit(m)) for m in MEASURES]
+    found = measured.join(fences, "class").withColumn("outside", F.array_compact(F.array(*outside)))
+    return found.where(F.size("outside") > 0).select("source", "class", "n_rows", *MEASURES, "outside")
+
+
+def is_seen(seed: int = 42, unseen: float = 0.2) -> Column:
+    """Whether a recording is one to learn from; the others are kept back whole."""
+    return uniform(seed, ["source"]) >= F.lit(unseen)
+
+
+def train_recording_classifier(spark: SparkSession, base_dir: str, model_path: str, seed: int = 42, trees: int = 30) -> None:
+    """Fit the activity forest on the recordings to learn from and save it for scoring others."""
+    seen = points(accel_samples(spark, base_dir)).where(is_seen(seed))
+    estimator = classifier("forest", seed=seed, num_trees=trees, max_depth=5)
+    fit_class_model(seen, AXES, estimator, "class").write().save(model_path)
+
+
+RECORDING_OUTLIERS_SQL = f"""
+WITH once AS (SELECT DISTINCT source, seq, class, x, y, z FROM accel_samples),
+measured AS (
+    SELECT source, class, count(*) AS n_rows, {", ".join(f"avg({a}) AS mean_{a}" for a in AXES)},
+           {", ".join(f"stddev_samp({a}) AS stddev_{a}" for a in AXES)}
+    FROM once GROUP BY source, class
+), fences AS (
+    SELECT class, {", ".join(f"quantile_cont({m}, 0.25) AS q1_{m}, quantile_cont({m}, 0.75) AS q3_{m}" for m in MEASURES)}
+    FROM measured GROUP BY class
+), tested AS (
+    SELECT source, class, n_rows, {", ".join(MEASURES)}, list_filter([{", ".join(
+        f"CASE WHEN {m} < q1_{m} - 1.5 * (q3_{m} - q1_{m}) - 1e-9 OR {m} > q3_{m} + 1.5 * (q3_{m} - q1_{m}) + 1e-9 THEN '{m}' END"
+        for m in MEASURES)}], lambda o: o IS NOT NULL) AS outside
+    FROM measured JOIN fences USING (class)
+)
+SELECT * FROM tested WHERE len(outside) > 0
+"""
+
+RECORDING_CATALOG_SQL = r"""
+WITH files AS (
+    SELECT source, count(DISTINCT seq) AS n_samples, list(DISTINCT class) AS classes,
+           regexp_extract(source, '^acc-([0-9]{8})-([0-9]{6})-([^-]+)-([^-]+)-([^-]+)\.txt$', ['day', 'time', 'activity', 'person']) AS p
+    FROM accel_samples GROUP BY source
+), read AS (
+    SELECT *, try_strptime(p.day || p.time, '%Y%m%d%H%M%S') AS recorded_at FROM files
+)
+SELECT source, recorded_at, CASE WHEN recorded_at IS NOT NULL THEN p.activity END AS activity,
+       CASE WHEN recorded_at IS NOT NULL THEN p.person END AS person, n_samples,
+       CASE WHEN recorded_at IS NOT NULL THEN classes = [p.activity] END AS label_agrees
+FROM read
+"""
+
+
 # -- clustering --------------------------------------------------------------
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorlab.operators import distributions, features, relational, sampling, windows
+from sensorlab.operators import clustering, distributions, features, relational, sampling, windows
 from sensorlab.operators.revisions import latest_revision, revision_number
 from sensorlab.plans.common import land_table
 from sensorlab.session import new_location
@@ -214,6 +214,31 @@ def window_features_pca(spark: SparkSession, base_dir: str, k: int = 3) -> DataF
     return scored.select("device_id", "doc_id", "ts", *[f"pc{j + 1}" for j in range(k)])
 
 
+def window_feature_loadings(spark: SparkSession, base_dir: str, k: int = 3) -> DataFrame:
+    """What the principal components are made of: each feature's loading and each component's share of the variance."""
+    return features.component_loadings(land_table(window_feature_rows(spark, base_dir), "telemetry_window_features"), FEATURES, k)
+
+
+def telemetry_machine_states(spark: SparkSession, base_dir: str, path: str | None = None) -> DataFrame:
+    """Every reading with the machine state it belongs to, and whether it fits that state.
+
+    The two states are clusters of the projected window features. A reading is an anomaly if it
+    lies further from the mean of its state than the upper box-plot fence of these distances.
+    Writes the table and returns it.
+    """
+    scores = ["pc1", "pc2", "pc3"]
+    projected = land_table(window_features_pca(spark, base_dir), "window_features_pca")
+    grouped = clustering.kmeans_assign(projected, scores, k=2, seed=1)[0].withColumnRenamed("cluster", "state")
+    placed = land_table(clustering.distance_to_mean(grouped, scores, "state"), "machine_states")
+    limits = distributions.group_quartiles(placed, ["state"], "distance")
+    limits = limits.select("state", (F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))).alias("_limit"))
+    # One row per state.
+    flagged = placed.join(F.broadcast(limits), "state").withColumn("is_anomaly", F.col("distance") > F.col("_limit"))
+    return land_table(
+        flagged.select("device_id", "doc_id", "ts", "state", "distance", "is_anomaly"), "telemetry_machine_states", path
+    )
+
+
 def pca_scatter_sample(spark: SparkSession, base_dir: str, fraction: float = 0.8, seed: int = 42) -> DataFrame:
     """A repeatable random share of the component scores as dimension1 to dimension3."""
     scores = window_features_pca(spark, base_dir)

@@ -60,9 +60,18 @@ WEATHER_HOURLY = T.StructType(
     ]
 )
 
+WASHER_DELETIONS = T.StructType(
+    [
+        T.StructField("doc_id", T.StringType()),
+        T.StructField("rev", T.StringType()),
+        T.StructField("received_at", T.TimestampType()),
+    ]
+)
+
 SCHEMAS: dict[str, T.StructType] = {
     "accel_samples": ACCEL_SAMPLES,
     "washer_telemetry": WASHER_TELEMETRY,
+    "washer_deletions": WASHER_DELETIONS,
     "weather_hourly": WEATHER_HOURLY,
 }
 
@@ -93,5 +102,9 @@ def washer_telemetry(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "washer_telemetry")
 
 
+def washer_deletions(spark: SparkSession, base_dir: str) -> DataFrame:
+    return read_table(spark, base_dir, "washer_deletions")
+
+
 def weather_hourly(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "weather_hourly")

@@ -10,10 +10,12 @@ batch logs and commits the classes it updated, once
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from sensorlab.plans.activity import is_seen, points
 from sensorlab.plans.weather import clean_reports
 from sensorlab.sources.tables import ACCEL_SAMPLES, WEATHER_HOURLY
 from sensorlab.streaming import upsert_log as log
@@ -39,6 +41,44 @@ def stream_clean_weather(
     return spark.read.schema(WEATHER_HOURLY_CLEAN).parquet(out_dir)
 
 
+SCORED_SAMPLES = T.StructType(
+    [*ACCEL_SAMPLES.fields, T.StructField("seen", T.BooleanType()), T.StructField("predicted", T.StringType())]
+)
+
+
+def stream_activity_scores(
+    spark: SparkSession,
+    source_dir: str,
+    model_path: str,
+    out_dir: str,
+    checkpoint: str,
+    seed: int = 42,
+    files_per_batch: int | None = None,
+) -> DataFrame:
+    """Score arriving accelerometer points with a saved classifier; every point is written once.
+
+    ``seen`` tells whether the recording is one that the model, trained with the same ``seed``,
+    learned from. Classes that it never saw are no obstacle.
+    """
+    reader = spark.readStream.schema(ACCEL_SAMPLES)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", int(files_per_batch))
+    arriving = points(reader.parquet(source_dir)).withColumn("seen", is_seen(seed))
+    query = (
+        PipelineModel.load(model_path)
+        .transform(arriving)
+        .select(*SCORED_SAMPLES.fieldNames())
+        .writeStream.format("parquet")
+        .option("path", out_dir)
+        .option("checkpointLocation", checkpoint)
+        .outputMode("append")
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    return spark.read.schema(SCORED_SAMPLES).parquet(out_dir)
+
+
 WEATHER_HOURLY_CLEAN = T.StructType(
     [
         T.StructField(f.name, T.DoubleType() if f.name in (

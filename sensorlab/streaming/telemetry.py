@@ -23,12 +23,11 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from sensorlab.operators import windows
-from sensorlab.operators.revisions import latest_revision, revision_number
-from sensorlab.sources.tables import WASHER_TELEMETRY
+from sensorlab.operators.revisions import latest_change, latest_revision, revision_number
+from sensorlab.plans.telemetry import CHANNELS, FEATURES
+from sensorlab.sources.tables import WASHER_DELETIONS, WASHER_TELEMETRY
 from sensorlab.streaming import upsert_log as log
 
-CHANNELS = ["temperature", "voltage", "flowrate", "frequency", "hardness", "speed"]
-FEATURES = [f"{kind}_{c}" for c in CHANNELS for kind in ("min", "max")]
 HOUR_MS = 3_600_000
 
 
@@ -101,6 +100,62 @@ def stream_current_state(
     return current_state(spark, out_dir)
 
 
+def stream_compacted_state(
+    spark: SparkSession,
+    source_dir: str,
+    out_dir: str,
+    checkpoint: str,
+    files_per_batch: int | None = None,
+    compact_every: int = 50,
+) -> DataFrame:
+    """The current-state table, with all batches so far folded into one snapshot at the end.
+
+    Snapshots are also taken on the way. Each takes the place of its logs only after both gave the
+    same table; after a stop in between, the next call compacts what is left.
+    """
+    stream_current_state(spark, source_dir, out_dir, checkpoint, files_per_batch, compact_every)
+    log.compact_all(spark, _state_path(out_dir), WASHER_TELEMETRY, latest_revision)
+    return current_state(spark, out_dir)
+
+
+# -- current state with deletions ---------------------------------------------------
+
+CHANGE_SCHEMA = T.StructType([*WASHER_TELEMETRY.fields, T.StructField("deleted", T.BooleanType())])
+
+
+def undeleted_state(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The newest version of every document that was not deleted after it."""
+    newest = latest_change(log.read_log(spark, f"{out_dir}/changes", CHANGE_SCHEMA).drop(log.BATCH_COL))
+    return newest.where(~F.col("deleted")).drop("deleted")
+
+
+def stream_state_with_deletions(
+    spark: SparkSession,
+    versions_dir: str,
+    deletions_dir: str,
+    out_dir: str,
+    checkpoint: str,
+    files_per_batch: int | None = None,
+    compact_every: int | None = 50,
+) -> DataFrame:
+    """Keep a current-state table in step with a store that also deletes documents.
+
+    Versions and deletions arrive as files in two folders, in any order and batching. The newest
+    deletion of a document is kept for good, also if the document has not arrived yet.
+    """
+    reader = spark.readStream.option("maxFilesPerTrigger", int(files_per_batch)) if files_per_batch else spark.readStream
+    versions = reader.schema(WASHER_TELEMETRY).parquet(versions_dir).withColumn("deleted", F.lit(False))
+    deletions = reader.schema(WASHER_DELETIONS).parquet(deletions_dir).withColumn("deleted", F.lit(True))
+    table = f"{out_dir}/changes"
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        log.write_batch(latest_change(batch.select(*CHANGE_SCHEMA.fieldNames())), table, batch_id)
+        compact_if_due(spark, table, CHANGE_SCHEMA, batch_id, compact_every, latest_change)
+
+    run_until_caught_up(versions.unionByName(deletions, allowMissingColumns=True), handle, checkpoint)
+    return undeleted_state(spark, out_dir)
+
+
 # -- hourly voltage --------------------------------------------------------------
 
 HOURLY_SCHEMA = T.StructType(

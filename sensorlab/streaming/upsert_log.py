@@ -19,6 +19,7 @@ bounded however long the stream runs.
 
 from __future__ import annotations
 
+import logging
 import uuid
 from collections.abc import Callable, Sequence
 
@@ -27,6 +28,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+logger = logging.getLogger(__name__)
+
 BATCH_COL = "batch_id"
 _COMMIT_SCHEMA = "batch_id long, attempt string"
 EPOCH = 1000
@@ -138,6 +141,18 @@ def read_latest(spark: SparkSession, table: str, schema: T.StructType, keys: Seq
     return latest_per_key(read_log(spark, table, schema), keys).select(*schema.fieldNames())
 
 
+def _fingerprint(df: DataFrame) -> tuple:
+    """Row count and two order-independent 64-bit sums over all columns; equal tables have equal ones."""
+    cols = sorted(df.columns)
+    return tuple(
+        df.agg(
+            F.count(F.lit(1)),
+            F.bit_xor(F.xxhash64(F.lit(1), *cols)),
+            F.sum(F.xxhash64(F.lit(2), *cols).cast("decimal(20,0)")),
+        ).first()
+    )
+
+
 def compact(
     spark: SparkSession,
     table: str,
@@ -145,22 +160,40 @@ def compact(
     upto: int,
     merge: Callable[[DataFrame], DataFrame] | None = None,
     keys: Sequence[str] = (),
-) -> None:
-    """Snapshot the merged log up to batch ``upto`` so that readers start there.
+) -> bool:
+    """Snapshot the merged log up to batch ``upto`` so that readers start there; tells whether they do.
 
     ``merge`` reduces the log (rows with ``batch_id``) to the rows that still
     matter, keeping ``batch_id``; by default the latest batch per ``keys``. A
     snapshot already committed for ``upto`` is kept as it is.
+
+    The snapshot replaces its logs only once it has been read back and gives the same merged
+    rows as they do. Until then, and if a run stops half-way, readers stay with the logs.
     """
     if int(upto) in snapshots(spark, table):
-        return
+        return True
+    merge = merge or (lambda rows: latest_per_key(rows, keys))
+    columns = [*schema.fieldNames(), BATCH_COL]
     log = read_log(spark, table, schema, before=int(upto) + 1)
-    merged = merge(log) if merge is not None else latest_per_key(log, keys)
     attempt = uuid.uuid4().hex
-    merged.select(*schema.fieldNames(), BATCH_COL).write.mode("errorifexists").parquet(
-        f"{table.rstrip('/')}/snapshot={int(upto)}/attempt={attempt}"
-    )
+    path = f"{table.rstrip('/')}/snapshot={int(upto)}/attempt={attempt}"
+    merge(log).select(*columns).write.mode("errorifexists").parquet(path)
+    full = T.StructType([*schema.fields, T.StructField(BATCH_COL, T.LongType())])
+    written = spark.read.schema(full).parquet(path)
+    if _fingerprint(merge(log).select(*columns)) != _fingerprint(merge(written).select(*columns)):
+        logger.warning("snapshot %s differs from its logs, which stay in use", path)
+        return False
     _commit(spark, _snapshots_path(table), upto, attempt)
+    return True
+
+
+def compact_all(
+    spark: SparkSession, table: str, schema: T.StructType, merge: Callable[[DataFrame], DataFrame] | None = None, keys: Sequence[str] = ()
+) -> bool:
+    """Fold every batch committed so far into one snapshot; true also if there is nothing to fold."""
+    done = max(snapshots(spark, table), default=-1)
+    newest = max(committed(spark, table, since=done + 1), default=done)
+    return newest == done or compact(spark, table, schema, newest, merge, keys)
 
 
 def share_of_total(df: DataFrame, count_col: str, name: str = "share") -> DataFrame:
