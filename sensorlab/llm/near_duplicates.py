@@ -265,16 +265,34 @@ def _beginnings(frequent: np.ndarray, shared: np.ndarray):
     return run
 
 
-def _left_between_groups(placed: DataFrame, texts: DataFrame, n_shingles: int) -> DataFrame:
-    """Pairs ``a < b`` in different components, among them all that are linked."""
+def _shared_beginnings(placed: DataFrame, texts: DataFrame, n_shingles: int) -> DataFrame:
+    """``shingle, id, n, rare, place`` of the shingles at the beginning of each set that other sets may have too."""
     bit = place(F.col("id"), BITMAP_BITS)
     texts = where_set(texts, bit, land_table(bitmaps(placed.select(bit.alias("place"))), "distinct_sets"))
     sample = texts.where(F.pmod(F.xxhash64("id"), F.lit(SAMPLE_SHARE)) == 0).select("text")
     frequent = _repeated_shingles(sample, FREQUENT, n_shingles // SAMPLE_SHARE, lambda s: s)
     shared = _repeated_shingles(texts.select("text"), 2, n_shingles // 4, lambda s: _beginning(s, frequent)[0])
-    run = _beginnings(frequent, shared)
-    rows = texts.mapInArrow(run, "shingle long, id long, n long, rare long, place long").join(placed.select("id", "component"), "id")
-    rows = land_table(rows, "beginnings")
+    rows = texts.mapInArrow(_beginnings(frequent, shared), "shingle long, id long, n long, rare long, place long")
+    return land_table(rows.join(placed.select("id"), "id", "left_semi"), "beginnings")
+
+
+def _with_purest(rows: DataFrame, placed: DataFrame) -> DataFrame:
+    """Each set with a frequent shingle, paired with the set that has least besides the frequent ones.
+
+    Where many texts are variants of one, nearly all are linked with the purest of them, so groups
+    merge at a cost in proportion to their size before any search within them.
+    """
+    rows = rows.where("place >= rare").join(placed.select("id", "component"), "id")
+    order = F.struct("rare", "n", "id", "component")
+    purest = rows.groupBy("shingle").agg(F.min(order).alias("p"))
+    met = rows.join(purest, "shingle").where("component <> p.component")
+    met = met.where(f"100 * least(n, p.n) >= {MIN_PERCENT} * greatest(n, p.n)")
+    return met.select(F.least("id", "p.id").alias("a"), F.greatest("id", "p.id").alias("b")).distinct()
+
+
+def _left_between_groups(placed: DataFrame, rows: DataFrame) -> DataFrame:
+    """Pairs ``a < b`` in different components, among them all that are linked."""
+    rows = rows.join(placed.select("id", "component"), "id")
     groups = rows.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"))
     rows = land_table(rows.join(groups.where("low < high").select("shingle"), "shingle"), "shared_beginnings")
 
@@ -354,6 +372,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     without words have no shingle and stand alone. Ids must be unique and not null;
     other columns are not read. An empty table gives an empty result.
     """
+    spark = docs.sparkSession
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     signed = land_table(signatures(docs, id_col, text_col), "signatures")
     fingerprint = ["n_shingles", "set_a", "set_b"]
@@ -363,16 +382,19 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     sets = land_table(sets, "sets")
 
     placed = sets.select("id", "signature", F.col("id").alias("component"))
-    tested = None
+    tested = spark.createDataFrame([], "a long, b long")
+
+    def merge_linked(pairs: DataFrame) -> None:
+        nonlocal placed, tested
+        new = land_table(_only_possible(pairs.join(tested, ["a", "b"], "left_anti"), sets), "candidates")
+        placed = land_table(_merged(placed, _confirmed(new, texts)), "placed")
+        tested = tested.union(new)
+
     for orders in PASSES:
-        pairs = _candidates(placed, orders)
-        if tested is not None:
-            pairs = pairs.join(tested, ["a", "b"], "left_anti")
-        tested = land_table(_only_possible(pairs, sets), "candidates")
-        placed = land_table(_merged(placed, _confirmed(tested, texts)), "placed")
-    pairs = _left_between_groups(placed, texts, sets.agg(F.sum("n_shingles")).first()[0] or 0).join(tested, ["a", "b"], "left_anti")
-    left = land_table(_only_possible(pairs, sets), "candidates")
-    placed = land_table(_merged(placed, _confirmed(left, texts)), "placed")
+        merge_linked(_candidates(placed, orders))
+    rows = _shared_beginnings(placed, texts, sets.agg(F.sum("n_shingles")).first()[0] or 0)
+    merge_linked(_with_purest(rows, placed))
+    merge_linked(_left_between_groups(placed, rows))
 
     named = same.join(placed.select(F.col("id").alias("first_id"), "component"), "first_id").select(
         *fingerprint, "component"

@@ -87,7 +87,8 @@ def test_a_passage_that_many_documents_share_brings_no_pairs(spark):
     own = [[f"word{k}x{i}" for i in range(100)] for k in range(400)]
     texts = [" ".join(o[:50] + passage + o[50:]) for o in own]
     docs = table(spark, texts).select(F.col("doc_id").alias("id"), "text", F.col("doc_id").alias("component"))
-    assert near_duplicates._left_between_groups(docs.select("id", "component"), docs.select("id", "text"), 50_000).count() == 0
+    rows = near_duplicates._shared_beginnings(docs, docs.select("id", "text"), 50_000)
+    assert near_duplicates._left_between_groups(docs, rows).count() == 0
 
 
 @pytest.mark.parametrize("n_own", [9, 14])
@@ -95,8 +96,8 @@ def test_texts_that_are_mostly_one_passage_meet_only_where_they_may_be_linked(sp
     passage = words(900, 60)
     texts = [" ".join(passage + [f"word{k}x{i}" for i in range(n_own if k % 40 else 4)]) for k in range(200)]
     docs = table(spark, texts).select(F.col("doc_id").alias("id"), "text", F.col("doc_id").alias("component"))
-    found = near_duplicates._left_between_groups(docs.select("id", "component"), docs.select("id", "text"), 15_000)
-    found = {(r["a"], r["b"]) for r in found.collect()}
+    rows = near_duplicates._shared_beginnings(docs, docs.select("id", "text"), 15_000)
+    found = {(r["a"], r["b"]) for r in near_duplicates._left_between_groups(docs, rows).collect()}
     sets = [shingles(t) for t in texts]
     linked = {(a, b) for b in range(200) for a in range(b) if 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])}
     assert linked <= found
