@@ -31,20 +31,25 @@ def with_result(
     inputs: list[str],
     name: str,
     kind: T.DataType,
+    output: str | None = None,
 ) -> DataFrame:
     """``df`` with one more column: column ``name`` of what ``run`` makes of the columns ``inputs``.
 
+    It is called ``output`` in the result, by default ``name`` as well.
+
     ``run`` must yield one batch per batch, with its rows in order. Each result travels with its
     row, so no key is needed: null ids and repeated rows are as good as any.
     """
     columns = df.columns
+    places = [columns.index(name) for name in inputs]
 
     def whole_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = next(run(iter([batch.select(inputs)])))
-            yield pa.RecordBatch.from_arrays([*batch.columns, found.column(name)], [*columns, name])
+            found = next(run(iter([batch.select(places)])))
+            yield pa.RecordBatch.from_arrays([*batch.columns, found.column(name)], [*columns, output or name])
 
-    return df.mapInArrow(whole_rows, T.StructType([*df.schema.fields, T.StructField(name, kind)]))
+    # Under plain names on the way in, since Spark takes a dot in a name for a field of a struct there.
+    return df.toDF(*(f"c{k}" for k in range(len(columns)))).mapInArrow(whole_rows, T.StructType([*df.schema.fields, T.StructField(output or name, kind)]))
 
 
 def one_row(spark: SparkSession, schema: str | T.StructType, values: tuple) -> DataFrame:
