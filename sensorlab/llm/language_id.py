@@ -25,7 +25,6 @@ from sensorlab.plans.common import with_result
 from sensorlab.sources.tables import scan_parquet, table_path
 
 DOCS_PER_LANGUAGE = 80
-CHARS_PER_DOC = 6_000
 LETTERS_PER_LANGUAGE = 25_000  # size of each automaton's sample; more letters, more memory per executor
 UNDETERMINED = "und"
 
@@ -94,9 +93,25 @@ def _letter_codes(alphabet: list[str]) -> np.ndarray:
     return codes
 
 
+def common_words(known: DataFrame) -> DataFrame:
+    """``lang, word``: per language the words that most texts have, up to ``LETTERS_PER_LANGUAGE`` letters.
+
+    ``known`` has ``lang`` and ``text``; texts are read whole.
+    """
+    words = F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))).alias("word")
+    counted = known.select("lang", words).where("word <> ''").groupBy("lang", "word").agg(F.count("*").alias("n"))
+    order = Window.partitionBy("lang").orderBy(F.desc("n"), F.xxhash64("word"), "word")
+    # Every word has a letter, so no more words than letters are wanted, and tasks keep no more of them.
+    first = counted.withColumn("r", F.row_number().over(order)).where(F.col("r") <= LETTERS_PER_LANGUAGE)
+    length = F.sum(F.length("word")).over(order.rowsBetween(Window.unboundedPreceding, -1))
+    return first.withColumn("before", F.coalesce(length, F.lit(0))).where(
+        F.col("before") < LETTERS_PER_LANGUAGE
+    ).select("lang", "word", "r")
+
+
 def fit(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> LanguageModel:
-    """Learn from a bounded sample: per language at most ``DOCS_PER_LANGUAGE`` texts, their
-    first ``CHARS_PER_DOC`` characters, and distinct words up to ``LETTERS_PER_LANGUAGE``.
+    """Learn from a bounded sample: per language ``DOCS_PER_LANGUAGE`` whole texts, and of their
+    words the commonest up to ``LETTERS_PER_LANGUAGE`` letters.
 
     Rows without text or language are ignored. Without any row every text is undetermined.
     """
@@ -109,20 +124,11 @@ def fit(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lan
         .where(F.col("n") <= DOCS_PER_LANGUAGE)
         .select("id")
     )
-    texts = known.select(
-        F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), F.substring(text_col, 1, CHARS_PER_DOC).alias("text")
-    )
-    # At most DOCS_PER_LANGUAGE ids per language, so the broadcast and the collected sample are bounded.
-    rows = texts.join(F.broadcast(chosen), "id", "left_semi").dropDuplicates(["id", "lang"]).collect()
-    words: dict[str, dict[str, None]] = {}
-    for row in sorted(rows, key=lambda r: (r["lang"], r["id"])):
-        letters = "".join(c if c.isalpha() else " " for c in row["text"].lower())
-        words.setdefault(row["lang"], {}).update(dict.fromkeys(letters.split()))
-    samples = {}
-    for lang, found in words.items():
-        ends = np.cumsum([len(w) for w in found])
-        samples[lang] = list(found)[: int(np.searchsorted(ends, LETTERS_PER_LANGUAGE)) + 1]
-    samples = {lang: found for lang, found in samples.items() if found}
+    texts = known.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), F.col(text_col).alias("text"))
+    # At most DOCS_PER_LANGUAGE ids per language, so the broadcast is bounded, as are the words collected.
+    samples: dict[str, list[str]] = {}
+    for row in common_words(texts.join(F.broadcast(chosen), "id", "left_semi")).orderBy("lang", "r").collect():
+        samples.setdefault(row["lang"], []).append(row["word"])
     alphabet = sorted({c for found in samples.values() for w in found for c in w})
     codes = _letter_codes(alphabet)
     names = sorted(samples)
@@ -220,9 +226,11 @@ def predict(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_
     return rows.mapInArrow(_predict(model), "id long, lang_pred string, score double").withColumnRenamed("id", "doc_id")
 
 
-def with_language(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Every row of ``docs`` with the language of its text as ``lang_pred``; ids may be null or repeat."""
-    return with_result(docs, _predict(model), [id_col, text_col], "lang_pred", T.StringType())
+def with_language(
+    docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text", output: str = "lang_pred"
+) -> DataFrame:
+    """Every row of ``docs`` with the language of its text as column ``output``; ids may be null or repeat."""
+    return with_result(docs, _predict(model), [id_col, text_col], "lang_pred", T.StringType(), output)
 
 
 def held_out(parts: int, part: int, id_col: str = "doc_id"):

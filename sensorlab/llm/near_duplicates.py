@@ -296,9 +296,11 @@ def _left_between_groups(placed: DataFrame, rows: DataFrame) -> DataFrame:
     groups = rows.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"))
     rows = land_table(rows.join(groups.where("low < high").select("shingle"), "shingle"), "shared_beginnings")
 
-    def meeting(left: DataFrame, right: DataFrame, condition: str) -> DataFrame:
+    def meeting(left: DataFrame, right: DataFrame, before: str, condition: str) -> DataFrame:
         a, b = (side.select("shingle", *(F.col(c).alias(f"{c}_{k}") for c in rows.columns[1:])) for side, k in ((left, "a"), (right, "b")))
-        sizes = f"100 * least(n_a, n_b) >= {MIN_PERCENT} * greatest(n_a, n_b)"
+        # Common shingles stand before this one in both sets or behind it in both.
+        most = f"({before} + least(n_a - place_a, n_b - place_b))"
+        sizes = f"{100 + MIN_PERCENT} * {most} >= {MIN_PERCENT} * (n_a + n_b)"
         return a.join(b, "shingle").where(f"component_a <> component_b AND {sizes} AND {condition}")
 
     rare, frequent = rows.where("place < rare"), rows.where("place >= rare")
@@ -306,10 +308,9 @@ def _left_between_groups(placed: DataFrame, rows: DataFrame) -> DataFrame:
     # rare shingles of the two are at most a third of that: one of the two has few. Only such sets look for
     # partners here, so documents that share one common passage and differ otherwise do not all meet.
     few = f"rare_{{0}} * {2 * MIN_PERCENT} <= {100 - MIN_PERCENT} * (n_{{0}} - rare_{{0}})"
-    enough = f"100 * least(n_a - rare_a, n_b - rare_b) >= {MIN_PERCENT} * (rare_a + rare_b + greatest(n_a - rare_a, n_b - rare_b))"
     looking = frequent.where(few.format("a").replace("_a", ""))
-    met = meeting(rare, rare, "id_a < id_b").union(
-        meeting(looking, frequent, f"{enough} AND (id_a < id_b OR NOT {few.format('b')})")
+    met = meeting(rare, rare, "least(place_a, place_b)", "id_a < id_b").union(
+        meeting(looking, frequent, "least(place_a - rare_a, place_b - rare_b)", f"(id_a < id_b OR NOT {few.format('b')})")
     )
     shared = met.groupBy(F.least("id_a", "id_b").alias("a"), F.greatest("id_a", "id_b").alias("b")).agg(
         F.count("*").alias("common"),

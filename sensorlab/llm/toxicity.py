@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from sensorlab.functions.randomness import uniform
 from sensorlab.llm.language_id import held_out
 from sensorlab.plans.common import land_table, with_result
 from sensorlab.sources.tables import scan_parquet, table_path
@@ -177,6 +178,11 @@ class ToxicityModel:
     intercept: float
 
 
+def drawn(wanted: int, n_rows: int):
+    """Whether a row is in a sample of about ``wanted`` of ``n_rows``, by its ``id``; exact for any number of rows."""
+    return (uniform(5, ["id"]) < F.lit(wanted / max(n_rows, 1))) | F.lit(n_rows <= wanted)
+
+
 def fit(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic") -> ToxicityModel:
     """Learn from labelled texts (1 toxic, 0 clean; others are ignored).
 
@@ -186,9 +192,7 @@ def fit(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lab
     rows = labelled.where(F.col(label_col).isin(0, 1)).select(
         F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("toxic")
     )
-    share = TRAINING_ROWS / max(rows.count(), 1)
-    if share < 1:
-        rows = rows.where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < int(share * 1_000_000))
+    rows = rows.where(drawn(TRAINING_ROWS, rows.count()))
     sample = land_table(rows.select("text", "toxic").repartition(12), "labelled_texts")
     sizes = {r["toxic"]: r["count"] for r in sample.groupBy("toxic").count().collect()}
     n_toxic, n_clean = sizes.get(1, 0), sizes.get(0, 0)
@@ -238,9 +242,11 @@ def predict(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text_
     return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
 
 
-def with_score(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Every row of ``docs`` with its ``score``; ids may be null or repeat."""
-    return with_result(docs, _scores(model), [id_col, text_col], "score", T.DoubleType())
+def with_score(
+    docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text_col: str = "text", output: str = "score"
+) -> DataFrame:
+    """Every row of ``docs`` with its score as column ``output``; ids may be null or repeat."""
+    return with_result(docs, _scores(model), [id_col, text_col], "score", T.DoubleType(), output)
 
 
 def labelled_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:

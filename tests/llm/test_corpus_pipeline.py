@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import corpus_pipeline
-from sensorlab.llm import toxicity
+from sensorlab.llm import language_id, toxicity
 from tests.llm.test_text_operators import DOCS, words
 
 
@@ -29,3 +29,24 @@ def test_scores_stay_with_their_rows(spark):
     assert [(r["doc_id"], r["text"], r["score"] > 0.5) for r in scored] == [
         (None, "zork", True), (1, "zork", True), (1, "fine", False)
     ]
+
+
+def test_the_training_sample_keeps_its_size(spark):
+    ids = spark.range(20_000_000)
+    assert 60 < ids.where(toxicity.drawn(100_000, 20_000_000_000)).count() < 150  # about 100 of this part of the rows
+    assert ids.limit(50).where(toxicity.drawn(100, 50)).count() == 50
+
+
+def test_columns_with_the_names_of_results_or_dots_stay(spark):
+    # Made-up texts; the wrong language of the first is put right.
+    rows = [(k, "the cat and the dog" if k % 2 else "der hund und die katze", "de" if k % 2 == 0 else "en", "s", 0) for k in range(12)]
+    rows.append((13, "the dog and the cat", "de", "s", 0))
+    docs = spark.createDataFrame(rows, DOCS).selectExpr("*", "1 AS score", "2 AS lang_pred", "3 AS `a.b`")
+    told = corpus_pipeline.drop_undetermined_language(spark, docs, "")
+    assert told.columns == docs.columns
+    assert {r["doc_id"]: r["lang"] for r in told.collect()}[13] == "en"
+
+
+def test_words_of_whole_texts_are_learned(spark):
+    texts = spark.createDataFrame([("en", "filler " * 5_000 + "ending")], "lang string, text string")
+    assert {r["word"] for r in language_id.common_words(texts).collect()} == {"filler", "ending"}
