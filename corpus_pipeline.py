@@ -18,14 +18,14 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame
     """Documents that the toxicity model, learned from ``labels``, does not reject."""
     labels = scan_parquet(spark, table_path(base_dir, "labels"))
     model = toxicity.fit(toxicity.labelled_documents(docs, labels))
-    return toxicity.with_score(docs, model).where(F.col("score") < toxicity.THRESHOLD).select(docs.columns)
+    return toxicity.with_score(docs, model, output="__score").where(F.col("__score") < toxicity.THRESHOLD).drop("__score")
 
 
 def drop_undetermined_language(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Documents whose language can be told; where ``lang`` is missing it is filled in."""
+    """Documents whose language can be told, with ``lang`` as their text shows it, whatever it said before."""
     model = language_id.fit(docs.where(~language_id.held_out(4, 2)))
-    told = language_id.with_language(docs, model).where(F.col("lang_pred") != language_id.UNDETERMINED)
-    return told.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
+    told = language_id.with_language(docs, model, output="__lang").where(F.col("__lang") != language_id.UNDETERMINED)
+    return told.withColumn("lang", F.col("__lang")).drop("__lang")
 
 
 def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
@@ -38,7 +38,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, base_dir: str)
     # Written once, since a key made by position could differ when the rows are computed again.
     rows = land_table(docs.withColumn("__row", F.monotonically_increasing_id()), "numbered")
     repeated = near_duplicates.near_duplicates(rows, "__row").where(~F.col("kept"))
-    return rows.join(repeated.select(F.col("doc_id").alias("__row")), "__row", "left_anti").select(docs.columns)
+    return rows.join(repeated.select(F.col("doc_id").alias("__row")), "__row", "left_anti").drop("__row")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
