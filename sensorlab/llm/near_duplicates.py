@@ -266,14 +266,17 @@ def _beginnings(frequent: np.ndarray, shared: np.ndarray):
 
 
 def _shared_beginnings(placed: DataFrame, texts: DataFrame, n_shingles: int) -> DataFrame:
-    """``shingle, id, n, rare, place`` of the shingles at the beginning of each set that other sets may have too."""
+    """``shingle, id, n, rare, place`` of the shingles at the beginning of each set that other sets may have too.
+
+    A few rows of copies that are not in ``placed`` come along; joining with ``placed`` drops them.
+    """
     bit = place(F.col("id"), BITMAP_BITS)
     texts = where_set(texts, bit, land_table(bitmaps(placed.select(bit.alias("place"))), "distinct_sets"))
     sample = texts.where(F.pmod(F.xxhash64("id"), F.lit(SAMPLE_SHARE)) == 0).select("text")
     frequent = _repeated_shingles(sample, FREQUENT, n_shingles // SAMPLE_SHARE, lambda s: s)
     shared = _repeated_shingles(texts.select("text"), 2, n_shingles // 4, lambda s: _beginning(s, frequent)[0])
     rows = texts.mapInArrow(_beginnings(frequent, shared), "shingle long, id long, n long, rare long, place long")
-    return land_table(rows.join(placed.select("id"), "id", "left_semi"), "beginnings")
+    return land_table(rows, "beginnings")
 
 
 def _with_purest(rows: DataFrame, placed: DataFrame) -> DataFrame:
