@@ -144,3 +144,45 @@ def rolling_min_max(
     return rolling_frames(
         df, min_max_aggregates(channels), order_by, partition_by, following, block_rows, num_ranges
     )
+
+
+def last_known(
+    df: DataFrame,
+    cols: Sequence[str],
+    time: str,
+    order_by: Sequence[str],
+    partition_by: Sequence[str],
+    block_rows: int = 100_000,
+    num_ranges: int | None = None,
+) -> DataFrame:
+    """Replace each of ``cols`` by its last non-null value up to and including the row, per series.
+
+    Adds ``oldest_<time>``, the least ``time`` among the rows that the values come from, null if
+    there are none. ``order_by`` must put the series key first and identify rows uniquely. A long
+    series is worked on in blocks of ``block_rows``: what a block starts with comes from the last
+    values of the blocks before it, one row per block, so no task holds a whole series.
+    """
+    size = F.lit(max(int(block_rows), 1)).cast("long")
+    seen = [F.when(F.col(c).isNotNull(), F.struct(F.col(c).alias("value"), F.col(time).alias("at"))).alias(f"_{c}") for c in cols]
+    placed = sequence_positions(df, order_by, num_ranges).select(
+        "*", F.floor(F.col("_pos") / size).cast("long").alias("_blk"), *seen
+    )
+    ends = placed.groupBy(*partition_by, "_blk").agg(
+        *[F.max_by(f"_{c}", F.when(F.col(c).isNotNull(), F.col("_pos"))).alias(f"_{c}") for c in cols]
+    )
+    before = Window.partitionBy(*partition_by).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    starts = ends.select(
+        *[F.col(k).alias(f"_key{i}") for i, k in enumerate(partition_by)],
+        F.col("_blk").alias("_start_blk"),
+        *[F.last(f"_{c}", ignorenulls=True).over(before).alias(f"_start_{c}") for c in cols],
+    )
+    same = F.col("_blk") == F.col("_start_blk")
+    for i, k in enumerate(partition_by):
+        same &= F.col(k).eqNullSafe(F.col(f"_key{i}"))
+    here = Window.partitionBy(*partition_by, "_blk").orderBy("_pos").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    known = placed.join(starts, same).select(
+        *[c for c in df.columns if c not in cols],
+        *[F.coalesce(F.last(f"_{c}", ignorenulls=True).over(here), F.col(f"_start_{c}")).alias(f"_{c}") for c in cols],
+    )
+    times = F.array_min(F.array(*[F.col(f"_{c}.at") for c in cols])).alias(f"oldest_{time}")
+    return known.select(*[F.col(f"_{c}.value").alias(c) if c in cols else F.col(c) for c in df.columns], times)

@@ -11,6 +11,7 @@ from __future__ import annotations
 import re
 from collections.abc import Callable
 from datetime import datetime
+from functools import reduce
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -344,8 +345,76 @@ def activity_gaussian_mixture(spark: SparkSession, base_dir: str, k: int = 14, s
     return out.select("source", "seq", "cluster", "probability")
 
 
+def activity_clustering_comparison(spark: SparkSession, base_dir: str, k: int = 14, seed: int = 1) -> DataFrame:
+    """Silhouettes of four ways to cluster the same points: raw, L1-normalised, x times 10, and a Gaussian mixture.
+
+    ``silhouette_raw`` measures the clusters on the axes themselves, ``silhouette_fitted`` on
+    the features that the variant was fitted on.
+    """
+    pts = points(accel_samples(spark, base_dir)).select(*AXES)
+    normalized = [c.alias(f"n{a}") for c, a in zip(features.l1_normalized(AXES), AXES)]
+    pts = land_table(pts.select("*", *normalized, (F.col("x") * 10).alias("x10")), "clustering_points")
+    variants = {"raw": AXES, "normalized": ["nx", "ny", "nz"], "rescaled": ["y", "z", "x10"], "mixture": AXES}
+    rows = []
+    for variant, cols in variants.items():
+        if variant == "mixture":
+            assigned = clustering.gaussian_mixture(pts, cols, k, seed)
+        else:
+            assigned, _ = clustering.kmeans_assign(pts, cols, k, seed)
+        weighted = clustering.point_weights(assigned, list(dict.fromkeys([*AXES, *cols])), ["cluster"]).persist()
+        try:
+            size = weighted.agg(F.sum(clustering.WEIGHT).cast("long"), F.count_distinct("cluster")).first()
+            raw = clustering.silhouette(weighted, AXES, "cluster", clustering.WEIGHT)
+            fitted = raw if cols == AXES else clustering.silhouette(weighted, cols, "cluster", clustering.WEIGHT)
+        finally:
+            weighted.unpersist()
+        rows.append((variant, size[0] or 0, size[1], raw, fitted))
+    return spark.createDataFrame(
+        rows, "variant string, n_points bigint, n_clusters int, silhouette_raw double, silhouette_fitted double"
+    )
+
+
 # -- classification ----------------------------------------------------------
 
+WINDOW_SAMPLES = 50
+WINDOW_MEASURES = [f"{kind}_{a}" for kind in ("mean", "stddev", "min", "max") for a in AXES]
+
+
+def movement_windows(df: DataFrame, size: int = WINDOW_SAMPLES) -> DataFrame:
+    """Mean, spread and range of each axis over ``size`` consecutive samples of a recording.
+
+    Repeated samples count once. Windows in which an axis has fewer than two values are left out.
+    """
+    once = df.dropDuplicates(SAMPLE_KEY)
+    measures = {"mean": F.avg, "stddev": F.stddev_samp, "min": F.min, "max": F.max}
+    window = F.floor(F.col("seq") / F.lit(size)).cast("long").alias("window_no")
+    found = once.groupBy("source", "class", window).agg(
+        F.count(F.lit(1)).alias("n_rows"), *[f(a).alias(f"{kind}_{a}") for kind, f in measures.items() for a in AXES]
+    )
+    return relational.filter_not_null(found, WINDOW_MEASURES)
+
+
+def activity_window_classifier(
+    spark: SparkSession, base_dir: str, seed: int = 42, folds: int = 5, trees: int = 30
+) -> DataFrame:
+    """The activity of every stretch of movement, told by a forest that never saw its recording.
+
+    Recordings are dealt whole into ``folds``; each fold is predicted by a model of the others.
+    """
+    fold = F.floor(uniform(seed, ["source"]) * folds).cast("int").alias("fold")
+    found = land_table(movement_windows(accel_samples(spark, base_dir)).select("*", fold), "movement_windows")
+    parts = []
+    for k in range(folds):
+        others, own = found.where(F.col("fold") != k), found.where(F.col("fold") == k)
+        classes = [r["class"] for r in others.select("class").distinct().limit(2).collect()]
+        if len(classes) < 2:  # nothing to choose between
+            parts.append(own.withColumn("predicted", F.lit(classes[0] if classes else None).cast("string")))
+            continue
+        estimator = classifier("forest", seed=seed, num_trees=trees, max_depth=5)
+        parts.append(fit_class_model(others, WINDOW_MEASURES, estimator, "class").transform(own))
+    columns = ["source", "class", "window_no", "n_rows", *WINDOW_MEASURES, "fold", "predicted"]
+    return reduce(DataFrame.unionByName, [p.select(*columns) for p in parts])
+
 
 def _score_classes(spark: SparkSession, pts: DataFrame, estimator, seed: int, compress: bool = True) -> DataFrame:
     marked = sampling.split_column(pts, seed, SAMPLE_KEY, (0.8, 0.2), ("train", "test"), "_part")

@@ -149,6 +149,20 @@ def fluid_scatter_sample(spark: SparkSession, base_dir: str, fraction: float = 0
     return distributions.scatter_points(current_readings(spark, base_dir, axes), axes, ["doc_id"], seed, fraction)
 
 
+SENSOR_CHANNELS = ["voltage", "frequency", "speed", "hardness", "temperature", "flowrate", "fluidlevel"]
+
+
+def telemetry_machine_snapshots(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every current reading completed with the last known values of the machine's other sensors.
+
+    ``oldest_ts`` tells how old the oldest of these values is. A late reading counts from its own
+    time on, and a corrected one replaces the value that it corrects wherever that was carried on.
+    """
+    cur = current_readings(spark, base_dir, ["device_id", "ts", *SENSOR_CHANNELS])
+    cur = cur.select("device_id", "doc_id", "ts", *SENSOR_CHANNELS)
+    return windows.last_known(cur, SENSOR_CHANNELS, "ts", ["device_id", "ts", "doc_id"], ["device_id"])
+
+
 # -- sliding windows -----------------------------------------------------------
 
 
@@ -354,3 +368,13 @@ FROM ({CURRENT_READINGS_SQL})
 WHERE voltage IS NOT NULL
 GROUP BY 1, 2
 """
+
+_KNOWN_SQL = ", ".join(f"last_value({c} IGNORE NULLS) OVER so_far AS {c}" for c in SENSOR_CHANNELS)
+_KNOWN_AT_SQL = ", ".join(
+    f"last_value(CASE WHEN {c} IS NOT NULL THEN ts END IGNORE NULLS) OVER so_far" for c in SENSOR_CHANNELS
+)
+MACHINE_SNAPSHOTS_SQL = f"""
+SELECT device_id, doc_id, ts, {_KNOWN_SQL}, least({_KNOWN_AT_SQL}) AS oldest_ts
+FROM ({CURRENT_READINGS_SQL})
+WINDOW so_far AS (PARTITION BY device_id ORDER BY ts, doc_id ROWS UNBOUNDED PRECEDING)
+"""
