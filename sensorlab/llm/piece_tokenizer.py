@@ -4,7 +4,7 @@ Byte-pair merging usually runs word by word with a queue. Here the symbols of al
 words of a batch lie in flat arrays and merge together: each round finds the
 best-ranked pair of every word, merges it everywhere in the word from the left, closes
 the gaps, and looks up only the pairs that changed. Words that are done leave the
-arrays. Words seen before are taken from a bounded cache.
+arrays. Very long words are cut where no piece can cross. Words seen before are taken from a bounded cache.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ import hashlib
 import os
 import re
 from collections.abc import Iterator
+from heapq import heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -24,10 +25,12 @@ from sensorlab.llm.shingles import slices, utf8_buffer
 from sensorlab.sources.tables import scan_parquet, table_path
 
 CACHED_WORDS = 700_000  # at some 200 bytes each, per Python worker
+LONG_PART = 500  # characters from which an unbroken part of a word merges by itself
 MODEL_FILE = "piece_bpe_32k.model"
 
 _SPACE = "▁"  # stands for a space in the vocabulary
 _NONE = np.int32(2**31 - 1)
+_GONE = -(2**31)  # a symbol that became part of the one before it
 _NORMAL, _UNKNOWN, _CONTROL, _BYTE = 1, 2, 3, 6
 
 
@@ -87,9 +90,12 @@ class PieceTokenizer:
                 for part in (left, right):
                     if part is not None and self.rank[whole] <= self.rank[part]:
                         single[part] = True
+        neighbours = {(ord(a) << 21) + ord(b) for piece in self.ids for a, b in zip(piece, piece[1:])}
+        self.neighbours = np.array(sorted(neighbours), dtype=np.int64)
         self.pairs = np.array(sorted(found), dtype=np.int64)
         self.merged = np.array([found[k] for k in self.pairs.tolist()] + [0], dtype=np.int32)
         self.single = single
+        self.found = found
         self.size = size
 
     def _look_up(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -99,6 +105,12 @@ class PieceTokenizer:
         hit = self.pairs[np.minimum(at, len(self.pairs) - 1)] == key
         return np.where(hit & (left >= 0) & (right >= 0), self.merged[at], _NONE)
 
+    def _are_neighbours(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Whether some piece has these two characters side by side."""
+        key = (left.astype(np.int64) << 21) + right
+        at = np.minimum(np.searchsorted(self.neighbours, key), len(self.neighbours) - 1)
+        return self.neighbours[at] == key
+
     def _merge(self, symbols: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Merge all words to the end; returns final symbols with their words, words kept together."""
         rank = np.append(self.rank, _NONE).astype(np.int64)
@@ -139,15 +151,62 @@ class PieceTokenizer:
             into[changed] = np.where(word[changed] == word[changed + 1], new, _NONE)
         return np.concatenate([s for s, _ in done]), np.concatenate([w for _, w in done])
 
+    def _merge_in_order(self, symbols: np.ndarray) -> np.ndarray:
+        """Merge one long part with a queue, best-ranked and leftmost pair first."""
+        now = symbols.tolist()
+        after, before = list(range(1, len(now) + 1)), list(range(-1, len(now) - 1))
+        rank, find, size = self.rank, self.found.get, self.size
+        queue: list[tuple[int, int, int, int, int]] = []
+
+        def offer(i: int, j: int) -> None:
+            if i >= 0 and j < len(now) and now[i] >= 0 and now[j] >= 0:
+                whole = find(now[i] * size + now[j])
+                if whole is not None:
+                    heappush(queue, (int(rank[whole]), i, now[i], now[j], whole))
+
+        for i in range(len(now) - 1):
+            offer(i, i + 1)
+        while queue:
+            _, i, left, right, whole = heappop(queue)
+            j = after[i]
+            if now[i] != left or j >= len(now) or now[j] != right:
+                continue  # one of the two has merged with another since
+            now[i], now[j] = whole, _GONE
+            after[i] = after[j]
+            if after[j] < len(now):
+                before[after[j]] = i
+            offer(before[i], i)
+            offer(i, after[i])
+        return np.array([x for x in now if x != _GONE], np.int32)
+
+    def _merge_parts(self, symbols: np.ndarray, part: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Merge all parts, short ones together and each of the few long ones by itself.
+
+        Pieces that may only merge one at a time would cost a long part a round over all its
+        symbols for each of them.
+        """
+        long = np.bincount(part) > LONG_PART
+        short = ~long[part]
+        merged = [self._merge(symbols[short], part[short])] if short.any() else []
+        for k in np.flatnonzero(long):
+            begin, end = np.searchsorted(part, [k, k + 1])
+            found = self._merge_in_order(symbols[begin:end])
+            merged.append((found, np.full(len(found), k)))
+        return np.concatenate([s for s, _ in merged]), np.concatenate([w for _, w in merged])
+
     def _learn(self, words: list[str]) -> None:
         """Encode new words together and keep their ids, as little-endian bytes, in the cache."""
         if not words:
             return
         codes = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32)
         word = np.repeat(np.arange(len(words)), list(map(len, words)))
-        symbols, word = self._merge(self.letters[codes], word)
-        order = np.argsort(word, kind="stable")
-        symbols, word = symbols[order], word[order]
+        # No merge crosses two characters that are neighbours in no piece, so long words fall into short parts.
+        cut = (word[1:] != word[:-1]) | ~self._are_neighbours(codes[:-1], codes[1:])
+        part = np.concatenate([[0], np.cumsum(cut)])
+        word_of = word[np.concatenate([[True], cut])]
+        symbols, part = self._merge_parts(self.letters[codes], part)
+        order = np.argsort(part, kind="stable")
+        symbols, word = symbols[order], word_of[part[order]]
         unknown = np.flatnonzero(symbols < 0)
         if len(unknown):
             as_bytes = [[self.byte_ids[b] for b in chr(-1 - s).encode()] for s in symbols[unknown].tolist()]
