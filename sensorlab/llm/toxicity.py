@@ -19,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -31,6 +31,8 @@ from sensorlab.sources.tables import scan_parquet, table_path
 TRAINING_ROWS = 16_000  # about so many labelled texts are learned from, drawn by a hash of their id
 TERMS = 400  # word beginnings that the classifier knows
 TERM_VOTERS = 40  # of these, how many vote on their own
+CHANCE_FINDS = 0.05  # expected number of these that are typical of toxic texts by chance only
+MODEL_WEIGHT = 5.0
 THRESHOLD = 0.7
 
 #: Insults by kind and language; each list is one voter.
@@ -85,25 +87,35 @@ def _term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
+def _surprise(part: Column, n_part: int, rate: Column) -> Column:
+    """How unlikely ``part`` of ``n_part`` texts are if each has the term with probability ``rate`` (log scale)."""
+    share = part / n_part
+    having = F.when(part > 0, part * F.log(share / rate)).otherwise(0.0)
+    return having + F.when(share < 1, (n_part - part) * F.log((1 - share) / (1 - rate))).otherwise(0.0)
+
+
 def typical_terms(sample: DataFrame, n_toxic: int, n_clean: int) -> list[str]:
     """The word beginnings most typical of toxic texts, best first.
 
-    Ranked by a z-score of the difference in document frequency; chance finds mostly stay below 5.
-    Of beginnings that contain each other only the best is kept.
+    Ranked by how unlikely their counts are if toxic and clean texts had them equally often. Among
+    many beginnings some look typical by chance, so the limit rises with their number: fewer than
+    ``CHANCE_FINDS`` of those are expected to be kept. Of beginnings that contain each other
+    only the best is kept.
     """
     if not n_toxic or not n_clean:
         return []
-    p, q = F.col("toxic") / n_toxic, F.col("clean") / n_clean
-    both = (F.col("toxic") + F.col("clean") + 1) / (n_toxic + n_clean)
-    z = (p - q) / F.sqrt(both * (1 - both) * (1 / n_toxic + 1 / n_clean))
     counts = sample.select("text", "toxic").mapInArrow(_term_counts, "term string, toxic long, clean long")
+    counts = land_table(
+        counts.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")), "term_counts"
+    )
+    limit = float(np.log(max(counts.count(), 1) / CHANCE_FINDS))
+    rate = (F.col("toxic") + F.col("clean")) / (n_toxic + n_clean)
+    surprise = _surprise(F.col("toxic"), n_toxic, rate) + _surprise(F.col("clean"), n_clean, rate)
     best = (
-        counts.groupBy("term")
-        .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-        .where((F.col("toxic") >= 3) & (both < 1))
-        .withColumn("z", z)
-        .where((F.col("z") >= 5) & (p >= 5 * q))
-        .orderBy(F.desc("z"), F.length("term"), "term")
+        counts.where((rate < 1) & (F.col("toxic") / n_toxic >= 5 * F.col("clean") / n_clean))
+        .withColumn("surprise", surprise)
+        .where(F.col("surprise") >= limit)
+        .orderBy(F.desc("surprise"), F.length("term"), "term")
         .limit(10 * TERMS)
     )
     kept: list[str] = []
@@ -149,7 +161,9 @@ def label_model(votes: np.ndarray, toxic: np.ndarray, count: np.ndarray, rounds:
     texts labelled so, where the estimate starts. Each round estimates every voter's rate
     of firing in both classes, and how strongly voters are correlated within a class:
     where correlated voters fire together, each counts for less. Silence of a single voter
-    says nothing, silence of all of them does.
+    says nothing, silence of all of them does. The estimate counts as much as ``MODEL_WEIGHT``
+    labels: it decides on rare patterns, and the labels on common ones, so a voter that
+    often fires on clean texts cannot talk the model into calling them toxic.
     """
     belief = toxic.astype(float)
     silent = votes.sum(axis=1) == 0
@@ -168,7 +182,8 @@ def label_model(votes: np.ndarray, toxic: np.ndarray, count: np.ndarray, rounds:
         evidence = (votes * np.log(rates[0] / rates[1]) / (1 + votes @ repeated)).sum(axis=1)
         evidence[silent] = np.log(quiet[0] / quiet[1])
         evidence += np.log((totals[0] + 0.5) / (totals[1] + 0.5))
-        belief = 1 / (1 + np.exp(-np.clip(evidence, -30, 30)))
+        modelled = 1 / (1 + np.exp(-np.clip(evidence, -30, 30)))
+        belief = (count * toxic + MODEL_WEIGHT * modelled) / (count + MODEL_WEIGHT)
     return belief
 
 
