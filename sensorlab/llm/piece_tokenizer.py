@@ -248,26 +248,69 @@ def _tokenizer(path: str) -> PieceTokenizer:
     return _loaded[path]
 
 
+def _encoded(
+    file_name: str, batches: Iterator[pa.RecordBatch]
+) -> Iterator[tuple[PieceTokenizer, pa.Array, list[np.ndarray]]]:
+    """Tokenizer, document ids and token ids for one slice of a batch after the other."""
+    tokenizer = _tokenizer(SparkFiles.get(file_name))
+    for batch in batches:
+        data, offsets = utf8_buffer(batch.column(1))
+        for i, j in slices(offsets):
+            texts = [data[offsets[k] : offsets[k + 1]].tobytes().decode() for k in range(i, j)]
+            yield tokenizer, batch.column(0).slice(i, j - i), tokenizer.encode(texts)
+
+
 def _round_trips(file_name: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = _tokenizer(SparkFiles.get(file_name))
-        for batch in batches:
-            data, offsets = utf8_buffer(batch.column(1))
-            for i, j in slices(offsets):
-                texts = [data[offsets[k] : offsets[k + 1]].tobytes().decode() for k in range(i, j)]
-                ids = tokenizer.encode(texts)
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        batch.column(0).slice(i, j - i),
-                        pa.array([x.tobytes() for x in ids], pa.binary()),
-                        pa.array([tokenizer.decode(x) for x in ids], pa.string()),
-                    ],
-                    ["doc_id", "ids", "decoded"],
-                )
+        for tokenizer, doc_ids, ids in _encoded(file_name, batches):
+            yield pa.RecordBatch.from_arrays(
+                [
+                    doc_ids,
+                    pa.array([x.tobytes() for x in ids], pa.binary()),
+                    pa.array([tokenizer.decode(x) for x in ids], pa.string()),
+                ],
+                ["doc_id", "ids", "decoded"],
+            )
 
     return run
 
 
+def _parts(file_name: str, longest: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, doc_ids, ids in _encoded(file_name, batches):
+            sizes = np.array([len(x) for x in ids])
+            parts = -(-sizes // longest)
+            doc = np.repeat(np.arange(len(ids)), parts)
+            start = (np.arange(len(doc)) - np.repeat(np.cumsum(parts) - parts, parts)) * longest
+            ends = np.cumsum(np.minimum(sizes[doc] - start, longest))
+            tokens = pa.ListArray.from_arrays(
+                pa.array(np.concatenate([[0], ends]), pa.int32()), pa.array(np.concatenate(ids).astype(np.int32))
+            )
+            yield pa.RecordBatch.from_arrays([doc_ids.take(pa.array(doc)), pa.array(start), tokens], ["doc_id", "start", "tokens"])
+
+    return run
+
+
+def _with_vocabulary(docs: DataFrame, model_path: str | None, id_col: str, text_col: str) -> tuple[DataFrame, str]:
+    """The columns to encode, and the name under which executors find the vocabulary file."""
+    path = model_path or os.path.join(os.environ["TOKENIZER_DIR"], MODEL_FILE)
+    docs.sparkSession.sparkContext.addFile(path)
+    rows = docs.select(F.col(f"`{id_col}`").cast("long").alias("doc_id"), F.col(f"`{text_col}`").alias("text"))
+    return rows, os.path.basename(path)
+
+
+def encode_in_parts(
+    docs: DataFrame, longest: int, model_path: str | None = None, id_col: str = "doc_id", text_col: str = "text"
+) -> DataFrame:
+    """``doc_id, start, tokens``: the token ids of every text, in parts of at most ``longest`` ids.
+
+    ``start`` is the place of a part's first id in its text. Begin and end ids are included, so a
+    null or empty text has two ids. ``model_path`` is as for :func:`encode_and_decode`.
+    """
+    rows, file_name = _with_vocabulary(docs, model_path, id_col, text_col)
+    return rows.mapInArrow(_parts(file_name, longest), "doc_id long, start long, tokens array<int>")
+
+
 def encode_and_decode(
     docs: DataFrame, model_path: str | None = None, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -278,10 +321,8 @@ def encode_and_decode(
     begin and end ids. ``model_path`` is a vocabulary file that Spark's driver can read, by
     default the one in the folder named by ``TOKENIZER_DIR``; Spark hands it to the executors.
     """
-    path = model_path or os.path.join(os.environ["TOKENIZER_DIR"], MODEL_FILE)
-    docs.sparkSession.sparkContext.addFile(path)
-    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    return rows.mapInArrow(_round_trips(os.path.basename(path)), "doc_id long, ids binary, decoded string")
+    rows, file_name = _with_vocabulary(docs, model_path, id_col, text_col)
+    return rows.mapInArrow(_round_trips(file_name), "doc_id long, ids binary, decoded string")
 
 
 def document_tokens(spark: SparkSession, base_dir: str) -> DataFrame:

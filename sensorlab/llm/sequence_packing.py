@@ -1,8 +1,8 @@
 """Packing documents into training sequences of several permitted lengths.
 
-Lengths are UTF-8 bytes plus one end mark per document, as byte-level models read them.
-Pieces are placed by falling length into the open sequence that they fill best. When none
-has room, a new one opens in the size that costs least per byte of what would go into
+Texts are encoded first, so lengths are numbers of tokens, begin and end ids included, and
+the result holds the token ids that a model trains on. Pieces are placed by falling length into the open sequence that they fill best. When none
+has room, a new one opens in the size that costs least per token of what would go into
 it, looking ahead over the pieces still to come. In the end every sequence shrinks to the
 smallest permitted length that holds its contents.
 """
@@ -12,25 +12,26 @@ from __future__ import annotations
 from bisect import bisect_left, insort
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sensorlab.llm.piece_tokenizer import encode_in_parts
 from sensorlab.plans.common import land_table
 from sensorlab.sources.tables import scan_parquet, table_path
 
 CAPACITIES = (2048, 4096, 8192, 16384)
-ATTENTION_BYTES = 131_072  # a sequence of this length costs twice its length, as attention grows with the square
-GROUP_PIECES = 20_000  # pieces packed together in one task
+ATTENTION_TOKENS = 131_072  # a sequence of this length costs twice its length, as attention grows with the square
+GROUP_TOKENS = 4_000_000  # tokens packed together in one task
 
 
 def cost(capacity: int) -> float:
     """Relative cost of training on one sequence."""
-    return capacity * (1 + capacity / ATTENTION_BYTES)
+    return capacity * (1 + capacity / ATTENTION_TOKENS)
 
 
 def _cheapest(lengths: np.ndarray, first: int, capacities: tuple[int, ...]) -> int:
-    """The capacity with the least cost per byte if filled with ``first`` and what follows it."""
+    """The capacity with the least cost per token if filled with ``first`` and what follows it."""
     best, chosen = np.inf, capacities[-1]
     for capacity in capacities:
         room, k = capacity - int(lengths[first]), first + 1
@@ -70,36 +71,59 @@ def pack(lengths: np.ndarray, capacities: tuple[int, ...] = CAPACITIES) -> tuple
     return bins, offsets, sizes[bins]
 
 
-def _pack_group(pieces: pd.DataFrame) -> pd.DataFrame:
-    pieces = pieces.sort_values(["length", "doc_id", "start"], ascending=[False, True, True], ignore_index=True)
-    bins, offsets, capacity = pack(pieces["length"].to_numpy())
-    return pieces.assign(sequence=pieces.pop("part") * GROUP_PIECES * 4 + bins, position=offsets, capacity=capacity)
+def _pack_group(pieces: pa.Table) -> pa.Table:
+    """One row per sequence of a group, with the ids of its pieces one after the other."""
+    lengths = pieces["length"].to_numpy()
+    falling = np.lexsort([pieces["start"].to_numpy(), pieces["row"].to_numpy(), -lengths])
+    bins, offsets, capacity = pack(lengths[falling])
+    placed = np.lexsort([offsets, bins])
+    first = np.flatnonzero(np.diff(bins[placed], prepend=-1))  # the first piece of each sequence
+    inside = pieces.take(pa.array(falling[placed])).combine_chunks()
+    tokens = pa.concat_arrays(inside["tokens"].chunks).flatten()
+    ends = np.concatenate([[0], np.cumsum(inside["length"].to_numpy())])
+    pieces_from = np.append(first, len(placed))
+
+    def lists(name: str) -> pa.Array:
+        return pa.ListArray.from_arrays(pa.array(pieces_from, pa.int32()), pa.concat_arrays(inside[name].chunks))
+
+    return pa.table(
+        {
+            "sequence": (pieces["part"][0].as_py() << 32) + np.arange(len(first)),
+            "capacity": capacity[placed][first].astype(np.int64),
+            "doc_ids": lists("doc_id"),
+            "starts": lists("start"),
+            "lengths": lists("length"),
+            "tokens": pa.ListArray.from_arrays(pa.array(ends[pieces_from], pa.int32()), tokens),
+        }
+    )
+
 
+def packed_sequences(
+    docs: DataFrame, model_path: str | None = None, id_col: str = "doc_id", text_col: str = "text"
+) -> DataFrame:
+    """Training sequences: ``sequence, capacity, doc_ids, starts, lengths, tokens``.
 
-def packed_sequences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Where every byte of every text goes: ``doc_id, start, length, sequence, position, capacity``.
+    ``tokens`` holds the ids of all pieces in a sequence, in order; ``capacity`` is the permitted
+    length to pad them to. The k-th piece has ``lengths[k]`` ids, the first of which is number
+    ``starts[k]`` of the text of ``doc_ids[k]``. Only texts longer than the largest capacity are
+    cut into several pieces. Null and empty texts are just their begin and end ids. Ids may be
+    null or repeat: each row is packed on its own.
 
-    A text longer than the largest capacity is cut into pieces; ``start`` is a piece's first
-    byte in its text, and the last piece carries the end mark. Null texts count as empty;
-    an empty text is just its end mark. Pieces are dealt at random to groups of about
-    ``GROUP_PIECES``, which are packed apart from each other; a sequence never spans two.
-    An empty table gives an empty result.
+    Pieces are dealt at random to groups of about ``GROUP_TOKENS``, which are packed apart from
+    each other; a sequence never spans two. An empty table gives an empty result.
     """
-    size = F.octet_length(F.coalesce(F.col(text_col), F.lit(""))).cast("long") + 1
-    most = F.lit(CAPACITIES[-1]).cast("long")
-    pieces = (
-        docs.select(F.col(id_col).cast("long").alias("doc_id"), size.alias("size"))
-        .select("doc_id", "size", F.explode(F.sequence(F.lit(0).cast("long"), F.col("size") - 1, most)).alias("start"))
-        .select("doc_id", "start", F.least(F.col("size") - F.col("start"), most).alias("length"))
-    )
-    pieces = land_table(pieces, "pieces")
-    groups = -(-pieces.count() // GROUP_PIECES) or 1
-    dealt = pieces.withColumn("part", F.pmod(F.xxhash64("doc_id", "start"), F.lit(groups)))
-    return dealt.groupBy("part").applyInPandas(
-        _pack_group, "doc_id long, start long, length long, sequence long, position long, capacity long"
+    # Written once: texts are encoded a single time, and the row numbers stay as they are.
+    encoded = encode_in_parts(docs, CAPACITIES[-1], model_path, id_col, text_col)
+    pieces = land_table(encoded.withColumn("row", F.monotonically_increasing_id()), "pieces")
+    pieces = pieces.withColumn("length", F.size("tokens").cast("long"))
+    groups = -(-(pieces.agg(F.sum("length")).first()[0] or 1) // GROUP_TOKENS)
+    dealt = pieces.withColumn("part", F.pmod(F.xxhash64("row"), F.lit(groups)))
+    return dealt.groupBy("part").applyInArrow(
+        _pack_group,
+        "sequence long, capacity long, doc_ids array<long>, starts array<long>, lengths array<long>, tokens array<int>",
     )
 
 
 def packed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The whole ``documents`` table packed into training sequences."""
+    """The whole ``documents`` table encoded and packed into training sequences."""
     return packed_sequences(scan_parquet(spark, table_path(base_dir, "documents")))

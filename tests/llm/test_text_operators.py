@@ -204,21 +204,33 @@ def test_rare_long_lines_are_boilerplate_unless_their_page_is_copied(spark):
     assert all(text[i] == "\n".join(article) for i in range(200, 204))
 
 
-def test_packing_places_every_byte_once(spark):
+def test_packing_places_every_token_once(spark):
     rnd = random.Random(9)
-    texts = ODD_TEXTS + ["é" * rnd.randint(0, 3000) for _ in range(200)] + ["long " * 9000]
-    rows = sequence_packing.packed_sequences(table(spark, texts)).toPandas()
-    for doc_id, pieces in rows.sort_values("start").groupby("doc_id"):
-        assert pieces["length"].sum() == len((texts[doc_id] or "").encode()) + 1
-        assert (pieces["start"] + pieces["length"]).tolist()[:-1] == pieces["start"].tolist()[1:]
-    for _, inside in rows.sort_values("position").groupby("sequence"):
-        ends = (inside["position"] + inside["length"]).tolist()
-        assert [0, *ends[:-1]] == inside["position"].tolist()
-        smallest = next(c for c in sequence_packing.CAPACITIES if c >= ends[-1])
-        assert set(inside["capacity"]) == {smallest}
-    assert set(rows["doc_id"]) == set(range(len(texts)))
-    used = rows.groupby("sequence")["capacity"].first().sum()
-    assert rows["length"].sum() / used > 0.97
+    texts = ODD_TEXTS + [" ".join(words(k, rnd.randint(0, 900))) for k in range(200)] + ["long " * 40_000]
+    docs = table(spark, texts)
+    ids = {r["doc_id"]: np.frombuffer(r["ids"], "<u4").tolist() for r in piece_tokenizer.encode_and_decode(docs).collect()}
+    found = {k: {} for k in ids}
+    used = 0
+    for r in sequence_packing.packed_sequences(docs).collect():
+        assert sum(r["lengths"]) == len(r["tokens"])
+        assert r["capacity"] == next(c for c in sequence_packing.CAPACITIES if c >= len(r["tokens"]))
+        used += r["capacity"]
+        at = 0
+        for doc_id, start, length in zip(r["doc_ids"], r["starts"], r["lengths"]):
+            assert start not in found[doc_id]
+            found[doc_id][start] = r["tokens"][at : at + length]
+            at += length
+    assert {k: sum((part for _, part in sorted(parts.items())), []) for k, parts in found.items()} == ids
+    assert sum(map(len, ids.values())) / used > 0.97
+
+
+def test_packing_rows_without_or_with_repeated_ids(spark, monkeypatch):
+    monkeypatch.setattr(sequence_packing, "GROUP_TOKENS", 500)
+    docs = spark.createDataFrame([(None, "one two", "en", "s", 0)] * 300 + [(7, None, None, None, None)] * 200, DOCS)
+    rows = sequence_packing.packed_sequences(docs).collect()
+    assert len({r["sequence"] for r in rows}) == len(rows) > 1
+    packed = [d for r in rows for d in r["doc_ids"]]
+    assert (packed.count(None), packed.count(7)) == (300, 200)
 
 
 @pytest.mark.parametrize(
