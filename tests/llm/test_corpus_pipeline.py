@@ -50,3 +50,38 @@ def test_columns_with_the_names_of_results_or_dots_stay(spark):
 def test_words_of_whole_texts_are_learned(spark):
     texts = spark.createDataFrame([("en", "filler " * 5_000 + "ending")], "lang string, text string")
     assert {r["word"] for r in language_id.common_words(texts).collect()} == {"filler", "ending"}
+
+
+def _tables(spark, folder, rows, labels) -> str:
+    spark.createDataFrame(rows, DOCS).write.parquet(f"{folder}/documents.parquet")
+    spark.createDataFrame(labels, "doc_id long, quality int, toxic int").write.parquet(f"{folder}/labels.parquet")
+    return str(folder)
+
+
+def test_every_stage_takes_effect(spark, tmp_path):
+    # Made-up texts; "zork" and "blarg" stand for toxic words.
+    menu = "home about contact imprint"
+    rows, labels = [], []
+    for k in range(240):
+        own = words(k, 60)
+        if k % 4 == 0:
+            own[5::6] = ["zork", "blarg"] * 5
+        rows.append((k, f"{menu}\n{' '.join(own)}", "en", "s", 0))
+        labels.append((k, 1, int(k % 4 == 0)))
+    copy = " ".join(words(1, 60) + ["extra"])
+    rows += [(300, f"{menu}\n{copy}", "en", "s", 0), (301, "123 456", "en", "s", 0), (302, None, None, None, None)]
+    base = _tables(spark, tmp_path, rows, labels)
+    packed = corpus_pipeline.run(spark, base).collect()
+    ids = sorted(d for r in packed for d in r["doc_ids"])
+    clean = [k for k in range(240) if k % 4]
+    assert len(ids) == len(set(ids)) == len(clean)  # no toxic text, no text without a letter, no second copy
+    assert set(ids) <= {*clean, 300} and len({1, 300} & set(ids)) == 1
+    docs = spark.createDataFrame(rows, DOCS)
+    left = corpus_pipeline.drop_boilerplate_lines(spark, docs, base)
+    assert left.columns == docs.columns
+    assert left.where(left.text.contains(menu)).count() == 0
+    assert left.where("text IS NOT NULL AND n_chars <> length(text)").count() == 0
+
+
+def test_empty_tables(spark, tmp_path):
+    assert corpus_pipeline.run(spark, _tables(spark, tmp_path, [], [])).count() == 0
