@@ -154,7 +154,7 @@ def _pieces(moves: np.ndarray, codes: np.ndarray, starts: np.ndarray, lengths: n
         moved = flat[state[:active] * width + code]
         stuck = np.flatnonzero(moved == 0)
         if step:
-            pieces[stuck] += 1
+            pieces[:active] += (moved == 0) | (state[:active] == 0)  # a letter that no sample has ends its own piece
         moved[stuck] = flat[code[stuck]]
         state[:active] = moved
     return pieces
