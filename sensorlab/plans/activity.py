@@ -8,6 +8,7 @@ repeat on any cluster layout.
 
 from __future__ import annotations
 
+import logging
 import re
 from collections.abc import Callable
 from datetime import datetime
@@ -24,6 +25,8 @@ from sensorlab.plans.common import land_table, one_row
 from sensorlab.session import new_location
 from sensorlab.sources.tables import accel_samples
 
+logger = logging.getLogger(__name__)
+
 AXES = ["x", "y", "z"]
 SAMPLE_KEY = ["source", "seq"]
 SCORE_SCHEMA = "n_rows bigint, n_train bigint, n_test bigint, accuracy double, majority_rate double"
@@ -162,10 +165,13 @@ def activity_feature_etl(
     """Model inputs per point: label index, one-hot class code, features and L1-normalised features.
 
     Writes the feature table and saves the fitted pipeline (label mapping
-    included) next to it for scoring new samples.
+    included) for scoring new samples: at ``model_path``, or else in a new folder
+    that the log names.
     """
     table, model = features.feature_table(points(accel_samples(spark, base_dir)), "class", AXES)
-    model.write().save(model_path or new_location(spark, "models", "activity_features"))
+    model_path = model_path or new_location(spark, "models", "activity_features")
+    model.write().save(model_path)
+    logger.info("feature pipeline saved to %s", model_path)
     out = table.select(*accel_samples(spark, base_dir).columns, "classIndex", "categoryVec", "features", "features_norm")
     return land_table(out, "activity_features", path)
 

@@ -25,15 +25,19 @@ CSV_OPTIONS = {
 _EMPTY_MARK = "\u0000empty\u0000"
 
 
-def scan_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def scan_csv(spark: SparkSession, path: str, schema: T.StructType, multi_line: bool = True) -> DataFrame:
     """Read CSV files that start with a header line, typed by ``schema``.
 
     Column names are checked against the header (``enforceSchema=false``), so a file
     whose columns moved is rejected rather than mis-typed. The header line itself is
     never returned as data. An empty field is NULL; a quoted empty field is "".
+
+    Quoted values may hold line breaks, so each file is read by one task. Where no value does,
+    ``multi_line=False`` lets Spark split large files; a value with a line break then fails the read.
     """
     raw = (
         spark.read.options(**CSV_OPTIONS)
+        .option("multiLine", multi_line)
         .option("enforceSchema", "false")
         .option("emptyValue", _EMPTY_MARK)
         .schema(schema)
@@ -55,7 +59,9 @@ def write_csv(df: DataFrame, path: str) -> None:
     df.write.mode("errorifexists").options(**opts).csv(path)
 
 
-def csv_to_parquet(spark: SparkSession, csv_path: str, schema: T.StructType, out_path: str) -> DataFrame:
+def csv_to_parquet(
+    spark: SparkSession, csv_path: str, schema: T.StructType, out_path: str, multi_line: bool = True
+) -> DataFrame:
     """Load CSV with ``schema`` and land it as a Parquet table; returns the landed table."""
-    scan_csv(spark, csv_path, schema).write.mode("errorifexists").parquet(out_path)
+    scan_csv(spark, csv_path, schema, multi_line).write.mode("errorifexists").parquet(out_path)
     return spark.read.schema(schema).parquet(out_path)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sensorlab.functions.cleaning import clean_number, to_double
 from sensorlab.plans.weather import clean_reports
@@ -89,3 +90,18 @@ def test_csv_round_trip_keeps_values(spark):
     back = csvsrc.csv_to_parquet(spark, f"{d}/csv", WEATHER_HOURLY, f"{d}/parquet")
     assert back.count() == 4
     assert df.exceptAll(back).count() == 0 and back.exceptAll(df).count() == 0
+
+
+def test_large_csv_files_split_where_no_value_holds_a_line_break(spark, tmp_path):
+    schema = T.StructType([T.StructField("n", T.LongType()), T.StructField("text", T.StringType())])
+    rows = spark.range(20_000).selectExpr("id AS n", "CASE id % 3 WHEN 0 THEN '' WHEN 1 THEN 'a, \"b\"' END AS text")
+    csvsrc.write_csv(rows.coalesce(1), f"{tmp_path}/csv")
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "50000")
+    try:
+        split = csvsrc.scan_csv(spark, f"{tmp_path}/csv", schema, multi_line=False)
+        whole = csvsrc.scan_csv(spark, f"{tmp_path}/csv", schema)
+        assert split.rdd.getNumPartitions() > 1 == whole.rdd.getNumPartitions()
+        assert split.exceptAll(rows).count() == 0 and rows.exceptAll(split).count() == 0
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
