@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sensorlab.operators import clustering, sampling
-from sensorlab.operators.supervised import classifier, fit_and_score_classifier, linear_regression
+from sensorlab.operators.supervised import classifier, fit_and_score_classifier, fit_class_model, linear_regression
 
 
 def _blobs(spark, n=300, seed=2):
@@ -135,3 +135,19 @@ def test_text_labels_unseen_in_training_are_skipped(spark):
     est = classifier("forest", seed=1, num_trees=5)
     score, _ = fit_and_score_classifier(train, test, ["x", "y", "z"], est, "label", index_labels=True)
     assert score.n_test == 20 and score.accuracy == 1.0
+
+
+def test_forests_fit_repeated_points_in_few_weighted_rows(spark, monkeypatch):
+    df = spark.range(20_000).selectExpr("cast(id % 2 as double) AS x", "if(id % 2 = 0, 'even', 'odd') AS label")
+    est = classifier("forest", seed=1, num_trees=5)
+    fitted_on = []
+    fit = type(est).fit
+
+    def record(self, rows):
+        fitted_on.append(rows.agg(F.count("*"), F.sum("_weight")).first())
+        return fit(self, rows)
+
+    monkeypatch.setattr(type(est), "fit", record)
+    model = fit_class_model(df, ["x"], est, "label", compress=True)
+    assert fitted_on[0][0] <= 100 and fitted_on[0][1] == 20_000
+    assert model.transform(df).where("predicted != label").count() == 0
