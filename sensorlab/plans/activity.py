@@ -252,7 +252,7 @@ def train_recording_classifier(spark: SparkSession, base_dir: str, model_path: s
     """Fit the activity forest on the recordings to learn from and save it for scoring others."""
     seen = points(accel_samples(spark, base_dir)).where(is_seen(seed))
     estimator = classifier("forest", seed=seed, num_trees=trees, max_depth=5)
-    fit_class_model(seen, AXES, estimator, "class").write().save(model_path)
+    fit_class_model(seen, AXES, estimator, "class", compress=True).write().save(model_path)
 
 
 RECORDING_OUTLIERS_SQL = f"""
