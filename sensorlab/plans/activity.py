@@ -391,10 +391,11 @@ def movement_windows(df: DataFrame, size: int = WINDOW_SAMPLES) -> DataFrame:
 
     Repeated samples count once. Windows in which an axis has fewer than two values are left out.
     """
-    once = df.dropDuplicates(SAMPLE_KEY)
+    # Copies meet where their window is put together, so samples are sent around a single time.
+    once = df.withColumn("_window", F.floor(F.col("seq") / F.lit(size)).cast("long"))
+    once = once.repartition("source", "_window").dropDuplicates([*SAMPLE_KEY, "_window"])
     measures = {"mean": F.avg, "stddev": F.stddev_samp, "min": F.min, "max": F.max}
-    window = F.floor(F.col("seq") / F.lit(size)).cast("long").alias("window_no")
-    found = once.groupBy("source", "class", window).agg(
+    found = once.groupBy("source", "class", F.col("_window").alias("window_no")).agg(
         F.count(F.lit(1)).alias("n_rows"), *[f(a).alias(f"{kind}_{a}") for kind, f in measures.items() for a in AXES]
     )
     return relational.filter_not_null(found, WINDOW_MEASURES)

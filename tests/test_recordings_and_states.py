@@ -136,3 +136,13 @@ def test_stream_scores_every_point_once_across_a_stop(spark, odd):
 def test_minority_size(spark):
     df = spark.createDataFrame([("a",), ("a",), ("b",), (None,), (None,)], "class string")
     assert profile.minority_size(df).first()["m"] == 1
+
+
+def test_windows_send_every_sample_around_once(spark):
+    rows = [("a", i % 60, i % 7, i % 5, i % 3, "jog") for i in range(120)]  # every sample twice
+    df = spark.createDataFrame(rows, "source string, seq long, x int, y int, z int, class string")
+    found = activity.movement_windows(df)
+    assert sorted((r["window_no"], r["n_rows"]) for r in found.collect()) == [(0, 50), (1, 10)]
+    plan = found._jdf.queryExecution().sparkPlan().toString()
+    prepared = found._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1]
+    assert prepared.count("Exchange") == 1, plan
