@@ -180,6 +180,7 @@ def activity_feature_etl(
 
 RECORDING_NAME = re.compile(r"acc-([0-9]{8})-([0-9]{6})-([^-]+)-([^-]+)-([^-]+)\.txt")
 MEASURES = [f"{kind}_{axis}" for kind in ("mean", "stddev") for axis in AXES]
+SAMPLES_PER_TASK = 500_000  # distinct samples that a task of the catalogue holds in memory
 
 
 def recording_details(name: str) -> tuple[datetime, str, str] | None:
@@ -203,12 +204,18 @@ def activity_recording_catalog(
     ``details`` maps a file name to ``(recorded_at, activity, person)`` or None. It runs once per
     file, after the samples have been counted.
     """
-    files = accel_samples(spark, base_dir).groupBy("source").agg(
-        F.count_distinct("seq").alias("n_samples"),
+    accel = accel_samples(spark, base_dir)
+    # Least and greatest text need sorted rows, so they are taken of the few distinct labels of a file.
+    labels = accel.select("source", "class").distinct().groupBy(F.col("source").alias("_file")).agg(
         F.min("class").alias("_low"),
         F.max("class").alias("_high"),
         F.count_if(F.col("class").isNull()).alias("_unlabelled"),
     )
+    # Dealt out before they are counted, so no task holds the distinct samples of its whole input.
+    parts = max(1, accel.count() // SAMPLES_PER_TASK)
+    samples = accel.select("source", "seq").repartition(parts, "source", "seq").distinct()
+    counts = samples.groupBy("source").agg(F.count("seq").alias("n_samples"))
+    files = counts.join(labels, F.col("source").eqNullSafe(F.col("_file"))).drop("_file")
     read = relational.map_callable(
         files, details, ["source"], "recorded_at timestamp_ntz, activity string, person string", keep=files.columns
     )
