@@ -256,8 +256,9 @@ def gaussian_mixture(
 ) -> DataFrame:
     """Fit a Gaussian mixture; add ``cluster`` and ``probability`` (array<double>) to every row."""
     model = gaussian_mixture_fit(df, cols, k, seed, max_iter, tol)
+    # Equal points get equal probabilities; side by side they take little room in files.
     return (
-        model.transform(assemble(df, cols))
+        model.transform(assemble(df.sortWithinPartitions(*cols), cols))
         .withColumn("probability", vector_to_array(F.col("_prob"), "float64"))
         .withColumn("cluster", F.col("cluster").cast("int"))
         .drop("_prob", "features")

@@ -151,3 +151,9 @@ def test_forests_fit_repeated_points_in_few_weighted_rows(spark, monkeypatch):
     model = fit_class_model(df, ["x"], est, "label", compress=True)
     assert fitted_on[0][0] <= 100 and fitted_on[0][1] == 20_000
     assert model.transform(df).where("predicted != label").count() == 0
+
+
+def test_mixture_returns_equal_points_side_by_side(spark):
+    df = spark.range(400).selectExpr("cast(id % 5 as double) AS x", "cast(id % 3 as double) AS y").coalesce(1)
+    found = [(r["x"], r["y"]) for r in clustering.gaussian_mixture(df, ["x", "y"], k=2, max_iter=2).collect()]
+    assert len(found) == 400 and found == sorted(found)
