@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from sensorlab.llm.shingles import slices, utf8_buffer
 from sensorlab.sources.tables import scan_parquet, table_path
 
-CACHED_WORDS = 700_000  # at some 200 bytes each, per Python worker
+CACHED_WORDS = 200_000  # at some 300 bytes each, per Python worker
 LONG_PART = 500  # characters from which an unbroken part of a word merges by itself
 MODEL_FILE = "piece_bpe_32k.model"
 
