@@ -4,7 +4,8 @@ Byte-pair merging usually runs word by word with a queue. Here the symbols of al
 words of a batch lie in flat arrays and merge together: each round finds the
 best-ranked pair of every word, merges it everywhere in the word from the left, closes
 the gaps, and looks up only the pairs that changed. Words that are done leave the
-arrays. Very long words are cut where no piece can cross. Words seen before are taken from a bounded cache.
+arrays. Very long words are cut where no piece can cross. Words seen before are taken from a bounded cache,
+for which texts are also cut between letters and punctuation that no piece has side by side.
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ from sensorlab.llm.shingles import slices, utf8_buffer
 from sensorlab.sources.tables import scan_parquet, table_path
 
 CACHED_WORDS = 200_000  # at some 300 bytes each, per Python worker
+SLICE_BYTES = 1_000_000  # texts encoded together, which bounds the arrays for new words
 LONG_PART = 500  # characters from which an unbroken part of a word merges by itself
 MODEL_FILE = "piece_bpe_32k.model"
 
@@ -32,6 +34,8 @@ _SPACE = "▁"  # stands for a space in the vocabulary
 _NONE = np.int32(2**31 - 1)
 _GONE = -(2**31)  # a symbol that became part of the one before it
 _NORMAL, _UNKNOWN, _CONTROL, _BYTE = 1, 2, 3, 6
+_CUT, _BEGIN, _END = 0xFF, 0xFE, 0xFD  # bytes that no UTF-8 text has: between words, and in place of begin and end ids
+_LETTER, _MARK, _BLANK = 1, 2, 4  # kinds of bytes between which texts are cut
 
 
 class PieceTokenizer:
@@ -71,7 +75,20 @@ class PieceTokenizer:
             if len(piece) == 1:
                 self.letters[ord(piece)] = i
         self._prepare(ties[self.rank] > 1)
-        self.cache: dict[str, bytes] = {}
+        self.kinds = self._kinds_of_bytes()
+        self.cache = {bytes([mark]): np.array([i], "<u4").tobytes() for mark, i in ((_BEGIN, self.begin), (_END, self.end))}
+
+    def _kinds_of_bytes(self) -> np.ndarray:
+        """ASCII letters, the blank, and the ASCII characters that stand beside a letter in no piece; 0 for all others."""
+        kinds = np.zeros(256, np.uint8)
+        letters = np.array([c for c in range(128) if chr(c).isalpha()])
+        kinds[letters] = _LETTER
+        for c in set(range(128)) - set(letters.tolist()):
+            mark = np.full(len(letters), c)
+            if not (self._are_neighbours(letters, mark) | self._are_neighbours(mark, letters)).any():
+                kinds[c] = _MARK
+        kinds[ord(" ")] = _BLANK
+        return kinds
 
     def _prepare(self, tied: np.ndarray) -> None:
         """Sorted pairs of symbols that merge, and the pieces that may only merge one at a time.
@@ -194,12 +211,15 @@ class PieceTokenizer:
             merged.append((found, np.full(len(found), k)))
         return np.concatenate([s for s, _ in merged]), np.concatenate([w for _, w in merged])
 
-    def _learn(self, words: list[str]) -> None:
+    def _learn(self, words: list[bytes]) -> None:
         """Encode new words together and keep their ids, as little-endian bytes, in the cache."""
         if not words:
             return
-        codes = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32)
-        word = np.repeat(np.arange(len(words)), list(map(len, words)))
+        text = b"".join(words)
+        codes = np.frombuffer(text.decode().encode("utf-32-le"), np.uint32)
+        codes = np.where(codes == ord(" "), np.uint32(ord(_SPACE)), codes)
+        begins_character = np.frombuffer(text, np.uint8) & 0xC0 != 0x80
+        word = np.repeat(np.arange(len(words)), list(map(len, words)))[begins_character]
         # No merge crosses two characters that are neighbours in no piece, so long words fall into short parts.
         cut = (word[1:] != word[:-1]) | ~self._are_neighbours(codes[:-1], codes[1:])
         part = np.concatenate([[0], np.cumsum(cut)])
@@ -220,24 +240,49 @@ class PieceTokenizer:
         ends = np.searchsorted(word, np.arange(len(words) + 1)) * 4
         self.cache.update((w, data[a:b]) for w, a, b in zip(words, ends[:-1].tolist(), ends[1:].tolist()))
 
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        """Ids of every text, begin and end ids included."""
-        split = [_WORDS.findall(_SPACE + t.replace(" ", _SPACE)) if t else [] for t in texts]
-        words = set().union(*split)
+    def _split(self, data: np.ndarray, offsets: np.ndarray) -> list[bytes]:
+        """The words of all texts, each text with a blank before it and between a begin and an end mark.
+
+        Words may be longer than they need to be, but no piece crosses from one to the next.
+        """
+        if len(data) and data.max() >= _END:
+            raise ValueError("texts must be UTF-8")
+        kind = self.kinds[data]
+        cut = np.zeros(len(data) + 1, bool)
+        cut[1:-1] = kind[1:] | kind[:-1] == _LETTER | _MARK
+        # A space may also be written as the character that stands for it, which ends in 0x81 and joins the blanks after it.
+        cut[1:-1] |= (kind[1:] == _BLANK) & (kind[:-1] != _BLANK) & (data[:-1] != 0x81)
+        cut[offsets] = False
+        around = np.array([_BEGIN, _CUT, ord(" "), _CUT, _END, _CUT], np.uint8)
+        at = np.stack([offsets[:-1]] * 3 + [offsets[1:]] * 3, axis=1)
+        used = np.ones(at.shape, bool)
+        used[np.diff(offsets) == 0, 1:3] = False  # an empty text has no blank either
+        cuts = np.flatnonzero(cut)
+        marks = np.broadcast_to(around, at.shape)[used]
+        with_marks = np.insert(data, np.append(at[used], cuts), np.append(marks, np.full(len(cuts), _CUT, np.uint8)))
+        return with_marks.tobytes().split(bytes([_CUT]))[:-1]
+
+    def encode_utf8(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts one after the other, begin and end ids included, and the n + 1 offsets between texts."""
+        split = self._split(data, offsets)
+        words = set(split)
         new = words - self.cache.keys()
         if len(self.cache) + len(new) > CACHED_WORDS:
-            self.cache.clear()
-            new = words
+            self.cache = {w: self.cache[w] for w in words - new}  # those that came again
         self._learn(list(new))
-        begin, end = (np.array([x], "<u4").tobytes() for x in (self.begin, self.end))
-        return [np.frombuffer(b"".join([begin, *map(self.cache.__getitem__, words), end]), "<u4") for words in split]
+        ids = np.frombuffer(b"".join(map(self.cache.__getitem__, split)), "<u4")
+        return ids, np.append(np.flatnonzero(ids == self.begin), len(ids))
+
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        """Ids of every text, begin and end ids included."""
+        ids, at = self.encode_utf8(*utf8_buffer(pa.array(texts, pa.string())))
+        return [ids[i:j] for i, j in zip(at[:-1], at[1:])]
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of a list of ids; control ids vanish, and so does the leading space."""
         return b"".join(map(self.texts.__getitem__, ids.tolist())).removeprefix(b" ").decode("utf-8", "replace")
 
 
-_WORDS = re.compile(f"{_SPACE}+[^{_SPACE}]*")
 _loaded: dict[str, PieceTokenizer] = {}
 
 
@@ -250,19 +295,20 @@ def _tokenizer(path: str) -> PieceTokenizer:
 
 def _encoded(
     file_name: str, batches: Iterator[pa.RecordBatch]
-) -> Iterator[tuple[PieceTokenizer, pa.Array, list[np.ndarray]]]:
-    """Tokenizer, document ids and token ids for one slice of a batch after the other."""
+) -> Iterator[tuple[PieceTokenizer, pa.Array, np.ndarray, np.ndarray]]:
+    """Tokenizer, document ids, token ids and their offsets for one slice of a batch after the other."""
     tokenizer = _tokenizer(SparkFiles.get(file_name))
     for batch in batches:
         data, offsets = utf8_buffer(batch.column(1))
-        for i, j in slices(offsets):
-            texts = [data[offsets[k] : offsets[k + 1]].tobytes().decode() for k in range(i, j)]
-            yield tokenizer, batch.column(0).slice(i, j - i), tokenizer.encode(texts)
+        for i, j in slices(offsets, SLICE_BYTES):
+            here = data[offsets[i] : offsets[j]], offsets[i : j + 1] - offsets[i]
+            yield tokenizer, batch.column(0).slice(i, j - i), *tokenizer.encode_utf8(*here)
 
 
 def _round_trips(file_name: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for tokenizer, doc_ids, ids in _encoded(file_name, batches):
+        for tokenizer, doc_ids, all_ids, at in _encoded(file_name, batches):
+            ids = [all_ids[i:j] for i, j in zip(at[:-1], at[1:])]
             yield pa.RecordBatch.from_arrays(
                 [
                     doc_ids,
@@ -277,15 +323,12 @@ def _round_trips(file_name: str):
 
 def _parts(file_name: str, longest: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, doc_ids, ids in _encoded(file_name, batches):
-            sizes = np.array([len(x) for x in ids])
-            parts = -(-sizes // longest)
-            doc = np.repeat(np.arange(len(ids)), parts)
+        for _, doc_ids, ids, at in _encoded(file_name, batches):
+            parts = -(-np.diff(at) // longest)
+            doc = np.repeat(np.arange(len(parts)), parts)
             start = (np.arange(len(doc)) - np.repeat(np.cumsum(parts) - parts, parts)) * longest
-            ends = np.cumsum(np.minimum(sizes[doc] - start, longest))
-            tokens = pa.ListArray.from_arrays(
-                pa.array(np.concatenate([[0], ends]), pa.int32()), pa.array(np.concatenate(ids).astype(np.int32))
-            )
+            begins = np.append(at[doc] + start, len(ids))
+            tokens = pa.ListArray.from_arrays(pa.array(begins, pa.int32()), pa.array(ids.view(np.int32)))
             yield pa.RecordBatch.from_arrays([doc_ids.take(pa.array(doc)), pa.array(start), tokens], ["doc_id", "start", "tokens"])
 
     return run

@@ -13,7 +13,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 2_000_000  # texts are hashed in slices of about this size; one longer text is a slice of its own
+SLICE_BYTES = 500_000  # texts are hashed in slices of about this size; one longer text is a slice of its own
 
 _BASE = 0x9E3779B97F4A7C15
 _WINDOW = np.uint64(0xD6E8FEB86659FD93)

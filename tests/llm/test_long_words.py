@@ -35,3 +35,18 @@ def test_ids_of_unbroken_texts(model_path, name):
     ids = tokenizer.encode([TEXTS[name]])[0].tolist()
     assert time.monotonic() - start < 60
     assert ids == library.encode(TEXTS[name], add_bos=True, add_eos=True)
+
+
+def test_common_words_stay_known_when_the_cache_is_full(model_path, monkeypatch):
+    monkeypatch.setattr(piece_tokenizer, "CACHED_WORDS", 300)
+    tokenizer = piece_tokenizer.PieceTokenizer(model_path)
+    library = sentencepiece.SentencePieceProcessor(model_file=model_path)
+    learned, learn = [], tokenizer._learn
+    monkeypatch.setattr(tokenizer, "_learn", lambda words: (learned.extend(words), learn(words)))
+    draw = random.Random(4)
+    for _ in range(20):  # made-up words, most of which never come again
+        rare = ["".join(draw.choices("etaoinshr", k=12)) for _ in range(100)]
+        text = " ".join(f"common {w},\nsame" for w in rare)
+        assert tokenizer.encode([text, ""])[0].tolist() == library.encode(text, add_bos=True, add_eos=True)
+        assert len(tokenizer.cache) <= 300
+    assert learned.count(b" common") == learned.count(b"same") == 1
