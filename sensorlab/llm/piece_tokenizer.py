@@ -4,8 +4,9 @@ Byte-pair merging usually runs word by word with a queue. Here the symbols of al
 words of a batch lie in flat arrays and merge together: each round finds the
 best-ranked pair of every word, merges it everywhere in the word from the left, closes
 the gaps, and looks up only the pairs that changed. Words that are done leave the
-arrays. Very long words are cut where no piece can cross. Words seen before are taken from a bounded cache,
-for which texts are also cut between letters and punctuation that no piece has side by side.
+arrays. Very long words are cut where no piece can cross. Words seen before are looked up all at
+once in a table of bounded size, for which texts are also cut between letters and punctuation that
+no piece has side by side.
 """
 
 from __future__ import annotations
@@ -22,10 +23,12 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorlab.llm.shingles import slices, utf8_buffer
+from sensorlab.llm.shingles import mix, slices, utf8_buffer
 from sensorlab.sources.tables import scan_parquet, table_path
 
-CACHED_WORDS = 200_000  # at some 300 bytes each, per Python worker
+CACHED_WORDS = 700_000  # per Python worker, in 2**CACHE_BITS places of 32 bytes
+CACHE_BITS = 20
+CACHED_IDS = 4_000_000  # of all these words together, at 4 bytes each
 SLICE_BYTES = 1_000_000  # texts encoded together, which bounds the arrays for new words
 LONG_PART = 500  # characters from which an unbroken part of a word merges by itself
 MODEL_FILE = "piece_bpe_32k.model"
@@ -34,8 +37,122 @@ _SPACE = "▁"  # stands for a space in the vocabulary
 _NONE = np.int32(2**31 - 1)
 _GONE = -(2**31)  # a symbol that became part of the one before it
 _NORMAL, _UNKNOWN, _CONTROL, _BYTE = 1, 2, 3, 6
-_CUT, _BEGIN, _END = 0xFF, 0xFE, 0xFD  # bytes that no UTF-8 text has: between words, and in place of begin and end ids
 _LETTER, _MARK, _BLANK = 1, 2, 4  # kinds of bytes between which texts are cut
+_KEY_BYTES = 23  # longer words are known by a digest of this size
+_LOWEST_BYTES = np.array([(1 << 8 * k) - 1 for k in range(9)], np.uint64)
+_FACTORS = tuple(map(np.uint64, (0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93, 0xC2B2AE3D27D4EB4F)))
+
+
+def _ranges(begins: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The numbers ``begin, begin + 1, ...`` of every range, one range after the other."""
+    ends = np.cumsum(lengths)
+    return np.repeat(begins - ends + lengths, lengths) + np.arange(ends[-1] if len(ends) else 0)
+
+
+def _word_keys(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Three integers per word that no other word has: its bytes and their number, or a digest of a long word."""
+    padded = np.append(data, np.zeros(24, np.uint8))
+    eight_from = np.ndarray(len(data) + 17, "<u8", padded, strides=(1,))  # the eight bytes from every place on
+    keys = np.zeros((3, len(starts)), np.uint64)
+    for k, key in enumerate(keys):
+        reach = np.flatnonzero(lengths > 8 * k)
+        key[reach] = eight_from[starts[reach] + 8 * k] & _LOWEST_BYTES[np.minimum(lengths[reach] - 8 * k, 8)]
+    keys[2] |= lengths.astype(np.uint64) << np.uint64(56)
+    for i in np.flatnonzero(lengths > _KEY_BYTES).tolist():
+        word = data[starts[i] : starts[i] + lengths[i]]
+        keys[:, i] = np.frombuffer(hashlib.blake2b(word, digest_size=_KEY_BYTES).digest() + b"\xff", "<u8")
+    return keys
+
+
+def _spread(keys: np.ndarray) -> np.ndarray:
+    """A hash of every key."""
+    return mix(keys[0] * _FACTORS[0] + keys[1] * _FACTORS[1] + keys[2] * _FACTORS[2])
+
+
+class _WordCache:
+    """The ids of words seen before, found for many words at once.
+
+    Every word has one place, which the latest word with that place takes. An entry is the word's
+    key, then where its ids begin in ``ids`` and their number, as one integer.
+    """
+
+    def __init__(self):
+        self.table = np.zeros((1 << CACHE_BITS, 4), np.uint64)
+        self.ids = np.empty(CACHED_IDS, np.uint32)
+        self.n_words = self.n_ids = 0
+        self.latest = np.zeros(0, np.uint64)  # entries of the words added last
+
+    def __len__(self) -> int:
+        return self.n_words
+
+    def _places(self, keys: np.ndarray) -> np.ndarray:
+        return (_spread(keys) >> np.uint64(64 - CACHE_BITS)).view(np.int64)
+
+    def find(self, keys: np.ndarray) -> np.ndarray:
+        """Begin and number of the ids of each word, 0 for unknown words."""
+        there = self.table[self._places(keys)]
+        same = (there[:, 0] == keys[0]) & (there[:, 1] == keys[1]) & (there[:, 2] == keys[2])
+        return np.where(same, there[:, 3], np.uint64(0))
+
+    def add(self, keys: np.ndarray, ids: np.ndarray, counts: np.ndarray) -> None:
+        begins = self.n_ids + np.cumsum(counts) - counts
+        self.ids[self.n_ids : self.n_ids + len(ids)] = ids
+        self.latest = (begins << 32 | counts).astype(np.uint64)
+        self.table[self._places(keys)] = np.column_stack([*keys, self.latest])
+        self.n_ids += len(ids)
+        self.n_words += len(counts)
+
+    def ids_of(self, entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all these words one after the other, and their number per word."""
+        begins, counts = (entries >> np.uint64(32)).view(np.int64), (entries & _LOWEST_BYTES[4]).view(np.int64)
+        return self.ids[_ranges(begins, counts)], counts
+
+    def make_room(self, words: int, ids: int, keys: np.ndarray) -> bool:
+        """If so many more would be too many, forget all words but the known ones with these keys; tells whether it did."""
+        if self.n_words + words <= CACHED_WORDS and self.n_ids + ids <= len(self.ids):
+            return False
+        kept = self.table[np.unique(self._places(keys))]
+        kept_ids, counts = self.ids_of(kept[:, 3])
+        self.table[:] = 0
+        self.ids = np.empty(max(CACHED_IDS, len(kept_ids) + ids), np.uint32)
+        self.n_words = self.n_ids = 0
+        self.add(kept[:, :3].T, kept_ids, counts)
+        return True
+
+
+class _PairTable:
+    """Numbers known for some pairs of numbers, which may be any from 0 to 2**31 - 1; looked up many at once."""
+
+    def __init__(self, left: np.ndarray, right: np.ndarray, values: np.ndarray):
+        self.shift = np.uint64(64 - 3 - len(values).bit_length())  # at least four places per pair
+        self.pairs = np.full((1 << 64 - int(self.shift)) + len(values), -1, np.int64)
+        self.values = np.full(len(self.pairs), _NONE, np.int32)
+        pairs = left.astype(np.int64) << 31 | right
+        place = self._first_place(pairs)
+        while len(pairs):  # each goes to the first free place from its own on
+            free = self.pairs[place] < 0
+            self.pairs[place[free]] = pairs[free]
+            left_over = self.pairs[place] != pairs
+            self.values[place[~left_over]] = values[~left_over]
+            pairs, values, place = pairs[left_over], values[left_over], place[left_over] + 1
+
+    def _first_place(self, pairs: np.ndarray) -> np.ndarray:
+        return (pairs.view(np.uint64) * _FACTORS[0] >> self.shift).view(np.int64)
+
+    def find(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The value of each pair, or ``_NONE``, also for negative numbers."""
+        pairs = left.astype(np.int64) << 31 | right
+        place = self._first_place(pairs)
+        there = self.pairs[place]
+        found = np.where(there == pairs, self.values[place], _NONE)
+        open_ = np.flatnonzero((there != pairs) & (there >= 0))
+        while len(open_):
+            place[open_] += 1
+            there = self.pairs[place[open_]]
+            hit = there == pairs[open_]
+            found[open_[hit]] = self.values[place[open_[hit]]]
+            open_ = open_[~hit & (there >= 0)]
+        return found
 
 
 class PieceTokenizer:
@@ -76,7 +193,7 @@ class PieceTokenizer:
                 self.letters[ord(piece)] = i
         self._prepare(ties[self.rank] > 1)
         self.kinds = self._kinds_of_bytes()
-        self.cache = {bytes([mark]): np.array([i], "<u4").tobytes() for mark, i in ((_BEGIN, self.begin), (_END, self.end))}
+        self.cache = _WordCache()
 
     def _kinds_of_bytes(self) -> np.ndarray:
         """ASCII letters, the blank, and the ASCII characters that stand beside a letter in no piece; 0 for all others."""
@@ -107,34 +224,25 @@ class PieceTokenizer:
                 for part in (left, right):
                     if part is not None and self.rank[whole] <= self.rank[part]:
                         single[part] = True
-        neighbours = {(ord(a) << 21) + ord(b) for piece in self.ids for a, b in zip(piece, piece[1:])}
-        self.neighbours = np.array(sorted(neighbours), dtype=np.int64)
-        self.pairs = np.array(sorted(found), dtype=np.int64)
-        self.merged = np.array([found[k] for k in self.pairs.tolist()] + [0], dtype=np.int32)
+        neighbours = np.array(sorted({(ord(a), ord(b)) for piece in self.ids for a, b in zip(piece, piece[1:])}))
+        self.neighbours = _PairTable(*neighbours.T, np.ones(len(neighbours), np.int32))
+        pairs = np.fromiter(found.keys(), np.int64, len(found))
+        self.pairs = _PairTable(pairs // size, pairs % size, np.fromiter(found.values(), np.int32, len(found)))
         self.single = single
         self.found = found
         self.size = size
 
-    def _look_up(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        """The piece that each pair of symbols merges into, or ``_NONE``."""
-        key = left.astype(np.int64) * self.size + right
-        at = np.searchsorted(self.pairs, key)
-        hit = self.pairs[np.minimum(at, len(self.pairs) - 1)] == key
-        return np.where(hit & (left >= 0) & (right >= 0), self.merged[at], _NONE)
-
     def _are_neighbours(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Whether some piece has these two characters side by side."""
-        key = (left.astype(np.int64) << 21) + right
-        at = np.minimum(np.searchsorted(self.neighbours, key), len(self.neighbours) - 1)
-        return self.neighbours[at] == key
+        return self.neighbours.find(left, right) != _NONE
 
     def _merge(self, symbols: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Merge all words to the end; returns final symbols with their words, words kept together."""
-        rank = np.append(self.rank, _NONE).astype(np.int64)
+        rank = np.append(self.rank, _NONE).astype(np.int32)
         done: list[tuple[np.ndarray, np.ndarray]] = []
         into = np.full(len(symbols), _NONE, np.int32)
         inside = np.flatnonzero(word[:-1] == word[1:])
-        into[inside] = self._look_up(symbols[inside], symbols[inside + 1])
+        into[inside] = self.pairs.find(symbols[inside], symbols[inside + 1])
         while len(symbols):
             starts = np.flatnonzero(np.concatenate([[True], word[1:] != word[:-1]]))
             order = rank[np.where(into == _NONE, self.size, into)]
@@ -164,7 +272,7 @@ class PieceTokenizer:
             last = changed + 1 >= len(symbols)
             into[changed[last]] = _NONE
             changed = changed[~last]
-            new = self._look_up(symbols[changed], symbols[changed + 1])
+            new = self.pairs.find(symbols[changed], symbols[changed + 1])
             into[changed] = np.where(word[changed] == word[changed + 1], new, _NONE)
         return np.concatenate([s for s, _ in done]), np.concatenate([w for _, w in done])
 
@@ -212,14 +320,13 @@ class PieceTokenizer:
         return np.concatenate([s for s, _ in merged]), np.concatenate([w for _, w in merged])
 
     def _learn(self, words: list[bytes]) -> None:
-        """Encode new words together and keep their ids, as little-endian bytes, in the cache."""
-        if not words:
-            return
-        text = b"".join(words)
-        codes = np.frombuffer(text.decode().encode("utf-32-le"), np.uint32)
+        """Encode new words together and keep their ids in the cache."""
+        joined = b"".join(words)
+        text, lengths = np.frombuffer(joined, np.uint8), np.fromiter(map(len, words), np.int64, len(words))
+        codes = np.frombuffer(joined.decode().encode("utf-32-le"), np.uint32)
         codes = np.where(codes == ord(" "), np.uint32(ord(_SPACE)), codes)
-        begins_character = np.frombuffer(text, np.uint8) & 0xC0 != 0x80
-        word = np.repeat(np.arange(len(words)), list(map(len, words)))[begins_character]
+        begins_character = text & 0xC0 != 0x80
+        word = np.repeat(np.arange(len(lengths)), lengths)[begins_character]
         # No merge crosses two characters that are neighbours in no piece, so long words fall into short parts.
         cut = (word[1:] != word[:-1]) | ~self._are_neighbours(codes[:-1], codes[1:])
         part = np.concatenate([[0], np.cumsum(cut)])
@@ -236,42 +343,53 @@ class PieceTokenizer:
             symbols, word = np.repeat(symbols, times), np.repeat(word, times)
             for at, values in zip(begin[unknown], as_bytes):
                 symbols[at : at + len(values)] = values
-        data = symbols.astype("<u4").tobytes()
-        ends = np.searchsorted(word, np.arange(len(words) + 1)) * 4
-        self.cache.update((w, data[a:b]) for w, a, b in zip(words, ends[:-1].tolist(), ends[1:].tolist()))
-
-    def _split(self, data: np.ndarray, offsets: np.ndarray) -> list[bytes]:
-        """The words of all texts, each text with a blank before it and between a begin and an end mark.
+        counts = np.bincount(word, minlength=len(lengths))
+        self.cache.add(_word_keys(text, np.cumsum(lengths) - lengths, lengths), symbols, counts)
+
+    def _encode_words(self, data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words one after the other, and their number per word."""
+        keys = _word_keys(data, starts, lengths)
+        entries = self.cache.find(keys)
+        new = np.flatnonzero(entries == 0)
+        if len(new):
+            new = new[np.argsort(_spread(keys[:, new]))]  # equal words side by side
+            first = np.concatenate([[True], (keys[:, new[1:]] != keys[:, new[:-1]]).any(axis=0)])
+            words = new[first]
+            if self.cache.make_room(len(words), int(lengths[words].sum()), keys[:, entries > 0]):
+                entries = self.cache.find(keys)  # what is left has moved
+            text = data.tobytes()
+            self._learn([text[i:j] for i, j in zip(starts[words].tolist(), (starts + lengths)[words].tolist())])
+            entries[new] = self.cache.latest[np.cumsum(first) - 1]
+        return self.cache.ids_of(entries)
+
+    def _word_starts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """Where the words of all texts start.
 
         Words may be longer than they need to be, but no piece crosses from one to the next.
         """
-        if len(data) and data.max() >= _END:
-            raise ValueError("texts must be UTF-8")
         kind = self.kinds[data]
         cut = np.zeros(len(data) + 1, bool)
         cut[1:-1] = kind[1:] | kind[:-1] == _LETTER | _MARK
         # A space may also be written as the character that stands for it, which ends in 0x81 and joins the blanks after it.
         cut[1:-1] |= (kind[1:] == _BLANK) & (kind[:-1] != _BLANK) & (data[:-1] != 0x81)
-        cut[offsets] = False
-        around = np.array([_BEGIN, _CUT, ord(" "), _CUT, _END, _CUT], np.uint8)
-        at = np.stack([offsets[:-1]] * 3 + [offsets[1:]] * 3, axis=1)
-        used = np.ones(at.shape, bool)
-        used[np.diff(offsets) == 0, 1:3] = False  # an empty text has no blank either
-        cuts = np.flatnonzero(cut)
-        marks = np.broadcast_to(around, at.shape)[used]
-        with_marks = np.insert(data, np.append(at[used], cuts), np.append(marks, np.full(len(cuts), _CUT, np.uint8)))
-        return with_marks.tobytes().split(bytes([_CUT]))[:-1]
+        cut[offsets] = True
+        return np.flatnonzero(cut[:-1])
 
     def encode_utf8(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts one after the other, begin and end ids included, and the n + 1 offsets between texts."""
-        split = self._split(data, offsets)
-        words = set(split)
-        new = words - self.cache.keys()
-        if len(self.cache) + len(new) > CACHED_WORDS:
-            self.cache = {w: self.cache[w] for w in words - new}  # those that came again
-        self._learn(list(new))
-        ids = np.frombuffer(b"".join(map(self.cache.__getitem__, split)), "<u4")
-        return ids, np.append(np.flatnonzero(ids == self.begin), len(ids))
+        filled = np.diff(offsets) > 0
+        data = np.insert(data, offsets[:-1][filled], ord(" "))  # every text but an empty one gets a blank before it
+        offsets = offsets + np.concatenate([[0], np.cumsum(filled)])
+        starts = self._word_starts(data, offsets)
+        inside, counts = self._encode_words(data, starts, np.diff(starts, append=len(data)))
+        ends = np.concatenate([[0], np.cumsum(counts)])[np.searchsorted(starts, offsets)]
+        at = ends + 2 * np.arange(len(ends))
+        ids = np.empty(at[-1], "<u4")
+        ids[at[:-1]], ids[at[1:] - 1] = self.begin, self.end
+        between = np.ones(len(ids), bool)
+        between[at[:-1]] = between[at[1:] - 1] = False
+        ids[between] = inside
+        return ids, at
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Ids of every text, begin and end ids included."""

@@ -50,3 +50,15 @@ def test_common_words_stay_known_when_the_cache_is_full(model_path, monkeypatch)
         assert tokenizer.encode([text, ""])[0].tolist() == library.encode(text, add_bos=True, add_eos=True)
         assert len(tokenizer.cache) <= 300
     assert learned.count(b" common") == learned.count(b"same") == 1
+
+
+def test_hundreds_of_thousands_of_words_stay_known(model_path, monkeypatch):
+    tokenizer = piece_tokenizer.PieceTokenizer(model_path)
+    learned, learn = [], tokenizer._learn
+    monkeypatch.setattr(tokenizer, "_learn", lambda words: (learned.append(len(words)), learn(words)))
+    draw = random.Random(5)  # made-up words
+    texts = [" ".join("".join(draw.choices("etaoinshr", k=9)) for _ in range(120_000)) for _ in range(2)]
+    first = [tokenizer.encode([text])[0].tolist() for text in texts]
+    new = sum(learned)
+    assert [tokenizer.encode([text])[0].tolist() for text in texts] == first
+    assert sum(learned) - new < new / 4
