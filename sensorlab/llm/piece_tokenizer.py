@@ -29,7 +29,7 @@ from sensorlab.sources.tables import scan_parquet, table_path
 CACHED_WORDS = 700_000  # per Python worker, in 2**CACHE_BITS places of 32 bytes
 CACHE_BITS = 20
 CACHED_IDS = 4_000_000  # of all these words together, at 4 bytes each
-SLICE_BYTES = 1_000_000  # texts encoded together, which bounds the arrays for new words
+SLICE_BYTES = 250_000  # texts encoded together, which bounds the arrays for new words
 LONG_PART = 500  # characters from which an unbroken part of a word merges by itself
 MODEL_FILE = "piece_bpe_32k.model"
 
@@ -411,6 +411,11 @@ def _tokenizer(path: str) -> PieceTokenizer:
     return _loaded[path]
 
 
+def forget_vocabularies() -> None:
+    """Free the tokenizers of this worker process with their known words; the next text to encode loads its own again."""
+    _loaded.clear()
+
+
 def _encoded(
     file_name: str, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[tuple[PieceTokenizer, pa.Array, np.ndarray, np.ndarray]]:

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorlab.llm.piece_tokenizer import encode_in_parts
+from sensorlab.llm.piece_tokenizer import encode_in_parts, forget_vocabularies
 from sensorlab.plans.common import land_table
 from sensorlab.sources.tables import scan_parquet, table_path
 
@@ -73,6 +73,7 @@ def pack(lengths: np.ndarray, capacities: tuple[int, ...] = CAPACITIES) -> tuple
 
 def _pack_group(pieces: pa.Table) -> pa.Table:
     """One row per sequence of a group, with the ids of its pieces one after the other."""
+    forget_vocabularies()  # all texts are encoded by now, and Spark keeps this worker for later jobs
     lengths = pieces["length"].to_numpy()
     falling = np.lexsort([pieces["start"].to_numpy(), pieces["row"].to_numpy(), -lengths])
     bins, offsets, capacity = pack(lengths[falling])

@@ -6,10 +6,11 @@ import os
 import random
 import time
 
+import pyarrow as pa
 import pytest
 import sentencepiece
 
-from sensorlab.llm import piece_tokenizer
+from sensorlab.llm import piece_tokenizer, sequence_packing
 
 # Made-up texts without spaces: random letters, one repeated character, and words around the limit for long parts.
 _draw = random.Random(3)
@@ -62,3 +63,11 @@ def test_hundreds_of_thousands_of_words_stay_known(model_path, monkeypatch):
     new = sum(learned)
     assert [tokenizer.encode([text])[0].tolist() for text in texts] == first
     assert sum(learned) - new < new / 4
+
+
+def test_packing_frees_the_tokenizer_of_its_worker(model_path):
+    piece_tokenizer._tokenizer(str(model_path))
+    piece = {"part": 0, "row": 0, "doc_id": 7, "start": 0, "length": 3, "tokens": [1, 5, 2]}
+    packed = sequence_packing._pack_group(pa.Table.from_pylist([piece])).to_pylist()
+    assert [(p["doc_ids"], p["lengths"], p["tokens"]) for p in packed] == [([7], [3], [1, 5, 2])]
+    assert not piece_tokenizer._loaded
