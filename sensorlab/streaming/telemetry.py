@@ -313,55 +313,95 @@ FEATURE_SCHEMA = T.StructType(
 )
 
 
+def _state_with_changes(batch: DataFrame, out_dir: str, batch_id: int) -> DataFrame:
+    """The current version of every document once ``batch`` has arrived, and what the batch changed.
+
+    ``_changed`` marks versions that came with the batch. If one of them replaces a version at another
+    place, ``_left_device`` and ``_left_ts`` tell which place the document has left.
+    """
+    columns = WASHER_TELEMETRY.fieldNames()
+    known = state_log(batch.sparkSession, out_dir, batch_id).select(*columns, F.lit(True).alias("_known"))
+    versions = known.unionByName(batch.select(*columns, F.lit(False).alias("_known")))
+    others = [F.col(c) for c in columns if c != "doc_id"]  # in the order in which latest_revision compares them
+    order = revision_number("rev").alias("_rn")
+    merged = versions.repartition("doc_id").groupBy("doc_id").agg(
+        F.max(F.struct(order, *others, "_known")).alias("_now"),
+        F.max(F.when(F.col("_known"), F.struct(order, "rev", "device_id", "ts"))).alias("_before"),
+    )
+    moved = ~F.col("_now._known") & (
+        (F.col("_before.device_id") != F.col("_now.device_id")) | (F.col("_before.ts") != F.col("_now.ts"))
+    )
+    return merged.select(
+        "doc_id",
+        *[F.col(f"_now.{c}").alias(c) for c in ("device_id", "ts", *CHANNELS)],
+        (~F.col("_now._known")).alias("_changed"),
+        F.when(moved, F.col("_before.device_id")).alias("_left_device"),
+        F.when(moved, F.col("_before.ts")).alias("_left_ts"),
+    )
+
+
 def window_feature_batch(
     batch: DataFrame, out_dir: str, batch_id: int, following: int = 10, compact_every: int | None = None
 ) -> None:
-    """Merge a batch and recompute the frames it can have changed.
+    """Merge a batch and log the features of the readings whose frame it changed.
 
-    For each machine in the batch, the earliest touched time is the least ``ts``
-    among its new versions and the versions they replace. Only readings from the
-    ``following`` readings before that time onwards can have a different frame;
-    they are recomputed and logged, with ``complete`` telling whether their frame
-    saw every channel.
+    For each machine, the earliest touched time is the least ``ts`` among its new versions
+    and the places that documents have left. Only readings from the ``following`` readings
+    before that time onwards can have a different frame. Of these, the ones are logged whose
+    frame holds a new version or may have held a document that left, with ``complete`` telling
+    whether their frame saw every channel.
     """
-    spark = batch.sparkSession
-    docs = batch.select("doc_id").distinct()
-    before = _current_of_docs(spark, out_dir, docs, before=batch_id)
-    newest = merge_state(batch, out_dir, batch_id, compact_every)
+    state = _state_with_changes(batch, out_dir, batch_id).persist()
+    left = state.where(F.col("_left_ts").isNotNull())
     start = (
-        newest.select("device_id", "ts")
-        .unionByName(before.select("device_id", "ts"))
+        state.where("_changed")
+        .select("device_id", "ts", F.lit(None).cast("long").alias("_left_ts"))
+        .unionByName(left.select(F.col("_left_device").alias("device_id"), F.col("_left_ts").alias("ts"), "_left_ts"))
         .groupBy("device_id")
-        .agg(F.min("ts").alias("_t_min"))
+        .agg(F.min("ts").alias("_t_min"), F.min("_left_ts").alias("_t_left"))
     )
-    # A document can move to another machine, so its latest version is found among all of
-    # its versions before the machine is looked at.
-    versions = state_log(spark, out_dir, batch_id + 1)
-    touched = versions.join(start.select("device_id"), "device_id", "left_semi").select("doc_id").distinct()
-    history = latest_revision(versions.join(touched, "doc_id", "left_semi")).join(start, "device_id")
     # The last ``following`` readings before the earliest touched time, per machine.
     preceding = (
-        history.where(F.col("ts") < F.col("_t_min"))
-        .withColumn(
-            "_r",
-            F.row_number().over(Window.partitionBy("device_id").orderBy(F.col("ts").desc(), F.col("doc_id").desc())),
+        state.join(start, "device_id")
+        .where(F.col("ts") < F.col("_t_min"))
+        .select(
+            "device_id",
+            "ts",
+            F.row_number()
+            .over(Window.partitionBy("device_id").orderBy(F.col("ts").desc(), F.col("doc_id").desc()))
+            .alias("_r"),
         )
         .where(F.col("_r") <= following)
         .groupBy("device_id")
         .agg(F.min("ts").alias("_t_from"))
     )
+    since = start.join(preceding, "device_id", "left").select(
+        "device_id", F.coalesce("_t_from", "_t_min").alias("_t_from"), "_t_left"
+    ).persist()
     affected = (
-        history.join(preceding, "device_id", "left")
-        .where(F.col("ts") >= F.coalesce(F.col("_t_from"), F.col("_t_min")))
-        .select("device_id", "doc_id", "ts", *CHANNELS)
+        state.join(since, "device_id")
+        .where(F.col("ts") >= F.col("_t_from"))
+        .select("device_id", "doc_id", "ts", *CHANNELS, "_changed", "_t_left")
     )
-    rolled = windows.rolling_min_max(affected, CHANNELS, ["device_id", "ts", "doc_id"], ["device_id"], following)
+    frames = windows.min_max_aggregates(CHANNELS) | {
+        "_new_inside": F.max("_changed"),
+        "_last_ts": F.max("ts"),
+        "_readings": F.count(F.lit(1)),
+    }
+    rolled = windows.rolling_frames(affected, frames, ["device_id", "ts", "doc_id"], ["device_id"], following)
+    # A frame that ends before the first place left had its readings before as well, unless it is cut short.
+    may_have_lost = (F.col("_last_ts") >= F.col("_t_left")) | (F.col("_t_left").isNotNull() & (F.col("_readings") <= following))
     complete = F.lit(True)
     for f in FEATURES:
         complete = complete & F.col(f).isNotNull()
-    out = rolled.select("device_id", "doc_id", "ts", *FEATURES, complete.alias("complete"))
+    out = rolled.where(F.col("_new_inside") | may_have_lost).select(
+        "device_id", "doc_id", "ts", *FEATURES, complete.alias("complete")
+    )
     log.write_batch(out, f"{out_dir}/features", batch_id)
-    compact_if_due(spark, f"{out_dir}/features", FEATURE_SCHEMA, batch_id, compact_every, keys=["doc_id"])
+    since.unpersist()
+    state.unpersist()
+    merge_state(batch, out_dir, batch_id, compact_every)
+    compact_if_due(batch.sparkSession, f"{out_dir}/features", FEATURE_SCHEMA, batch_id, compact_every, keys=["doc_id"])
 
 
 def window_features(spark: SparkSession, out_dir: str) -> DataFrame:

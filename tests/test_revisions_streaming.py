@@ -195,3 +195,11 @@ def test_log_raises_on_unreadable_commits(spark):
     spark.createDataFrame([(1, "x")], "batch_id long, attempt string").write.json(f"{table}/_commits/other=0")
     with pytest.raises(AnalysisException):
         upsert_log.committed(spark, table)
+
+
+def test_a_late_revision_updates_only_the_frames_that_hold_it(spark):
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    telemetry.window_feature_batch(_documents(spark, [(f"m{t:03}", "1-x", "m", t) for t in range(100)]), out, 0)
+    telemetry.window_feature_batch(_documents(spark, [("m050", "2-x", "m", 50), ("m070", "1-x", "m", 70)]), out, 1)
+    written = upsert_log.read_log(spark, f"{out}/features", telemetry.FEATURE_SCHEMA).where("batch_id = 1")
+    assert sorted(r["ts"] for r in written.collect()) == list(range(40, 51))
