@@ -8,7 +8,7 @@ import math
 
 import duckdb
 
-TABLES = ("accel_samples", "washer_telemetry", "weather_hourly")
+TABLES = ("accel_samples", "washer_telemetry", "washer_deletions", "weather_hourly")
 
 
 def duck(base_dir: str) -> duckdb.DuckDBPyConnection:
