telemetry_stream_window_features: readings are no longer shuffled to meet their machine

Symptom: Every batch moved the whole state table between tasks twice more than needed, all readings of a machine into one task.
Evidence: On 405,987 document versions, Spark's event log shows 10.9 million rows (761 MB) shuffled and up to 204 MB of memory in a task. Two joins with a table of one row per machine were planned as sort-merge joins, because Spark did not know yet how small that table is.
Fix: The two tables per machine are computed before the joins are planned, so Spark broadcasts them while they are small and still shuffles if they are not.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1856 -> 1746 s, shuffle 7.81 -> 5.48 GB, spill 0.00 -> 0.00 GB, read 18.45 -> 11.36 GB, longest task 2 -> 2 s, peak JVM execution memory of a task 204 -> 135 MB; at 6 GB of input CPU 4836 -> 4404 s, shuffle 46.55 -> 31.46 GB, spill 0.00 -> 0.00 GB, read 111.94 -> 72.79 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 1 GB of input CPU 1808 -> 1655 s, shuffle 7.84 -> 5.28 GB, spill 0.00 -> 0.00 GB, read 18.38 -> 11.38 GB, longest task 2 -> 2 s, peak JVM execution memory of a task 204 -> 135 MB.

@@ -359,7 +359,8 @@ def window_feature_batch(
         .unionByName(left.select(F.col("_left_device").alias("device_id"), F.col("_left_ts").alias("ts"), "_left_ts"))
         .groupBy("device_id")
         .agg(F.min("ts").alias("_t_min"), F.min("_left_ts").alias("_t_left"))
-    )
+    ).persist()
+    start.count()  # one row per machine: once Spark knows how few, joins leave the readings where they are
     # The last ``following`` readings before the earliest touched time, per machine.
     preceding = (
         state.join(start, "device_id")
@@ -378,6 +379,7 @@ def window_feature_batch(
     since = start.join(preceding, "device_id", "left").select(
         "device_id", F.coalesce("_t_from", "_t_min").alias("_t_from"), "_t_left"
     ).persist()
+    since.count()
     affected = (
         state.join(since, "device_id")
         .where(F.col("ts") >= F.col("_t_from"))
@@ -398,8 +400,8 @@ def window_feature_batch(
         "device_id", "doc_id", "ts", *FEATURES, complete.alias("complete")
     )
     log.write_batch(out, f"{out_dir}/features", batch_id)
-    since.unpersist()
-    state.unpersist()
+    for used in (since, start, state):
+        used.unpersist()
     merge_state(batch, out_dir, batch_id, compact_every)
     compact_if_due(batch.sparkSession, f"{out_dir}/features", FEATURE_SCHEMA, batch_id, compact_every, keys=["doc_id"])
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 
 import pytest
@@ -203,3 +204,18 @@ def test_a_late_revision_updates_only_the_frames_that_hold_it(spark):
     telemetry.window_feature_batch(_documents(spark, [("m050", "2-x", "m", 50), ("m070", "1-x", "m", 70)]), out, 1)
     written = upsert_log.read_log(spark, f"{out}/features", telemetry.FEATURE_SCHEMA).where("batch_id = 1")
     assert sorted(r["ts"] for r in written.collect()) == list(range(40, 51))
+
+
+def test_readings_stay_in_place_when_they_meet_their_machine(spark, monkeypatch):
+    plans, rolled = [], telemetry.windows.rolling_frames
+
+    def recorded(readings, *args):
+        plans.append(readings._jdf.queryExecution().executedPlan().toString())
+        return rolled(readings, *args)
+
+    monkeypatch.setattr(telemetry.windows, "rolling_frames", recorded)
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for batch_id in range(2):
+        rows = [(f"{m}{batch_id}{t}", "1-x", f"m{m}", t) for m in range(3) for t in range(200)]
+        telemetry.window_feature_batch(_documents(spark, rows), out, batch_id)
+    assert [re.search(r"\w+Join", plan).group() for plan in plans] == ["BroadcastHashJoin"] * 2
