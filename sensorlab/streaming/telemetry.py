telemetry_stream_hourly_voltage: a batch reads the state table once

Symptom: Every batch read the table of document versions up to four times and merged the batch again for each use, only to find the hours that it touched.
Evidence: On 405,987 document versions, Spark's event log shows 9.17 million rows read, 240 stages, 517 MB shuffled, 129 CPU seconds and up to 271 MB of memory in a task.
Fix: One merge by document now gives the current version and the one before it. One aggregation by machine and hour then yields the statistics and tells which hours changed, without joins. Columns that the result does not need are left out; telemetry_stream_window_features uses the same merge.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 964 -> 591 s, shuffle 5.26 -> 3.09 GB, spill 0.00 -> 0.00 GB, read 5.05 -> 2.83 GB, longest task 3 -> 2 s, peak JVM execution memory of a task 213 -> 113 MB; at 6 GB of input CPU 3118 -> 1704 s, shuffle 32.24 -> 18.93 GB, spill 0.00 -> 0.00 GB, read 28.06 -> 16.73 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 439 -> 252 MB; with hot keys, at 1 GB of input CPU 890 -> 598 s, shuffle 5.27 -> 3.10 GB, spill 0.00 -> 0.00 GB, read 5.08 -> 2.83 GB, longest task 2 -> 2 s, peak JVM execution memory of a task 212 -> 113 MB.

@@ -17,6 +17,8 @@ keeps reads bounded on a long-running stream.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -174,48 +176,59 @@ def _hour(ts: str = "ts"):
     return (F.floor(F.col(ts) / F.lit(HOUR_MS)) * F.lit(HOUR_MS)).cast("long")
 
 
-def _current_of_docs(spark: SparkSession, out_dir: str, docs: DataFrame, before: int | None = None) -> DataFrame:
-    """Current versions of the given documents only (a semi-join before the merge)."""
-    versions = state_log(spark, out_dir, before).join(docs, "doc_id", "left_semi")
-    return latest_revision(versions)
+def _current_of_docs(batch: DataFrame, out_dir: str, batch_id: int, channels: Sequence[str]) -> DataFrame:
+    """Of every document the version that is current once ``batch`` has arrived, and the one before it.
+
+    ``_now`` has the place and ``channels`` of the current version, and ``_known`` if it was there before the
+    batch. ``_before`` has the place of the version that was current then, or is null.
+    """
+    names = WASHER_TELEMETRY.fieldNames()
+    # latest_revision compares the columns in this order, so those after the last channel decide nothing here.
+    columns = names[: 1 + max(names.index(c) for c in channels)]
+    known = state_log(batch.sparkSession, out_dir, batch_id).select(*columns, F.lit(True).alias("_known"))
+    versions = known.unionByName(batch.select(*columns, F.lit(False).alias("_known")))
+    order = revision_number("rev").alias("_rn")
+    return versions.repartition("doc_id").groupBy("doc_id").agg(
+        F.max(F.struct(order, *[c for c in columns if c != "doc_id"], "_known")).alias("_now"),
+        F.max(F.when(F.col("_known"), F.struct(order, "rev", "device_id", "ts"))).alias("_before"),
+    )
 
 
 def hourly_voltage_batch(batch: DataFrame, out_dir: str, batch_id: int, compact_every: int | None = None) -> None:
-    """Merge a batch and recompute the (machine, hour) groups it touched."""
-    spark = batch.sparkSession
-    docs = batch.select("doc_id").distinct()
-    before = _current_of_docs(spark, out_dir, docs, before=batch_id)
-    newest = merge_state(batch, out_dir, batch_id, compact_every)
-    touched = (
-        newest.select("device_id", _hour().alias("hour_start"))
-        .unionByName(before.select("device_id", _hour().alias("hour_start")))
-        .distinct()
-    )
-    in_hours = state_log(spark, out_dir, batch_id + 1).withColumn("hour_start", _hour())
-    docs_in_hours = in_hours.join(touched, ["device_id", "hour_start"], "left_semi").select("doc_id").distinct()
-    current = _current_of_docs(spark, out_dir, docs_in_hours, before=batch_id + 1).withColumn("hour_start", _hour())
-    stats = (
-        current.where(F.col("voltage").isNotNull())
-        .join(touched, ["device_id", "hour_start"], "left_semi")
+    """Merge a batch and recompute the (machine, hour) groups it touched.
+
+    These are the hours of the documents that it changed, and the hours that those were in before.
+    """
+    docs = _current_of_docs(batch, out_dir, batch_id, ["voltage"]).where(F.col("doc_id").isNotNull())
+    changed = ~F.col("_now._known")
+
+    def reading(version: str, voltage, touched):
+        place = F.col(f"{version}.device_id"), _hour(f"{version}.ts").alias("hour_start")
+        return F.struct(*place, voltage.alias("voltage"), touched.alias("touched"))
+
+    now = reading("_now", F.col("_now.voltage"), changed)
+    left = reading("_before", F.lit(None).cast("int"), F.lit(True))
+    replaced = changed & F.col("_before").isNotNull()
+    readings = docs.select(F.inline(F.when(replaced, F.array(now, left)).otherwise(F.array(now))))
+    # Touched hours left without voltage are written with n = 0, which removes them.
+    out = (
+        readings.where(F.col("device_id").isNotNull() & F.col("hour_start").isNotNull())
         .groupBy("device_id", "hour_start")
         .agg(
-            F.count(F.lit(1)).alias("n"),
+            F.count("voltage").alias("n"),
             F.min("voltage").alias("min_voltage"),
             F.max("voltage").alias("max_voltage"),
             F.avg("voltage").alias("avg_voltage"),
+            F.max("touched").alias("touched"),
         )
-    )
-    # Touched hours left without voltage are written with n = 0, which removes them.
-    out = touched.join(stats, ["device_id", "hour_start"], "left").select(
-        "device_id",
-        "hour_start",
-        F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n"),
-        "min_voltage",
-        "max_voltage",
-        "avg_voltage",
+        .where("touched")
+        .drop("touched")
     )
     log.write_batch(out, f"{out_dir}/hourly", batch_id)
-    compact_if_due(spark, f"{out_dir}/hourly", HOURLY_SCHEMA, batch_id, compact_every, keys=["device_id", "hour_start"])
+    merge_state(batch, out_dir, batch_id, compact_every)
+    compact_if_due(
+        batch.sparkSession, f"{out_dir}/hourly", HOURLY_SCHEMA, batch_id, compact_every, keys=["device_id", "hour_start"]
+    )
 
 
 def hourly_voltage(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -319,15 +332,7 @@ def _state_with_changes(batch: DataFrame, out_dir: str, batch_id: int) -> DataFr
     ``_changed`` marks versions that came with the batch. If one of them replaces a version at another
     place, ``_left_device`` and ``_left_ts`` tell which place the document has left.
     """
-    columns = WASHER_TELEMETRY.fieldNames()
-    known = state_log(batch.sparkSession, out_dir, batch_id).select(*columns, F.lit(True).alias("_known"))
-    versions = known.unionByName(batch.select(*columns, F.lit(False).alias("_known")))
-    others = [F.col(c) for c in columns if c != "doc_id"]  # in the order in which latest_revision compares them
-    order = revision_number("rev").alias("_rn")
-    merged = versions.repartition("doc_id").groupBy("doc_id").agg(
-        F.max(F.struct(order, *others, "_known")).alias("_now"),
-        F.max(F.when(F.col("_known"), F.struct(order, "rev", "device_id", "ts"))).alias("_before"),
-    )
+    merged = _current_of_docs(batch, out_dir, batch_id, CHANNELS)
     moved = ~F.col("_now._known") & (
         (F.col("_before.device_id") != F.col("_now.device_id")) | (F.col("_before.ts") != F.col("_now.ts"))
     )

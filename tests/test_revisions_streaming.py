@@ -219,3 +219,30 @@ def test_readings_stay_in_place_when_they_meet_their_machine(spark, monkeypatch)
         rows = [(f"{m}{batch_id}{t}", "1-x", f"m{m}", t) for m in range(3) for t in range(200)]
         telemetry.window_feature_batch(_documents(spark, rows), out, batch_id)
     assert [re.search(r"\w+Join", plan).group() for plan in plans] == ["BroadcastHashJoin"] * 2
+
+
+def test_hourly_voltage_follows_documents_and_skips_missing_keys(spark, monkeypatch):
+    hour, out = telemetry.HOUR_MS, tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    batches = [  # made-up readings
+        [_doc("a", "1-x", 10), _doc("b", "1-x", 20), _doc("b", "1-x", 20), _doc("c", "2-x", 30, hour), _doc("f", "1-x", 7, 2 * hour)],
+        [_doc("a", "2-x", 12, hour), _doc("c", "1-x", 99, hour), _doc("f", "2-x", None, 2 * hour), _doc("g", "1-x", 5, None)],
+        [_doc(None, "1-x", 40), ("d", "1-x", None, 1, None, 50, *[None] * 6), _doc("e", "1-x", None), _doc("b", "10-x", 25, None)],
+    ]
+    scans, write = [], upsert_log.write_batch
+
+    def recorded(df, table, batch_id):
+        if table.endswith("/hourly"):
+            scans.append(df._jdf.queryExecution().executedPlan().toString().count("FileScan parquet"))
+        write(df, table, batch_id)
+
+    monkeypatch.setattr(upsert_log, "write_batch", recorded)
+    found = []
+    for batch_id, rows in enumerate(batches):
+        telemetry.hourly_voltage_batch(spark.createDataFrame(rows, WASHER_TELEMETRY), out, batch_id)
+        found.append(sorted(tuple(r)[1:] for r in telemetry.hourly_voltage(spark, out).collect()))
+    assert found == [
+        [(0, 2, 10, 20, 15.0), (hour, 1, 30, 30, 30.0), (2 * hour, 1, 7, 7, 7.0)],
+        [(0, 1, 20, 20, 20.0), (hour, 2, 12, 30, 21.0)],
+        [(hour, 2, 12, 30, 21.0)],
+    ]
+    assert scans == [0, 1, 1]  # the state is read once a batch
