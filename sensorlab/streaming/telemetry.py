telemetry_stream_current_state: snapshots no longer fold the whole table each time

Symptom: On a long stream the cost grew faster than the data, because every few batches the whole table was merged, written and compared again.
Evidence: With a snapshot every 2 batches of 10,000 versions, Spark's event log shows 61 MB shuffled and 15 CPU seconds for 8 batches, but 739 MB and 94 seconds for 32 batches: 4 times the data, 12 times the shuffle.
Fix: A snapshot folds the batches since the last one; every fourth of a tier folds the others of its tier too. Readers merge the few snapshots that are left. telemetry_stream_compaction still folds everything into one snapshot, and tables written before can be read as they are. The other telemetry streams use the same snapshots.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 506 -> 431 s, shuffle 2.21 -> 1.81 GB, spill 0.00 -> 0.00 GB, read 2.20 -> 1.90 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 75 -> 75 MB; at 6 GB of input CPU 1277 -> 994 s, shuffle 13.26 -> 10.87 GB, spill 0.00 -> 0.00 GB, read 13.12 -> 11.31 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 201 -> 201 MB; with hot keys, at 1 GB of input CPU 462 -> 426 s, shuffle 2.22 -> 1.81 GB, spill 0.00 -> 0.00 GB, read 2.22 -> 1.90 GB, longest task 2 -> 3 s, peak JVM execution memory of a task 75 -> 75 MB.

@@ -42,11 +42,14 @@ def telemetry_stream(spark: SparkSession, source_dir: str, files_per_batch: int
 
 
 def compact_if_due(
-    spark: SparkSession, table: str, schema: T.StructType, batch_id: int, every: int | None, merge=None, keys=()
+    spark: SparkSession, table: str, schema: T.StructType, batch_id: int, every: int | None, merge=None, keys=(), whole=False
 ) -> None:
-    """Snapshot ``table`` after every ``every``-th micro-batch (never when ``every`` is falsy)."""
+    """Snapshot ``table`` after every ``every``-th micro-batch (never when ``every`` is falsy).
+
+    The snapshot folds the latest batches and now and then earlier ones, or always all if ``whole``.
+    """
     if every and (int(batch_id) + 1) % int(every) == 0:
-        log.compact(spark, table, schema, batch_id, merge, keys)
+        log.compact(spark, table, schema, batch_id, merge, keys, 0 if whole else log.first_to_fold(batch_id, every))
 
 
 def run_until_caught_up(stream: DataFrame, handler, checkpoint: str) -> StreamingQuery:
@@ -68,11 +71,15 @@ def _state_path(out_dir: str) -> str:
     return f"{out_dir.rstrip('/')}/state"
 
 
-def merge_state(batch: DataFrame, out_dir: str, batch_id: int, compact_every: int | None = None) -> DataFrame:
+def merge_state(
+    batch: DataFrame, out_dir: str, batch_id: int, compact_every: int | None = None, whole: bool = False
+) -> DataFrame:
     """Log the batch's newest version of each document; returns those versions."""
     newest = latest_revision(batch.select(*WASHER_TELEMETRY.fieldNames()))
     log.write_batch(newest, _state_path(out_dir), batch_id)
-    compact_if_due(batch.sparkSession, _state_path(out_dir), WASHER_TELEMETRY, batch_id, compact_every, latest_revision)
+    compact_if_due(
+        batch.sparkSession, _state_path(out_dir), WASHER_TELEMETRY, batch_id, compact_every, latest_revision, whole=whole
+    )
     return newest
 
 
@@ -92,11 +99,15 @@ def stream_current_state(
     checkpoint: str,
     files_per_batch: int | None = None,
     compact_every: int | None = 50,
+    whole: bool = False,
 ) -> DataFrame:
-    """Keep the current-state table of ``out_dir`` up to date with the files in ``source_dir``."""
+    """Keep the current-state table of ``out_dir`` up to date with the files in ``source_dir``.
+
+    Each snapshot on the way folds all batches so far if ``whole``, else mostly the latest ones.
+    """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        merge_state(batch, out_dir, batch_id, compact_every)
+        merge_state(batch, out_dir, batch_id, compact_every, whole)
 
     run_until_caught_up(telemetry_stream(spark, source_dir, files_per_batch), handle, checkpoint)
     return current_state(spark, out_dir)
@@ -115,7 +126,7 @@ def stream_compacted_state(
     Snapshots are also taken on the way. Each takes the place of its logs only after both gave the
     same table; after a stop in between, the next call compacts what is left.
     """
-    stream_current_state(spark, source_dir, out_dir, checkpoint, files_per_batch, compact_every)
+    stream_current_state(spark, source_dir, out_dir, checkpoint, files_per_batch, compact_every, whole=True)
     log.compact_all(spark, _state_path(out_dir), WASHER_TELEMETRY, latest_revision)
     return current_state(spark, out_dir)
 

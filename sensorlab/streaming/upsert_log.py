@@ -11,10 +11,15 @@ are never added twice. Nothing is ever overwritten or deleted.
 Readers merge the committed batches: per key, the row of the highest batch wins
 (or the highest value of a version column). Writing only the batch keeps every
 micro-batch O(batch) on any table size. :func:`compact` writes the merged rows
-up to a batch as a snapshot (``<table>/snapshot=<n>/attempt=<id>``) and commits
-it in ``<table>/_snapshots``; readers then start from the latest snapshot and
-add only later batches (reading only the commit epochs after it), so reads stay
-bounded however long the stream runs.
+of a range of batches as a snapshot (``<table>/snapshot=<last>/attempt=<id>``) and
+commits it in ``<table>/_snapshots``; readers then take the snapshots and add only
+later batches (reading only the commit epochs after them).
+
+A stream that folded its whole table again every few batches would write rows in
+proportion to the square of its length. :func:`first_to_fold` lets snapshots grow
+in tiers instead: most fold only the latest batches, and every fourth one of a tier
+folds the others of its tier too. So a row is written again only a few times
+and readers meet few snapshots, however long the stream runs.
 """
 
 from __future__ import annotations
@@ -32,7 +37,9 @@ logger = logging.getLogger(__name__)
 
 BATCH_COL = "batch_id"
 _COMMIT_SCHEMA = "batch_id long, attempt string"
+_SNAPSHOT_SCHEMA = f"{_COMMIT_SCHEMA}, first long"
 EPOCH = 1000
+SNAPSHOTS_PER_TIER = 4
 
 
 def _commits_path(table: str) -> str:
@@ -72,19 +79,34 @@ def committed(spark: SparkSession, table: str, since: int = 0) -> dict[int, str]
     return _first_attempts(rows)
 
 
-def snapshots(spark: SparkSession, table: str) -> dict[int, str]:
-    """Committed snapshot attempt per batch id."""
+def _snapshot_ranges(spark: SparkSession, table: str) -> dict[int, tuple[int, str]]:
+    """First batch and attempt of the committed snapshots by their last batch; of several the longest."""
     try:
-        rows = spark.read.schema(_COMMIT_SCHEMA).json(_snapshots_path(table)).collect()
+        rows = spark.read.schema(_SNAPSHOT_SCHEMA).json(_snapshots_path(table)).collect()
     except AnalysisException as error:
         _only_if_missing(error)
         return {}
-    return _first_attempts(rows)
+    out: dict[int, tuple[int, str]] = {}
+    for last, first, attempt in sorted((r["batch_id"], r["first"] or 0, r["attempt"]) for r in rows):
+        out.setdefault(last, (first, attempt))
+    return out
+
+
+def snapshots(spark: SparkSession, table: str) -> dict[int, str]:
+    """Committed snapshot attempt per batch id."""
+    return {last: attempt for last, (_, attempt) in _snapshot_ranges(spark, table).items()}
+
+
+def first_to_fold(batch_id: int, every: int) -> int:
+    """The first batch of the snapshot that is due after ``batch_id``, if one is due every ``every`` batches."""
+    done, length = int(batch_id) + 1, int(every)
+    while done % (length * SNAPSHOTS_PER_TIER) == 0:
+        length *= SNAPSHOTS_PER_TIER
+    return done - length
 
 
-def _commit(spark: SparkSession, path: str, batch_id: int, attempt: str) -> None:
-    record = spark.createDataFrame([(int(batch_id), attempt)], _COMMIT_SCHEMA)
-    record.coalesce(1).write.mode("append").json(path)
+def _commit(spark: SparkSession, path: str, record: tuple, schema: str = _COMMIT_SCHEMA) -> None:
+    spark.createDataFrame([record], schema).coalesce(1).write.mode("append").json(path)
 
 
 def write_batch(df: DataFrame, table: str, batch_id: int) -> None:
@@ -94,26 +116,34 @@ def write_batch(df: DataFrame, table: str, batch_id: int) -> None:
         return
     attempt = uuid.uuid4().hex
     df.write.mode("errorifexists").parquet(f"{table.rstrip('/')}/{BATCH_COL}={int(batch_id)}/attempt={attempt}")
-    _commit(spark, f"{_commits_path(table)}/epoch={int(batch_id) // EPOCH}", batch_id, attempt)
+    _commit(spark, f"{_commits_path(table)}/epoch={int(batch_id) // EPOCH}", (int(batch_id), attempt))
 
 
-def read_log(spark: SparkSession, table: str, schema: T.StructType, before: int | None = None) -> DataFrame:
-    """Committed rows with their ``batch_id``, from the latest snapshot on; only batches below ``before``.
+def read_log(
+    spark: SparkSession, table: str, schema: T.StructType, before: int | None = None, since: int = 0
+) -> DataFrame:
+    """Committed rows with their ``batch_id``, of the batches from ``since`` on and below ``before``.
 
-    A snapshot taken at batch ``s`` stands for every batch up to ``s``; its rows
-    keep the ``batch_id`` they were first written with.
+    Snapshots stand for the batches that they fold; their rows keep the ``batch_id`` they were
+    first written with. All other batches are read from their logs.
     """
     full = T.StructType(list(schema.fields) + [T.StructField(BATCH_COL, T.LongType())])
     root = table.rstrip("/")
-    snaps = {b: a for b, a in snapshots(spark, table).items() if before is None or b < int(before)}
-    start = max(snaps) if snaps else -1
-    parts = []
-    if snaps:
-        parts.append(spark.read.schema(full).parquet(f"{root}/snapshot={start}/attempt={snaps[start]}"))
+    folded: list[range] = []
+    folders, end = [], before
+    for last, (first, attempt) in sorted(_snapshot_ranges(spark, table).items(), reverse=True):
+        if first >= since and (end is None or last < int(end)):
+            folded.append(range(first, last + 1))
+            folders.append(f"{root}/snapshot={last}/attempt={attempt}")
+            end = first
+    parts = [spark.read.schema(full).parquet(*folders)] if folders else []
+    start = int(since)  # becomes the first batch that no snapshot folds
+    for batches in reversed(folded):
+        start = batches.stop if start in batches else start
     paths = [
         f"{root}/{BATCH_COL}={b}/attempt={a}"
-        for b, a in sorted(committed(spark, table, since=start + 1).items())
-        if b > start and (before is None or b < int(before))
+        for b, a in sorted(committed(spark, table, since=start).items())
+        if (before is None or b < int(before)) and not any(b in batches for batches in folded)
     ]
     if paths:
         read_schema = T.StructType(list(full.fields) + [T.StructField("attempt", T.StringType())])
@@ -160,21 +190,23 @@ def compact(
     upto: int,
     merge: Callable[[DataFrame], DataFrame] | None = None,
     keys: Sequence[str] = (),
+    since: int = 0,
 ) -> bool:
-    """Snapshot the merged log up to batch ``upto`` so that readers start there; tells whether they do.
+    """Snapshot the merged log from batch ``since`` up to ``upto`` for readers to use; tells whether they do.
 
     ``merge`` reduces the log (rows with ``batch_id``) to the rows that still
     matter, keeping ``batch_id``; by default the latest batch per ``keys``. A
-    snapshot already committed for ``upto`` is kept as it is.
+    snapshot already committed for these batches is kept as it is.
 
     The snapshot replaces its logs only once it has been read back and gives the same merged
     rows as they do. Until then, and if a run stops half-way, readers stay with the logs.
     """
-    if int(upto) in snapshots(spark, table):
+    made = _snapshot_ranges(spark, table).get(int(upto))
+    if made and made[0] <= since:
         return True
     merge = merge or (lambda rows: latest_per_key(rows, keys))
     columns = [*schema.fieldNames(), BATCH_COL]
-    log = read_log(spark, table, schema, before=int(upto) + 1)
+    log = read_log(spark, table, schema, before=int(upto) + 1, since=since)
     attempt = uuid.uuid4().hex
     path = f"{table.rstrip('/')}/snapshot={int(upto)}/attempt={attempt}"
     merge(log).select(*columns).write.mode("errorifexists").parquet(path)
@@ -183,7 +215,7 @@ def compact(
     if _fingerprint(merge(log).select(*columns)) != _fingerprint(merge(written).select(*columns)):
         logger.warning("snapshot %s differs from its logs, which stay in use", path)
         return False
-    _commit(spark, _snapshots_path(table), upto, attempt)
+    _commit(spark, _snapshots_path(table), (int(upto), attempt, int(since)), _SNAPSHOT_SCHEMA)
     return True
 
 
@@ -193,7 +225,7 @@ def compact_all(
     """Fold every batch committed so far into one snapshot; true also if there is nothing to fold."""
     done = max(snapshots(spark, table), default=-1)
     newest = max(committed(spark, table, since=done + 1), default=done)
-    return newest == done or compact(spark, table, schema, newest, merge, keys)
+    return newest < 0 or compact(spark, table, schema, newest, merge, keys)
 
 
 def share_of_total(df: DataFrame, count_col: str, name: str = "share") -> DataFrame:

@@ -246,3 +246,21 @@ def test_hourly_voltage_follows_documents_and_skips_missing_keys(spark, monkeypa
         [(hour, 2, 12, 30, 21.0)],
     ]
     assert scans == [0, 1, 1]  # the state is read once a batch
+
+
+def test_snapshots_seldom_fold_the_same_batch_again(spark):
+    table = f"{tempfile.mkdtemp(prefix='run-', dir='/tmp')}/log"
+    struct = spark.createDataFrame([], "k string, v long").schema
+    for b in range(5):
+        upsert_log.write_batch(spark.createDataFrame([(f"k{b}", b), ("all", b)], struct), table, b)
+        telemetry.compact_if_due(spark, table, struct, b, 1, keys=["k"])
+    folded = spark.read.parquet(f"{table}/snapshot=*/attempt=*")
+    assert folded.count() == 2 + 2 + 2 + 5 + 2  # the fourth snapshot folds the first three too
+    want = {"all": 4} | {f"k{b}": b for b in range(5)}
+    merged = lambda: {r["k"]: r["v"] for r in upsert_log.read_latest(spark, table, struct, ["k"]).collect()}
+    assert merged() == want and upsert_log.read_log(spark, table, struct).count() == 5 + 2
+    # As of the third batch, its snapshot and those before it count; the log fills in for a range that cuts one.
+    assert upsert_log.read_log(spark, table, struct, before=3).count() == 3 * 2
+    assert upsert_log.read_log(spark, table, struct, since=2).count() == 3 * 2
+    assert upsert_log.compact_all(spark, table, struct, keys=["k"])
+    assert merged() == want and upsert_log.read_log(spark, table, struct).count() == 6
